@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import anomalies as N
+from ledgerlens.operators import measures as M
 from ledgerlens.operators import reports as R
-from ledgerlens.sources.ledger import LEDGER_COLUMNS, load_clean_ledger
+from ledgerlens.operators import slices as D
+from ledgerlens.operators import trend as T
+from ledgerlens.sources.ledger import LEDGER_COLUMNS, load_clean_ledger, read_table
 
 ACCOUNT = ("account_id",)
 
@@ -105,3 +109,105 @@ def top_vendors(spark: SparkSession, root: str) -> DataFrame:
 
 def top10_vendors(spark: SparkSession, root: str) -> DataFrame:
     return R.top_vendors(load_clean_ledger(spark, root), ACCOUNT, k=10, with_counts=False)
+
+
+# Measures
+
+
+def account_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return M.account_kpis(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def measure_report(spark: SparkSession, root: str) -> DataFrame:
+    return M.measure_report(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def kpi_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return M.kpi_by_category(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def kpi_by_method_month(spark: SparkSession, root: str) -> DataFrame:
+    return M.kpi_by_method_month(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def monthly_burn_rate(spark: SparkSession, root: str) -> DataFrame:
+    return M.monthly_burn_rate(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def mom_change(spark: SparkSession, root: str) -> DataFrame:
+    return M.mom_change(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def cumulative_spending(spark: SparkSession, root: str) -> DataFrame:
+    return M.cumulative_spending(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def ytd_spending(spark: SparkSession, root: str) -> DataFrame:
+    return M.ytd_spending(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def category_share(spark: SparkSession, root: str) -> DataFrame:
+    return M.category_share(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def range_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return M.range_forecast(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def days_until_budget_exceeded(spark: SparkSession, root: str) -> DataFrame:
+    return M.days_until_budget_exceeded(load_clean_ledger(spark, root), ACCOUNT)
+
+
+# Anomalies
+
+
+def transaction_scores(spark: SparkSession, root: str) -> DataFrame:
+    return N.transaction_scores(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def transaction_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return N.transaction_anomalies(load_clean_ledger(spark, root), ACCOUNT, threshold=2.5)
+
+
+def top_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return N.top_anomalies(load_clean_ledger(spark, root), ACCOUNT, k=10)
+
+
+def daily_scores(spark: SparkSession, root: str) -> DataFrame:
+    return N.daily_scores(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return N.daily_anomalies(load_clean_ledger(spark, root), ACCOUNT, threshold=2.0)
+
+
+# Dashboard slices
+
+
+def sliced_categories(spark: SparkSession, root: str) -> DataFrame:
+    return D.sliced_categories(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def sliced_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return D.sliced_heatmap(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def sliced_top_vendors(spark: SparkSession, root: str) -> DataFrame:
+    return D.sliced_top_vendors(load_clean_ledger(spark, root), ACCOUNT, k=10)
+
+
+def current_category_budgets(spark: SparkSession, root: str) -> DataFrame:
+    return D.current_budgets(read_table(spark, root, "category_budgets"))
+
+
+# Trend
+
+
+def linear_trend(spark: SparkSession, root: str) -> DataFrame:
+    return T.linear_trend(load_clean_ledger(spark, root), ACCOUNT).select(
+        "account_id", "n", "slope", "intercept", "slope_pct"
+    )
+
+
+def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return T.linear_forecast(load_clean_ledger(spark, root), ACCOUNT, horizon=2)
