@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomalies as N
+from ledgerlens.operators import forecasting as FC
 from ledgerlens.operators import measures as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
+from ledgerlens.operators import smoothing as S
 from ledgerlens.operators import trend as T
 from ledgerlens.sources.ledger import LEDGER_COLUMNS, load_clean_ledger, read_table
 
@@ -211,3 +213,49 @@ def linear_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     return T.linear_forecast(load_clean_ledger(spark, root), ACCOUNT, horizon=2)
+
+
+# Forecasts
+
+
+def flat_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return FC.flat_forecast(S.category_series(load_clean_ledger(spark, root), ACCOUNT), ACCOUNT, horizon=3)
+
+
+def holt_fixed_fit(spark: SparkSession, root: str) -> DataFrame:
+    series = S.modelled_series(load_clean_ledger(spark, root), ACCOUNT)
+    return S.holt_fixed_fit(series, ACCOUNT, alpha=0.5, beta=0.25).select(
+        "account_id", "category", "n", "level0", "trend0", "level", "trend", "sse"
+    )
+
+
+def holt_fit(spark: SparkSession, root: str) -> DataFrame:
+    return S.holt_fit(S.modelled_series(load_clean_ledger(spark, root), ACCOUNT), ACCOUNT)
+
+
+def ses_fit(spark: SparkSession, root: str) -> DataFrame:
+    return S.ses_fit(S.modelled_series(load_clean_ledger(spark, root), ACCOUNT), ACCOUNT)
+
+
+def forecast_residuals(spark: SparkSession, root: str) -> DataFrame:
+    series = S.modelled_series(load_clean_ledger(spark, root), ACCOUNT)
+    return S.forecast_residuals(S.holt_fixed_fit(series, ACCOUNT, alpha=0.5, beta=0.25), ACCOUNT)
+
+
+def bootstrap_intervals(spark: SparkSession, root: str) -> DataFrame:
+    series = S.modelled_series(load_clean_ledger(spark, root), ACCOUNT)
+    fit = S.holt_fixed_fit(series, ACCOUNT, alpha=0.5, beta=0.25)
+    return FC.bootstrap_intervals(fit, ACCOUNT, horizon=3, n_boot=2000, seed=31)
+
+
+def category_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return FC.category_forecast(load_clean_ledger(spark, root), ACCOUNT, horizon=3)
+
+
+def total_forecast(spark: SparkSession, root: str) -> DataFrame:
+    fc = FC.category_forecast(load_clean_ledger(spark, root), ACCOUNT, horizon=3)
+    return FC.total_forecast(fc, read_table(spark, root, "accounts"), ACCOUNT)
+
+
+def forecast_composition(spark: SparkSession, root: str) -> DataFrame:
+    return FC.forecast_composition(FC.category_forecast(load_clean_ledger(spark, root), ACCOUNT, horizon=3), ACCOUNT)
