@@ -89,3 +89,33 @@ SELECT account_id, CAST(h AS INTEGER) AS h, CAST(last_month + INTERVAL (h) MONTH
 FROM f, range(1, 3) r(h)
 """
 )
+
+
+def burn_rate_trend(df: DataFrame, keys: Keys = ACCOUNT, horizon: int = 2) -> DataFrame:
+    """Monthly totals beside the fitted trend line, plus the projected months.
+
+    Observed months carry ``total`` and ``trend`` (the line at their index);
+    the ``horizon`` months after the last carry only ``trend``. ``kind`` is
+    ``actual`` or ``forecast``.
+    """
+    idx = period_index(df, keys)
+    fit = linear_trend(df, keys).select(*keys, "slope", "intercept")
+    actual = idx.join(fit, on=list(keys), how="inner").select(
+        *keys,
+        "month",
+        "idx",
+        F.col("total").cast("double").alias("total"),
+        (F.col("intercept") + F.col("slope") * F.col("idx")).alias("trend"),
+        F.lit("actual").alias("kind"),
+    )
+    fc = linear_forecast(df, keys, horizon).join(
+        linear_trend(df, keys).select(*keys, "n"), on=list(keys), how="inner"
+    ).select(
+        *keys,
+        "month",
+        (F.col("n") - 1 + F.col("h")).cast("int").alias("idx"),
+        F.lit(None).cast("double").alias("total"),
+        F.col("point").alias("trend"),
+        F.lit("forecast").alias("kind"),
+    )
+    return actual.unionByName(fc)
