@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import anomalies as N
 from ledgerlens.operators import forecasting as FC
 from ledgerlens.operators import measures as M
+from ledgerlens.operators import prepare as P
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
@@ -259,3 +260,32 @@ def total_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_composition(spark: SparkSession, root: str) -> DataFrame:
     return FC.forecast_composition(FC.category_forecast(load_clean_ledger(spark, root), ACCOUNT, horizon=3), ACCOUNT)
+
+
+# Table preparation
+
+# Plans are expanded over the span the ledgers cover.
+PLAN_START = "2023-01-01"
+PLAN_END = "2025-12-31"
+
+
+def apply_seasonal_rules(spark: SparkSession, root: str) -> DataFrame:
+    return P.apply_seasonal_rules(load_clean_ledger(spark, root), read_table(spark, root, "seasonal_rules")).select(
+        "transaction_id", "account_id", "category", "month_no", "multiplier", "adjusted"
+    )
+
+
+def assign_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
+    return P.assign_transaction_ids(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def expand_spend_plan(spark: SparkSession, root: str) -> DataFrame:
+    return P.expand_spend_plan(
+        read_table(spark, root, "spend_plans"),
+        read_table(spark, root, "category_vendors"),
+        read_table(spark, root, "method_weights"),
+        read_table(spark, root, "seasonal_rules"),
+        PLAN_START,
+        PLAN_END,
+        seed=42,
+    )
