@@ -16,6 +16,7 @@ from ledgerlens.operators import forecasting as FC
 from ledgerlens.operators import measures as M
 from ledgerlens.operators import prepare as P
 from ledgerlens.operators import reports as R
+from ledgerlens.operators import sketches as K
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
 from ledgerlens.operators import trend as T
@@ -289,3 +290,18 @@ def expand_spend_plan(spark: SparkSession, root: str) -> DataFrame:
         PLAN_END,
         seed=42,
     )
+
+
+# Approximate summaries
+
+
+def approx_distinct_vendors(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_distinct_vendors(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_amount_quantiles(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def vendor_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return K.vendor_heavy_hitters(load_clean_ledger(spark, root), ACCOUNT, share=0.05)
