@@ -70,7 +70,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     body = lines.filter(F.col("line_no") != 1).withColumn("text", F.regexp_replace("line", "\r$", ""))
     body = body.filter(F.col("text") != "")
     parsed = body.withColumn("fields", split_fields(F.col("text")))
-    f = [unquote(F.element_at("fields", i)) for i in range(1, 8)]
+    f = [unquote(F.try_element_at("fields", F.lit(i))) for i in range(1, 8)]
     n = F.size("fields")
     amount_ok = F.coalesce(f[4].rlike(_MONEY), F.lit(False))
     budget_ok = (f[6] == F.lit("")) | F.coalesce(f[6].rlike(_MONEY), F.lit(False))

@@ -88,3 +88,11 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it is missing)."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
