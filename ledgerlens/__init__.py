@@ -7,4 +7,4 @@ the DataFrame API so Catalyst plans them and the work spreads over the
 cluster; nothing is collected to the driver.
 """
 
-__all__ = ["operators", "sources", "functions", "plans", "streaming"]
+__all__ = ["operators", "sources", "functions", "plans", "streaming", "deploy"]

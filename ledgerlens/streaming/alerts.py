@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerlens.deploy import ship_package
 from ledgerlens.sources.ledger import FIXED_COSTS, is_valid
 from ledgerlens.streaming.arrivals import first_arrivals, start
 
@@ -84,6 +85,7 @@ def budget_cell_alerts(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupSta
 
 def budget_alert_stream(arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append one alert per cell whose spend first exceeds its budget."""
+    ship_package(arrivals.sparkSession)
     rows = (
         first_arrivals(arrivals)
         .filter(is_valid() & F.col("category").isNotNull())
@@ -181,6 +183,7 @@ def transaction_alert_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append variable-cost transactions scoring above ``threshold``."""
+    ship_package(arrivals.sparkSession)
     rows = (
         first_arrivals(arrivals)
         .filter(is_valid() & F.col("category").isNotNull() & ~F.col("category").isin(*fixed))
