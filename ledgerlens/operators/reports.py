@@ -30,6 +30,7 @@ from ledgerlens.functions.dates import (
     weekday_no,
 )
 from ledgerlens.functions.money import as_money, money_sum, ratio
+from ledgerlens.functions.sizing import broadcast_if_small
 from ledgerlens.sources.ledger import FIXED_COSTS, LEDGER_COLUMNS, with_clean_ledger
 
 Keys = Sequence[str]
@@ -230,6 +231,37 @@ def monthly_vs_budget(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     )
 
 
+def monthly_vs_plan(df: DataFrame, plans: DataFrame, keys: Keys = ACCOUNT, plan_col: str = "monthly_budget") -> DataFrame:
+    """Monthly spend beside a budget kept apart from the ledger, one per ledger.
+
+    ``plans`` holds ``keys`` and ``plan_col`` (such as an account's total
+    monthly budget); ledgers without a plan get NULL plan and variance.
+    The plan table has one row per ledger, so it is broadcast only when a
+    bounded count shows it small.
+    """
+    monthly = df.groupBy(*keys, month_start("date").alias("month")).agg(F.sum("amount").alias("spent"))
+    plan = plans.select(*keys, F.col(plan_col).cast("decimal(18,2)").alias("plan"))
+    j = monthly.join(broadcast_if_small(plan), list(keys), "left") if keys else monthly.crossJoin(plan)
+    return j.select(
+        *keys,
+        "month",
+        as_money("spent").alias("spent"),
+        "plan",
+        as_money(F.col("spent") - F.col("plan")).alias("variance"),
+        (F.col("spent") > F.col("plan")).alias("over_plan"),
+    )
+
+
+MONTHLY_VS_PLAN_SQL = with_clean_ledger(
+    """
+SELECT m.account_id, m.month, m.spent, a.monthly_budget AS plan, m.spent - a.monthly_budget AS variance,
+       m.spent > a.monthly_budget AS over_plan
+FROM (SELECT account_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(amount) AS spent FROM v GROUP BY 1, 2) m
+LEFT JOIN accounts a ON a.account_id = m.account_id
+"""
+)
+
+
 MONTHLY_VS_BUDGET_SQL = with_clean_ledger(
     """
 , cells AS (

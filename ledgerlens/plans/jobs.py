@@ -66,6 +66,15 @@ def export_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_export.csv_lines(clean)
 
 
+def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write each account's clean ledger as CSV and read the files back with types."""
+    folder = job_folder(spark, "csv_roundtrip", root)
+    clean = _persisted_clean(spark, root, folder)
+    out = f"{folder}/csv/v={len(_list(spark, folder + '/csv')) + 1}"
+    csv_export.write_account_csv(clean, out)
+    return csv_export.read_ledger_csv(spark, out)
+
+
 def _list(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

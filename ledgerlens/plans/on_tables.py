@@ -305,3 +305,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return K.vendor_heavy_hitters(load_clean_ledger(spark, root), ACCOUNT, share=0.05)
+
+
+def monthly_vs_plan(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_vs_plan(load_clean_ledger(spark, root), read_table(spark, root, "accounts"), ACCOUNT)

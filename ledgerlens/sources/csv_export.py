@@ -70,3 +70,33 @@ def write_account_csv(ledger: DataFrame, path: str, partitions: int | None = Non
         .csv(path)
     )
     return path
+
+
+# Types of the statement columns when a written CSV folder is read back.
+CSV_SCHEMA = (
+    "transaction_id string, date date, category string, vendor string, amount decimal(18,2), "
+    "payment_method string, budget_allocated decimal(18,2), account_id bigint"
+)
+
+
+def read_ledger_csv(spark, path: str) -> DataFrame:
+    """Read CSV folders written by ``write_account_csv`` with declared types.
+
+    ``account_id`` comes from the folder names. An empty field reads as
+    NULL. Quoted fields may hold line breaks, so each file is parsed whole;
+    files stay small because every write task produces its own.
+    """
+    return (
+        spark.read.schema(CSV_SCHEMA)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("mode", "FAILFAST")
+        .csv(path)
+        .select("account_id", *CSV_COLUMNS)
+    )

@@ -155,18 +155,8 @@ def test_csv_export_round_trip(spark, odd_root):
     clean = load_clean_ledger(spark, odd_root)
     out = _fresh() + "/csv"
     csv_export.write_account_csv(clean, out, partitions=4)
-    schema = ", ".join(
-        f"{c} {t}"
-        for c, t in zip(
-            CSV_COLUMNS,
-            ["string", "date", "string", "string", "decimal(18,2)", "string", "decimal(18,2)"],
-        )
-    )
-    back = (
-        spark.read.option("header", True).option("escape", '"').option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .schema(schema).csv(out)
-    )
+    back = csv_export.read_ledger_csv(spark, out)
+
     def key(t):
         return tuple((v is None, str(v)) for v in t)
 
@@ -174,3 +164,12 @@ def test_csv_export_round_trip(spark, odd_root):
     got = sorted((tuple(r) for r in back.select("account_id", *CSV_COLUMNS).collect()), key=key)
     assert got == want
     assert set(LEDGER_COLUMNS) >= set(CSV_COLUMNS)
+
+
+def test_csv_roundtrip_job_gives_back_the_ledger(spark, odd_root):
+    def key(t):
+        return tuple((v is None, str(v)) for v in t)
+
+    got = sorted((tuple(r) for r in J.csv_roundtrip(spark, odd_root).collect()), key=key)
+    want = sorted((tuple(r) for r in load_clean_ledger(spark, odd_root).select("account_id", *CSV_COLUMNS).collect()), key=key)
+    assert got == want and got

@@ -31,6 +31,7 @@ CASES = [
     (Q.slicer_options, R.SLICER_OPTIONS_SQL, ["account_id", "position"]),
     (Q.top_vendors, R.TOP_VENDORS_SQL, ["account_id", "rank"]),
     (Q.top10_vendors, R.TOP10_VENDORS_SQL, ["account_id", "rank"]),
+    (Q.monthly_vs_plan, R.MONTHLY_VS_PLAN_SQL, ["account_id", "month"]),
 ]
 
 
