@@ -81,11 +81,15 @@ def _lit(x: float | Column) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
 
 
-def holt_initial_state(y: Column, alpha: float | Column, beta: float | Column) -> Column:
-    """Least-squares (level0, trend0) for fixed weights, as a struct.
-
-    Fields ``level0`` and ``trend0``; both NULL if the normal equations are
-    singular.
+def _holt_normal_equations(y: Column, alpha: float | Column, beta: float | Column, finish) -> Column:
+    """One fold over ``y`` gathering the least-squares sums for fixed weights.
+
+    Carries the recurrence on the data from (0, 0) (``cl``, ``ct``) and on
+    zeros from (1, 0) and (0, 1) (``pl``, ``pt``, ``ql``, ``qt``), and sums
+    the products of the one-step terms: ``spp``, ``spq``, ``sqq``, ``spr``,
+    ``sqr`` and ``srr``, where ``r`` is the data residual from (0, 0).
+    ``finish`` maps the final accumulator to the result; it runs on the
+    accumulator once, so the fold is never repeated for each field read.
     """
     a, b = _lit(alpha), _lit(beta)
     ab = a * b
@@ -93,7 +97,7 @@ def holt_initial_state(y: Column, alpha: float | Column, beta: float | Column) -
     one = F.lit(1.0)
     init = F.struct(
         z.alias("cl"), z.alias("ct"), one.alias("pl"), z.alias("pt"), z.alias("ql"), one.alias("qt"),
-        z.alias("spp"), z.alias("spq"), z.alias("sqq"), z.alias("spr"), z.alias("sqr"),
+        z.alias("spp"), z.alias("spq"), z.alias("sqq"), z.alias("spr"), z.alias("sqr"), z.alias("srr"),
     )
 
     def step(acc: Column, v: Column) -> Column:
@@ -113,17 +117,49 @@ def holt_initial_state(y: Column, alpha: float | Column, beta: float | Column) -
             (acc["sqq"] + fq * fq).alias("sqq"),
             (acc["spr"] + fp * r).alias("spr"),
             (acc["sqr"] + fq * r).alias("sqr"),
+            (acc["srr"] + r * r).alias("srr"),
         )
 
+    return F.aggregate(y, init, step, finish)
+
+
+def _solve(acc: Column) -> tuple[Column, Column]:
+    det = acc["spp"] * acc["sqq"] - acc["spq"] * acc["spq"]
+    det = F.when(F.abs(det) > F.lit(1e-12) * (acc["spp"] * acc["sqq"]), det)
+    level0 = F.try_divide(acc["sqq"] * acc["spr"] - acc["spq"] * acc["sqr"], det)
+    trend0 = F.try_divide(acc["spp"] * acc["sqr"] - acc["spq"] * acc["spr"], det)
+    return level0, trend0
+
+
+def holt_initial_state(y: Column, alpha: float | Column, beta: float | Column) -> Column:
+    """Least-squares (level0, trend0) for fixed weights, as a struct.
+
+    Fields ``level0`` and ``trend0``; both NULL if the normal equations are
+    singular.
+    """
     def finish(acc: Column) -> Column:
-        det = acc["spp"] * acc["sqq"] - acc["spq"] * acc["spq"]
-        det = F.when(F.abs(det) > F.lit(1e-12) * (acc["spp"] * acc["sqq"]), det)
+        level0, trend0 = _solve(acc)
+        return F.struct(level0.alias("level0"), trend0.alias("trend0"))
+
+    return _holt_normal_equations(y, alpha, beta, finish)
+
+
+def holt_candidate(y: Column, alpha: Column, beta: Column) -> Column:
+    """Best initial state for fixed weights and its squared error, from one fold.
+
+    At the least-squares solution the error is ``srr - level0 * spr -
+    trend0 * sqr``, so no second pass over the series is needed to rank the
+    weights. Fields: ``sse``, ``alpha``, ``beta``, ``level0``, ``trend0``
+    (``sse`` is first so the smallest struct is the best candidate).
+    """
+    def finish(acc: Column) -> Column:
+        level0, trend0 = _solve(acc)
+        sse = F.greatest(acc["srr"] - level0 * acc["spr"] - trend0 * acc["sqr"], F.lit(0.0))
         return F.struct(
-            F.try_divide(acc["sqq"] * acc["spr"] - acc["spq"] * acc["sqr"], det).alias("level0"),
-            F.try_divide(acc["spp"] * acc["sqr"] - acc["spq"] * acc["spr"], det).alias("trend0"),
+            sse.alias("sse"), alpha.alias("alpha"), beta.alias("beta"), level0.alias("level0"), trend0.alias("trend0")
         )
 
-    return F.aggregate(y, init, step, finish)
+    return _holt_normal_equations(y, alpha, beta, finish)
 
 
 def holt_run(y: Column, alpha: float | Column, beta: float | Column, level0: Column, trend0: Column) -> Column:
@@ -157,11 +193,10 @@ def holt_run(y: Column, alpha: float | Column, beta: float | Column, level0: Col
     return F.aggregate(y, init, step, finish)
 
 
-def ses_initial_level(y: Column, alpha: float | Column) -> Column:
-    """Least-squares initial level of level-only smoothing for a fixed weight."""
+def _ses_normal_equations(y: Column, alpha: float | Column, finish) -> Column:
     a = _lit(alpha)
     z = F.lit(0.0)
-    init = F.struct(z.alias("cl"), F.lit(1.0).alias("pl"), z.alias("spp"), z.alias("spr"))
+    init = F.struct(z.alias("cl"), F.lit(1.0).alias("pl"), z.alias("spp"), z.alias("spr"), z.alias("srr"))
 
     def step(acc: Column, v: Column) -> Column:
         r = v - acc["cl"]
@@ -170,9 +205,25 @@ def ses_initial_level(y: Column, alpha: float | Column) -> Column:
             ((F.lit(1.0) - a) * acc["pl"]).alias("pl"),
             (acc["spp"] + acc["pl"] * acc["pl"]).alias("spp"),
             (acc["spr"] + acc["pl"] * r).alias("spr"),
+            (acc["srr"] + r * r).alias("srr"),
         )
 
-    return F.aggregate(y, init, step, lambda acc: F.try_divide(acc["spr"], F.nullif(acc["spp"], F.lit(0.0))))
+    return F.aggregate(y, init, step, finish)
+
+
+def ses_initial_level(y: Column, alpha: float | Column) -> Column:
+    """Least-squares initial level of level-only smoothing for a fixed weight."""
+    return _ses_normal_equations(y, alpha, lambda acc: F.try_divide(acc["spr"], F.nullif(acc["spp"], F.lit(0.0))))
+
+
+def ses_candidate(y: Column, alpha: Column) -> Column:
+    """``sse``, ``alpha`` and ``level0`` at the best initial level, from one fold."""
+    def finish(acc: Column) -> Column:
+        level0 = F.try_divide(acc["spr"], F.nullif(acc["spp"], F.lit(0.0)))
+        sse = F.greatest(acc["srr"] - level0 * acc["spr"], F.lit(0.0))
+        return F.struct(sse.alias("sse"), alpha.alias("alpha"), level0.alias("level0"))
+
+    return _ses_normal_equations(y, alpha, finish)
 
 
 def ses_run(y: Column, alpha: float | Column, level0: Column) -> Column:
@@ -222,27 +273,35 @@ def holt_grid(steps: int = 10) -> Column:
     return F.array(*pts)
 
 
+def holt_sse(y: Column, alpha: Column, beta: Column, level0: Column, trend0: Column) -> Column:
+    """Squared one-step error of the recurrence from (level0, trend0)."""
+    ab = alpha * beta
+    init = F.struct(level0.cast("double").alias("l"), trend0.cast("double").alias("t"), F.lit(0.0).alias("sse"))
+
+    def step(acc: Column, v: Column) -> Column:
+        f = acc["l"] + acc["t"]
+        e = v - f
+        return F.struct((f + alpha * e).alias("l"), (acc["t"] + ab * e).alias("t"), (acc["sse"] + e * e).alias("sse"))
+
+    return F.aggregate(y, init, step, lambda acc: acc["sse"])
+
+
+def _usable(c: Column) -> Column:
+    return c["sse"].isNotNull() & ~F.isnan(c["sse"]) & c["level0"].isNotNull()
+
+
 def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10) -> DataFrame:
     """Estimate Holt weights and initial state per series by least squared error.
 
-    Every grid pair gets its own least-squares initial state; the pair with
-    the least error wins, ties to the smaller alpha, then beta. The grid is
-    exploded per series, so candidate fits spread over the cluster.
+    Each series row evaluates the whole grid of (alpha, beta) pairs, one
+    fold per pair, and keeps the least error, ties to the smaller alpha,
+    then beta. The work stays in the series' own row, so there is no
+    shuffle; series spread over the cluster as they are. The winner's error
+    is then recomputed by running the recurrence.
     """
-    grid = series.select(*keys, "category", "y", F.explode(holt_grid(steps)).alias("_g"))
-    grid = grid.select(*keys, "category", "y", F.col("_g.alpha").alias("alpha"), F.col("_g.beta").alias("beta"))
-    init = grid.withColumn("_s", holt_initial_state(F.col("y"), F.col("alpha"), F.col("beta")))
-    run = init.withColumn(
-        "_r", holt_run(F.col("y"), F.col("alpha"), F.col("beta"), F.col("_s.level0"), F.col("_s.trend0"))
-    ).filter(F.col("_r.sse").isNotNull() & ~F.isnan(F.col("_r.sse")))
-    cand = F.struct(
-        F.col("_r.sse").alias("sse"),
-        F.col("alpha"),
-        F.col("beta"),
-        F.col("_s.level0").alias("level0"),
-        F.col("_s.trend0").alias("trend0"),
-    )
-    best = run.groupBy(*keys, "category").agg(F.min(cand).alias("b"))
+    cands = F.transform(holt_grid(steps), lambda g: holt_candidate(F.col("y"), g["alpha"], g["beta"]))
+    best = series.select(*keys, "category", "y", F.array_min(F.filter(cands, _usable)).alias("b"))
+    best = best.filter(F.col("b").isNotNull())
     return best.select(
         *keys,
         "category",
@@ -250,22 +309,23 @@ def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10) -> DataFr
         F.col("b.beta").alias("beta"),
         F.col("b.level0").alias("level0"),
         F.col("b.trend0").alias("trend0"),
-        F.col("b.sse").alias("sse"),
+        holt_sse(F.col("y"), F.col("b.alpha"), F.col("b.beta"), F.col("b.level0"), F.col("b.trend0")).alias("sse"),
     )
 
 
 def ses_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 100) -> DataFrame:
     """Estimate level-only smoothing per series: alpha on a grid of ``steps``."""
     alphas = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
-    grid = series.select(*keys, "category", "y", F.explode(alphas).alias("alpha"))
-    init = grid.withColumn("level0", ses_initial_level(F.col("y"), F.col("alpha")))
-    run = init.withColumn("_r", ses_run(F.col("y"), F.col("alpha"), F.col("level0"))).filter(
-        F.col("_r.sse").isNotNull() & ~F.isnan(F.col("_r.sse"))
-    )
-    cand = F.struct(F.col("_r.sse").alias("sse"), F.col("alpha"), F.col("level0"))
-    best = run.groupBy(*keys, "category").agg(F.min(cand).alias("b"))
+    cands = F.transform(alphas, lambda a: ses_candidate(F.col("y"), a))
+    best = series.select(*keys, "category", "y", F.array_min(F.filter(cands, _usable)).alias("b"))
+    best = best.filter(F.col("b").isNotNull())
+    zero = F.lit(0.0)
     return best.select(
-        *keys, "category", F.col("b.alpha").alias("alpha"), F.col("b.level0").alias("level0"), F.col("b.sse").alias("sse")
+        *keys,
+        "category",
+        F.col("b.alpha").alias("alpha"),
+        F.col("b.level0").alias("level0"),
+        holt_sse(F.col("y"), F.col("b.alpha"), zero, F.col("b.level0"), zero).alias("sse"),
     )
 
 
