@@ -153,13 +153,14 @@ def category_forecast(
         F.lit("flat").alias("method"),
     )
     modelled = series.filter(~F.col("flat"))
+    carry = ("y", "n", "months", "last_month")
     if method == "holt":
-        params = holt_fit(modelled, keys)
+        params = holt_fit(modelled, keys, carry=carry)
     elif method == "ses":
-        params = ses_fit(modelled, keys).withColumns({"beta": F.lit(0.0), "trend0": F.lit(0.0)})
+        params = ses_fit(modelled, keys, carry=carry).withColumns({"beta": F.lit(0.0), "trend0": F.lit(0.0)})
     else:
         raise ValueError(f"method must be 'holt' or 'ses', not {method!r}")
-    fitted = fit_with_state(modelled, params.select(*keys, "category", "alpha", "beta", "level0", "trend0"), keys)
+    fitted = fit_with_state(params.drop("sse"), None, keys)
     bands = bootstrap_intervals(fitted, keys, horizon, n_boot=n_boot, seed=seed).withColumn("method", F.lit(method))
     return flat.unionByName(bands)
 
@@ -189,17 +190,10 @@ def forecast_composition(forecasts: DataFrame, keys: Keys = ACCOUNT) -> DataFram
     """
     w_tot = Window.partitionBy(*keys, "category")
     with_tot = forecasts.withColumn("horizon_total", F.sum("point").over(w_tot))
-    ranks = (
-        with_tot.select(*keys, "category", "horizon_total")
-        .distinct()
-        .withColumn(
-            "rank",
-            F.row_number().over(
-                (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.desc("horizon_total"), "category")
-            ),
-        )
-    )
-    j = forecasts.join(ranks, on=[*keys, "category"], how="inner")
+    # Categories are distinct within a ledger, so the dense rank of
+    # (total desc, category) numbers them 1, 2, ... with no join back.
+    by_ledger = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    j = with_tot.withColumn("rank", F.dense_rank().over(by_ledger.orderBy(F.desc("horizon_total"), "category")))
     w = Window.partitionBy(*keys, "month").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return j.select(
         *keys,

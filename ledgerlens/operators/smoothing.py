@@ -290,21 +290,24 @@ def _usable(c: Column) -> Column:
     return c["sse"].isNotNull() & ~F.isnan(c["sse"]) & c["level0"].isNotNull()
 
 
-def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10) -> DataFrame:
+def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10, carry: Sequence[str] = ()) -> DataFrame:
     """Estimate Holt weights and initial state per series by least squared error.
 
     Each series row evaluates the whole grid of (alpha, beta) pairs, one
     fold per pair, and keeps the least error, ties to the smaller alpha,
     then beta. The work stays in the series' own row, so there is no
     shuffle; series spread over the cluster as they are. The winner's error
-    is then recomputed by running the recurrence.
+    is then recomputed by running the recurrence. ``carry`` names series
+    columns to keep beside the estimates.
     """
     cands = F.transform(holt_grid(steps), lambda g: holt_candidate(F.col("y"), g["alpha"], g["beta"]))
-    best = series.select(*keys, "category", "y", F.array_min(F.filter(cands, _usable)).alias("b"))
+    kept = list(dict.fromkeys(["y", *carry]))
+    best = series.select(*keys, "category", *kept, F.array_min(F.filter(cands, _usable)).alias("b"))
     best = best.filter(F.col("b").isNotNull())
     return best.select(
         *keys,
         "category",
+        *carry,
         F.col("b.alpha").alias("alpha"),
         F.col("b.beta").alias("beta"),
         F.col("b.level0").alias("level0"),
@@ -313,30 +316,33 @@ def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10) -> DataFr
     )
 
 
-def ses_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 100) -> DataFrame:
+def ses_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Estimate level-only smoothing per series: alpha on a grid of ``steps``."""
     alphas = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
     cands = F.transform(alphas, lambda a: ses_candidate(F.col("y"), a))
-    best = series.select(*keys, "category", "y", F.array_min(F.filter(cands, _usable)).alias("b"))
+    kept = list(dict.fromkeys(["y", *carry]))
+    best = series.select(*keys, "category", *kept, F.array_min(F.filter(cands, _usable)).alias("b"))
     best = best.filter(F.col("b").isNotNull())
     zero = F.lit(0.0)
     return best.select(
         *keys,
         "category",
+        *carry,
         F.col("b.alpha").alias("alpha"),
         F.col("b.level0").alias("level0"),
         holt_sse(F.col("y"), F.col("b.alpha"), zero, F.col("b.level0"), zero).alias("sse"),
     )
 
 
-def fit_with_state(series: DataFrame, params: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+def fit_with_state(series: DataFrame, params: DataFrame | None = None, keys: Keys = ACCOUNT) -> DataFrame:
     """Run each series' recurrence with its estimated parameters.
 
     ``params`` holds ``alpha``, ``beta``, ``level0``, ``trend0`` per series
-    (``beta`` and ``trend0`` 0 for level-only). Returns the same columns as
-    ``holt_fixed_fit``.
+    (``beta`` and ``trend0`` 0 for level-only) and is joined to the series;
+    when it is None the series rows already carry them (see ``carry`` of
+    ``holt_fit``). Returns the same columns as ``holt_fixed_fit``.
     """
-    j = series.join(params, on=[*keys, "category"], how="inner")
+    j = series if params is None else series.join(params, on=[*keys, "category"], how="inner")
     run = j.withColumn("_r", holt_run(F.col("y"), F.col("alpha"), F.col("beta"), F.col("level0"), F.col("trend0")))
     return run.select(
         *keys,
