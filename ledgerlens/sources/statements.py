@@ -69,7 +69,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     body = lines.filter(F.col("line_no") != 1).withColumn("text", F.regexp_replace("line", "\r$", ""))
     body = body.filter(F.col("text") != "")
-    parsed = body.withColumn("fields", split_fields(F.col("text")))
+    # The split is emitted by a generator, one row per line, so filters on
+    # the parsed fields are not rewritten to repeat the split for each use.
+    parsed = body.select("*", F.explode(F.array(split_fields(F.col("text")))).alias("fields"))
     f = [unquote(F.try_element_at("fields", F.lit(i))) for i in range(1, 8)]
     n = F.size("fields")
     amount_ok = F.coalesce(f[4].rlike(_MONEY), F.lit(False))
