@@ -12,7 +12,10 @@ sums are exact.
 
 * ``budget_alert_stream``: per account, category and month, the running
   spend and largest budget seen; the cell alerts once, at the first row that
-  takes spend above the budget, and never again.
+  takes spend above the budget, and never again. State is kept per account
+  and month, holding that month's category cells, so one call handles all
+  of a month's categories; a group holds at most one account-month of a
+  micro-batch, which the source's ``max_files`` bounds.
 * ``transaction_alert_stream``: per account and variable-cost category, the
   count, mean, sum of squared deviations and range of earlier amounts; a row
   with at least five earlier ones is scored against them and alerts above a
@@ -53,34 +56,46 @@ BUDGET_ALERT_SCHEMA = (
     "account_id bigint, category string, month date, transaction_id string, "
     "alerted_at timestamp_ntz, spent_cents bigint, budget_cents bigint"
 )
-BUDGET_STATE_SCHEMA = "spent bigint, budget bigint, alerted boolean"
+# One state row per account and month, one array slot per category seen.
+BUDGET_STATE_SCHEMA = "categories array<string>, spent array<bigint>, budget array<bigint>, alerted array<boolean>"
 
 
-def budget_cell_alerts(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running spend and budget of one (account, category, month) cell."""
-    spent0, budget0, alerted = state.get if state.exists else (0, None, False)
+def budget_month_alerts(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running spend and budget of the category cells of one account and month."""
+    account_id, month = key
+    cells: dict[str, tuple[int, int | None, bool]] = {}
+    if state.exists:
+        cats, spent, budget, alerted = state.get
+        cells = {c: (s, b, a) for c, s, b, a in zip(cats, spent, budget, alerted)}
     rows = _in_arrival_order(pdfs)
-    spent = spent0 + rows["amount_cents"].astype("int64").cumsum()
-    seen = rows["budget_cents"].astype("float64").cummax().ffill()
-    budget = np.fmax(seen.to_numpy(), np.nan if budget0 is None else float(budget0))
-    if not alerted:
-        over = ~np.isnan(budget) & (spent.to_numpy() > budget)
-        if over.any():
-            i = int(np.argmax(over))
-            alerted = True
-            yield pd.DataFrame(
-                {
-                    "account_id": [key[0]],
-                    "category": [key[1]],
-                    "month": [key[2]],
-                    "transaction_id": [rows["transaction_id"].iat[i]],
-                    "alerted_at": [rows["loaded_at"].iat[i]],
-                    "spent_cents": [int(spent.iat[i])],
-                    "budget_cents": [int(budget[i])],
-                }
-            )
-    last_budget = budget[-1]
-    state.update((int(spent.iat[-1]), None if np.isnan(last_budget) else int(last_budget), alerted))
+    out = []
+    for category, g in rows.groupby("category", sort=False):
+        spent0, budget0, done = cells.get(category, (0, None, False))
+        spent = spent0 + g["amount_cents"].astype("int64").cumsum().to_numpy()
+        seen = g["budget_cents"].astype("float64").cummax().ffill().to_numpy()
+        budget = np.fmax(seen, np.nan if budget0 is None else float(budget0))
+        if not done:
+            over = ~np.isnan(budget) & (spent > budget)
+            if over.any():
+                i = int(np.argmax(over))
+                done = True
+                out.append(
+                    (account_id, category, month, g["transaction_id"].iat[i], g["loaded_at"].iat[i], int(spent[i]), int(budget[i]))
+                )
+        last = budget[-1]
+        cells[category] = (int(spent[-1]), None if np.isnan(last) else int(last), done)
+    state.update(
+        (
+            list(cells),
+            [v[0] for v in cells.values()],
+            [v[1] for v in cells.values()],
+            [v[2] for v in cells.values()],
+        )
+    )
+    if out:
+        yield pd.DataFrame(
+            out, columns=["account_id", "category", "month", "transaction_id", "alerted_at", "spent_cents", "budget_cents"]
+        )
 
 
 def budget_alert_stream(arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -99,8 +114,8 @@ def budget_alert_stream(arrivals: DataFrame, table: str, checkpoint: str, availa
             _cents("budget_allocated").alias("budget_cents"),
         )
     )
-    alerts = rows.groupBy("account_id", "category", "month").applyInPandasWithState(
-        budget_cell_alerts, BUDGET_ALERT_SCHEMA, BUDGET_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    alerts = rows.groupBy("account_id", "month").applyInPandasWithState(
+        budget_month_alerts, BUDGET_ALERT_SCHEMA, BUDGET_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = alerts.writeStream.format("parquet").outputMode("append").option("path", table)
     return start(writer, checkpoint, available_now)
