@@ -12,7 +12,7 @@ residual picked uniformly at random and clamps at 0; ``lo`` and ``hi`` are
 the 0.10 and 0.90 quantiles (linear interpolation) of the draws, and the
 point itself is clamped at 0. Draws are independent per step, so the band
 does not widen with h, and it need not contain the point. Residual picks
-hash (seed, ledger keys, category, h, draw), so reruns agree wherever rows
+hash (seed, ledger keys, category, h) and the draw number, so reruns agree wherever rows
 land. The draws of one (series, step) live in one array of ``n_boot``
 values; nothing is exploded or shuffled for them. ``n_boot=None`` gives the
 exact quantiles of the resampling distribution instead.
@@ -106,9 +106,15 @@ def bootstrap_intervals(
         draws = F.transform("resid", lambda r: F.greatest(F.lit(0.0), raw + r))
         quant = _disc_quantile_sorted
     else:
+        # The series and step are hashed once per row; each draw then hashes
+        # only that value and its number. The row hash comes out of a
+        # generator so the optimizer cannot fold it back into the per-draw
+        # lambda.
+        base = base.select("*", F.explode(F.array(F.xxhash64(F.lit(seed), *key_cols))).alias("_series_hash"))
+        series_hash = F.col("_series_hash")
 
         def pick(i: Column) -> Column:
-            u = F.pmod(F.xxhash64(F.lit(seed), *key_cols, i), F.lit(2**53)).cast("double") / F.lit(float(2**53))
+            u = F.pmod(F.xxhash64(series_hash, i), F.lit(2**53)).cast("double") / F.lit(float(2**53))
             idx = (F.floor(u * m.cast("double")).cast("int") + 1)
             return F.greatest(F.lit(0.0), raw + F.element_at("resid", idx))
 
