@@ -45,7 +45,7 @@ LEDGER_SCHEMA = T.StructType(
 # Dates before this day are treated as data-entry errors.
 EARLIEST_DATE = "2000-01-01"
 
-# The categories whose spend is fixed by contract rather than by behaviour.
+# The categories whose spend is fixed by agreement (rent, utilities, subscriptions) rather than by behaviour.
 FIXED_COSTS = ("Rent", "Utilities", "Subscriptions")
 
 
@@ -95,8 +95,8 @@ def load_clean_ledger(spark: SparkSession, root: str) -> DataFrame:
     return clean_ledger(read_table(spark, root, "spend_txns"))
 
 
-# DuckDB form of ``clean_ledger`` over a ``spend_txns`` view; the other
-# reference queries select from it as ``v``.
+# DuckDB form of ``clean_ledger`` over a ``spend_txns`` view; the DuckDB
+# statements of the other answers select from it as ``v``.
 CLEAN_LEDGER_SQL = """
 SELECT DISTINCT ON (transaction_id) *
 FROM spend_txns
