@@ -32,9 +32,9 @@ from ledgerlens.functions.money import as_money
 from ledgerlens.operators.smoothing import (
     category_series,
     fit_with_state,
-    holt_fit,
+    holt_best,
     residual_array,
-    ses_fit,
+    ses_best,
 )
 from ledgerlens.sources.ledger import FIXED_COSTS
 
@@ -88,6 +88,7 @@ def bootstrap_intervals(
     n_boot: int | None = N_BOOT,
     level: float = LEVEL,
     seed: int = SEED,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Point and resampled band per fitted series and step ``h = 1..horizon``.
 
@@ -97,7 +98,7 @@ def bootstrap_intervals(
     """
     q_lo, q_hi = (1 - level) / 2, 1 - (1 - level) / 2
     base = fit.select(
-        *keys, "category", "level", "trend", "last_month", residual_array(fit).alias("resid")
+        *keys, "category", "level", "trend", "last_month", *carry, residual_array(fit).alias("resid")
     ).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     raw = F.col("level") + F.col("h").cast("double") * F.col("trend")
     m = F.size("resid")
@@ -130,6 +131,7 @@ def bootstrap_intervals(
         F.greatest(F.lit(0.0), raw).alias("point"),
         F.coalesce(quant(F.col("_d"), q_lo), F.greatest(F.lit(0.0), raw)).alias("lo"),
         F.coalesce(quant(F.col("_d"), q_hi), F.greatest(F.lit(0.0), raw)).alias("hi"),
+        *carry,
     )
 
 
@@ -147,28 +149,41 @@ def category_forecast(
     ``method="holt"`` estimates additive-trend weights; ``"ses"`` uses the
     level-only model for every modelled series.
     """
+    # One pass over the series: the route is a column, the fit runs only on
+    # modelled rows, and flat rows take their last value at the end.
     series = category_series(df, keys, fixed)
-    flat = flat_forecast(series, keys, horizon).select(
+    if method == "holt":
+        best = holt_best(F.col("y"))
+    elif method == "ses":
+        best = ses_best(F.col("y"))
+    else:
+        raise ValueError(f"method must be 'holt' or 'ses', not {method!r}")
+    routed = series.withColumn("_b", F.when(~F.col("flat"), best)).filter(F.col("flat") | F.col("_b").isNotNull())
+    params = routed.select(
+        *keys,
+        "category",
+        "y",
+        "n",
+        "months",
+        "last_month",
+        "last_value",
+        "flat",
+        *[F.col(f"_b.{c}").alias(c) for c in ("alpha", "beta", "level0", "trend0")],
+    )
+    fitted = fit_with_state(params, None, keys, carry=("flat", "last_value"))
+    bands = bootstrap_intervals(fitted, keys, horizon, n_boot=n_boot, seed=seed, carry=("flat", "last_value"))
+    flat = F.col("flat")
+    last = as_money("last_value").cast("double")
+    return bands.select(
         *keys,
         "category",
         "h",
         "month",
-        F.col("point").cast("double").alias("point"),
-        F.col("lo").cast("double").alias("lo"),
-        F.col("hi").cast("double").alias("hi"),
-        F.lit("flat").alias("method"),
+        F.when(flat, last).otherwise(F.col("point")).alias("point"),
+        F.when(flat, last).otherwise(F.col("lo")).alias("lo"),
+        F.when(flat, last).otherwise(F.col("hi")).alias("hi"),
+        F.when(flat, F.lit("flat")).otherwise(F.lit(method)).alias("method"),
     )
-    modelled = series.filter(~F.col("flat"))
-    carry = ("y", "n", "months", "last_month")
-    if method == "holt":
-        params = holt_fit(modelled, keys, carry=carry)
-    elif method == "ses":
-        params = ses_fit(modelled, keys, carry=carry).withColumns({"beta": F.lit(0.0), "trend0": F.lit(0.0)})
-    else:
-        raise ValueError(f"method must be 'holt' or 'ses', not {method!r}")
-    fitted = fit_with_state(params.drop("sse"), None, keys)
-    bands = bootstrap_intervals(fitted, keys, horizon, n_boot=n_boot, seed=seed).withColumn("method", F.lit(method))
-    return flat.unionByName(bands)
 
 
 def total_forecast(forecasts: DataFrame, budgets: DataFrame | None = None, keys: Keys = ACCOUNT) -> DataFrame:

@@ -290,6 +290,23 @@ def _usable(c: Column) -> Column:
     return c["sse"].isNotNull() & ~F.isnan(c["sse"]) & c["level0"].isNotNull()
 
 
+def holt_best(y: Column, steps: int = 10) -> Column:
+    """The least-error grid candidate of a series: ``sse, alpha, beta, level0, trend0``."""
+    cands = F.transform(holt_grid(steps), lambda g: holt_candidate(y, g["alpha"], g["beta"]))
+    return F.array_min(F.filter(cands, _usable))
+
+
+def ses_best(y: Column, steps: int = 100) -> Column:
+    """The least-error level-only candidate, with ``beta`` and ``trend0`` 0."""
+    alphas = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
+    b = F.array_min(F.filter(F.transform(alphas, lambda a: ses_candidate(y, a)), _usable))
+    zero = F.lit(0.0)
+    return F.when(
+        b.isNotNull(),
+        F.struct(b["sse"].alias("sse"), b["alpha"].alias("alpha"), zero.alias("beta"), b["level0"].alias("level0"), zero.alias("trend0")),
+    )
+
+
 def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10, carry: Sequence[str] = ()) -> DataFrame:
     """Estimate Holt weights and initial state per series by least squared error.
 
@@ -334,16 +351,25 @@ def ses_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 100, carry: Se
     )
 
 
-def fit_with_state(series: DataFrame, params: DataFrame | None = None, keys: Keys = ACCOUNT) -> DataFrame:
+def fit_with_state(
+    series: DataFrame, params: DataFrame | None = None, keys: Keys = ACCOUNT, carry: Sequence[str] = ()
+) -> DataFrame:
     """Run each series' recurrence with its estimated parameters.
 
     ``params`` holds ``alpha``, ``beta``, ``level0``, ``trend0`` per series
     (``beta`` and ``trend0`` 0 for level-only) and is joined to the series;
     when it is None the series rows already carry them (see ``carry`` of
-    ``holt_fit``). Returns the same columns as ``holt_fixed_fit``.
+    ``holt_fit``). Rows without weights get NULL fits. Returns the same
+    columns as ``holt_fixed_fit``, then ``carry``.
     """
     j = series if params is None else series.join(params, on=[*keys, "category"], how="inner")
-    run = j.withColumn("_r", holt_run(F.col("y"), F.col("alpha"), F.col("beta"), F.col("level0"), F.col("trend0")))
+    run = j.withColumn(
+        "_r",
+        F.when(
+            F.col("alpha").isNotNull(),
+            holt_run(F.col("y"), F.col("alpha"), F.col("beta"), F.col("level0"), F.col("trend0")),
+        ),
+    )
     return run.select(
         *keys,
         "category",
@@ -359,6 +385,7 @@ def fit_with_state(series: DataFrame, params: DataFrame | None = None, keys: Key
         "y",
         F.col("_r.fitted").alias("fitted"),
         "last_month",
+        *carry,
     )
 
 
