@@ -456,6 +456,7 @@ def weekday_heatmap(df: DataFrame, keys: Keys = ACCOUNT, agg: str = "mean") -> D
         .agg(value.alias("v"))
     )
     cats = cells.select(*keys, "category").distinct()
+    # The weekday table always has seven rows, so broadcasting it is safe.
     grid = cats.crossJoin(F.broadcast(weekday_frame(df)))
     out = grid.join(cells, on=[*keys, "category", "weekday_no"], how="left").select(
         *keys, "category", "weekday", "weekday_no", F.coalesce(F.col("v"), zero).alias("value")

@@ -88,6 +88,7 @@ def sliced_heatmap(df: DataFrame, keys: Keys = ACCOUNT, dim: str = "payment_meth
     cat = df.filter(F.col("category").isNotNull()).withColumn("weekday_no", weekday_no("date"))
     totals = sliced_totals(cat, ["category", "weekday_no"], keys, dim)
     cats = cat.select(*keys, "category").distinct()
+    # The weekday table always has seven rows, so broadcasting it is safe.
     grid = _grid(slices_of(df, keys, dim), cats, keys).crossJoin(F.broadcast(weekday_frame(df)))
     return grid.join(totals, on=[*keys, "slice", "category", "weekday_no"], how="left").select(
         *keys, "slice", "category", "weekday_no", "weekday", as_money(F.coalesce("total", F.lit(0))).alias("total")
