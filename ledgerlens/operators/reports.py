@@ -377,6 +377,31 @@ FROM (SELECT make_date(CAST(year(min(date)) AS BIGINT), 1, 1) AS lo,
 # ---------------------------------------------------------------------------
 
 
+
+def join_calendar(df: DataFrame, cal: DataFrame | None = None) -> DataFrame:
+    """Each transaction beside its day's row of the date table (many to one).
+
+    ``cal`` defaults to ``calendar_days(df)``. The date table has one row
+    per day of the years the ledger spans, so its size follows the span,
+    not the row count; it is broadcast behind the size check like any side
+    table. Rows without a date keep NULL calendar columns.
+    """
+    cal = calendar_days(df) if cal is None else cal
+    extra = [c for c in cal.columns if c != "date" and c not in df.columns]
+    return df.join(broadcast_if_small(cal.select("date", *extra)), on="date", how="left")
+
+
+JOIN_CALENDAR_SQL = with_clean_ledger(
+    """
+SELECT v.transaction_id, v.account_id, v.date, CAST(year(c.date) AS INTEGER) AS year,
+       CAST(month(c.date) AS INTEGER) AS month_no, CAST(date_trunc('month', c.date) AS DATE) AS month
+FROM v LEFT JOIN (
+  SELECT CAST(unnest(generate_series(make_date(CAST(min(year(date)) AS BIGINT), 1, 1),
+                                     make_date(CAST(max(year(date)) AS BIGINT), 12, 31), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM v) c ON c.date = v.date
+"""
+)
+
 def category_breakdown(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """Spend per category, its share of the ledger's categorised total, rank."""
     totals = df.filter(F.col("category").isNotNull()).groupBy(*keys, "category").agg(F.sum("amount").alias("total"))

@@ -309,3 +309,9 @@ def vendor_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_vs_plan(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_vs_plan(load_clean_ledger(spark, root), read_table(spark, root, "accounts"), ACCOUNT)
+
+
+def join_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return R.join_calendar(load_clean_ledger(spark, root)).select(
+        "transaction_id", "account_id", "date", "year", "month_no", "month"
+    )

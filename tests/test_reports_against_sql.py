@@ -32,6 +32,7 @@ CASES = [
     (Q.top_vendors, R.TOP_VENDORS_SQL, ["account_id", "rank"]),
     (Q.top10_vendors, R.TOP10_VENDORS_SQL, ["account_id", "rank"]),
     (Q.monthly_vs_plan, R.MONTHLY_VS_PLAN_SQL, ["account_id", "month"]),
+    (Q.join_calendar, R.JOIN_CALENDAR_SQL, ["transaction_id"]),
 ]
 
 
