@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import (
@@ -231,6 +231,36 @@ def monthly_vs_budget(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     )
 
 
+def vendor_key(c: str | Column) -> Column:
+    """Merchant text with outer spaces trimmed, inner runs of spaces made one, lower case."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.trim(F.regexp_replace(col, " +", " ")))
+
+
+def kpi_by_vendor_month(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """Spend, count and mean per ledger, normalised vendor and month.
+
+    Vendor text that differs only in case or spaces meets under one key;
+    rows without a vendor are left out.
+    """
+    v = df.filter(F.col("vendor").isNotNull()).withColumn("vendor_key", vendor_key("vendor"))
+    return v.groupBy(*keys, "vendor_key", month_start("date").alias("month")).agg(
+        as_money(F.sum("amount")).alias("total"),
+        F.count(F.lit(1)).alias("txns"),
+        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
+    )
+
+
+KPI_BY_VENDOR_MONTH_SQL = with_clean_ledger(
+    """
+SELECT account_id, lower(trim(regexp_replace(vendor, ' +', ' ', 'g'), ' ')) AS vendor_key,
+       CAST(date_trunc('month', date) AS DATE) AS month, sum(amount) AS total, count(*) AS txns,
+       avg(CAST(amount AS DOUBLE)) AS avg_amount
+FROM v WHERE vendor IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+
 def monthly_vs_plan(df: DataFrame, plans: DataFrame, keys: Keys = ACCOUNT, plan_col: str = "monthly_budget") -> DataFrame:
     """Monthly spend beside a budget kept apart from the ledger, one per ledger.
 

@@ -315,3 +315,7 @@ def join_calendar(spark: SparkSession, root: str) -> DataFrame:
     return R.join_calendar(load_clean_ledger(spark, root)).select(
         "transaction_id", "account_id", "date", "year", "month_no", "month"
     )
+
+
+def kpi_by_vendor_month(spark: SparkSession, root: str) -> DataFrame:
+    return R.kpi_by_vendor_month(load_clean_ledger(spark, root), ACCOUNT)

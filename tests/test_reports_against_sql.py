@@ -33,6 +33,7 @@ CASES = [
     (Q.top10_vendors, R.TOP10_VENDORS_SQL, ["account_id", "rank"]),
     (Q.monthly_vs_plan, R.MONTHLY_VS_PLAN_SQL, ["account_id", "month"]),
     (Q.join_calendar, R.JOIN_CALENDAR_SQL, ["transaction_id"]),
+    (Q.kpi_by_vendor_month, R.KPI_BY_VENDOR_MONTH_SQL, ["account_id", "vendor_key", "month"]),
 ]
 
 
