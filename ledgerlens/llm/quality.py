@@ -18,7 +18,7 @@ from operator import eq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import WHITE, map_rows, read, words
+from ledgerlens.llm.text import WHITE, keep_rows, map_rows, read, words
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -164,6 +164,20 @@ def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     )
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the basic counts and all rules, with all their columns."""
+    cascade = [RULES[name] for name in rule_order(docs)]
+
+    def make():
+        def passes(text: str | None) -> bool:
+            c = count((text or "").encode())
+            return not c.base_failed and not any(rejects(c) for rejects in cascade)
+
+        return passes
+
+    return keep_rows(docs, make)
+
+
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document."""
     return judge(read(spark, root, "documents"))

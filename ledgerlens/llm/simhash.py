@@ -217,6 +217,16 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     )
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of each group of near copies, once each.
+
+    Rows without ``doc_id`` can't be told apart by it and all stay.
+    """
+    first = near_copies(docs, shingle, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.filter("doc_id is null"))
+
+
 def near_copy_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and component of every document."""
     return near_copies(read(spark, root, "documents"))

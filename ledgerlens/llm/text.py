@@ -60,6 +60,19 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, make: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows of ``df``, with all their columns, whose ``text`` passes the test that ``make()`` returns."""
+    ship_package(df.sparkSession)
+    at = df.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make()
+        for batch in batches:
+            yield batch.filter(pa.array([passes(t.as_py()) for t in batch.column(at)], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A folder name not used before, in the session's shared work folder."""
     return f"{work_root(spark)}/ledgerlens-{purpose}-{uuid.uuid4().hex}"

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import id_remainder, map_rows, read
+from ledgerlens.llm.text import id_remainder, keep_rows, map_rows, read
 
 # Labelled texts to train on, at most about this many.
 SAMPLE_TEXTS = 20_000
@@ -153,6 +153,12 @@ def score(docs: DataFrame, machine: Machine, held_out: int = 5) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), make, "doc_id long, held_out boolean, score double, predicted int")
 
 
+def keep_civil(docs: DataFrame, machine: Machine) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    return keep_rows(docs, lambda: lambda text: shared.value.score(text or "") < 0.5)
+
+
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Learn from the labels of four fifths of the documents, and score all."""
     docs = read(spark, root, "documents")
