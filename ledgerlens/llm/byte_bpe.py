@@ -18,19 +18,12 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from ledgerlens.llm.text import map_rows, read
-from ledgerlens.llm.vocabulary import WordEncoder, vocabulary_file
+from ledgerlens.llm.vocabulary import WordEncoder, byte_characters, vocabulary_file
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_characters() -> list[str]:
-    """One printable character per byte: itself where printable, else the next unused one from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}

@@ -91,7 +91,8 @@ class Coder:
         if len(self.known) > self.limit:
             self.known = {}
         found = [[*words(t.lower()), END] for t in texts]
-        new = list({w for t in found for w in t} - self.known.keys())
+        known = self.known
+        new = list({w for t in found for w in t if w not in known})
         hashes = np.fromiter(map(_hash, new), np.uint64, len(new))
         at = _find(self.frequent, hashes)
         self.known.update(zip(new, np.where(at >= 0, at.astype(np.uint64), hashes).tolist(), strict=True))

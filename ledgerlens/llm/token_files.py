@@ -23,7 +23,7 @@ from ledgerlens.llm.vocabulary import file_encoder, vocabulary_file
 
 # Ids of one shard before compression; bounds the memory of a writing or reading task.
 SHARD_IDS = 4_000_000
-PASSES = 6
+PASSES = 5
 # A pair becomes a rule when it occurs this often in its shard.
 LEAST_COUNT = 64
 _BUCKETS = 1 << 18
@@ -43,25 +43,27 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int) -> tuple[np.ndarray,
     seq, rules = ids.astype(np.int64), []
     for _ in range(PASSES):
         pairs = seq[:-1] << 32 | seq[1:]
-        free = (seq[:-1] != end_id) & (seq[1:] != end_id)
-        # Counts by hash first: only pairs in well-filled buckets can be frequent.
-        bucket = (pairs * -7046029254386353131 >> 40) & (_BUCKETS - 1)
-        crowded = np.bincount(bucket[free], minlength=_BUCKETS) >= LEAST_COUNT
-        at = np.flatnonzero(free & crowded[bucket])
-        found, which, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        frequent = count >= LEAST_COUNT
+        pairs[(seq[:-1] == end_id) | (seq[1:] == end_id)] = -1
+        bucket = pairs * -7046029254386353131 >> 44 & (_BUCKETS - 1)
+        # One pair of each bucket is counted; others that fall there wait for a later pass.
+        counted = np.full(_BUCKETS, -1)
+        counted[bucket] = pairs
+        same = (counted[bucket] == pairs) & (pairs >= 0)
+        frequent = np.bincount(bucket[same], minlength=_BUCKETS) >= LEAST_COUNT
         if not frequent.any():
             break
         rule_of = np.cumsum(frequent) - 1 + first_rule + len(rules)
-        keep = frequent[which]
-        at, symbol = at[keep], rule_of[which[keep]]
+        at = np.flatnonzero(same & frequent[bucket])
+        symbol = rule_of[bucket[at]]
         # Of overlapping pairs, every second one is replaced.
         run_start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         in_run = np.arange(len(at)) - np.repeat(run_start, np.diff(run_start, append=len(at)))
         at, symbol = at[in_run % 2 == 0], symbol[in_run % 2 == 0]
-        rules += found[frequent].tolist()
+        rules += counted[frequent].tolist()
         seq[at] = symbol
-        seq = np.delete(seq, at + 1)
+        stays = np.ones(len(seq), bool)
+        stays[at + 1] = False
+        seq = seq[stays]
     packed = np.array(rules, np.int64)
     return seq.astype("<u4"), np.stack([packed >> 32, packed & 0xFFFFFFFF], 1).astype("<u4").reshape(-1, 2)
 
@@ -202,13 +204,17 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
             start, at = before[row["part"]] + row["start_in_part"], 0
             # A few documents at a time, so that one shard is never held decoded as Python objects.
             for lo in range(0, len(row["doc_ids"]), 256):
-                out = {"doc_id": row["doc_ids"][lo : lo + 256], "start": [], "ids": []}
-                for n in row["doc_symbols"][lo : lo + 256]:
-                    ids = grammar.expand(symbols[at : at + n])
-                    out["start"].append(start)
-                    out["ids"].append(ids.tobytes())
-                    start, at = start + len(ids), at + n
-                yield out
+                doc_ids, counts = row["doc_ids"][lo : lo + 256], row["doc_symbols"][lo : lo + 256]
+                mine = symbols[at : at + sum(counts)]
+                at += len(mine)
+                ids = grammar.expand(mine).tobytes()
+                ends = np.concatenate([[0], np.cumsum(grammar.size(mine))])[np.cumsum([0, *counts])].tolist()
+                yield {
+                    "doc_id": doc_ids,
+                    "start": [start + e for e in ends[:-1]],
+                    "ids": [ids[4 * a : 4 * b] for a, b in zip(ends, ends[1:], strict=False)],
+                }
+                start += ends[-1]
 
         return step
 

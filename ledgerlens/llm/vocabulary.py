@@ -10,13 +10,22 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A space before a visible ASCII character or a Latin letter with a mark.
 _CUT = re.compile(r" (?=[!-~À-ɏ])")
+# Letters, then signs other than apostrophes: two pieces for every tokenizer here.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def byte_characters() -> list[str]:
+    """One printable character per byte: itself where printable, else the next unused one from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
 class WordEncoder:
@@ -26,24 +35,64 @@ class WordEncoder:
     it the memory starts afresh, which changes speed only.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 16_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 24_000_000):
         self.tokenizer, self.limit = tokenizer, limit
+        self.model, self.letters = tokenizer.model, dict(enumerate(byte_characters()))
+        # What the tokenizer makes of a space and of capitals before it merges bytes.
+        self.space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
+        self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+        self.line_break = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.held = 0
 
-    def _learn(self, known: dict[str, bytes], parts: set[str], lead: str) -> None:
-        new = list(parts - known.keys())
-        for part, code in zip(new, self.tokenizer.encode_batch_fast([lead + p for p in new], add_special_tokens=False), strict=True):
-            known[part] = ids = np.array(code.ids, "<u4").tobytes()
+    def _piece(self, piece: str, lead: str) -> bytes:
+        """Ids of one piece, merged without the steps before."""
+        known = self.pieces.get(lead + piece)
+        if known is None:
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            known = self.pieces[lead + piece] = array("I", [t.id for t in self.model.tokenize(lead + spelled)]).tobytes()
+            self.held += len(piece) + len(known)
+        return known
+
+    def _plain(self, part: str, space: str) -> bytes | None:
+        """Ids of words with signs behind them, on one or more lines; None for anything else."""
+        out = []
+        for i, line in enumerate(part.split("\n")):
+            if not (plain := _PLAIN.fullmatch(line)):
+                return None
+            word, signs = plain.groups()
+            out += [self.line_break, self._piece(word.lower() if self.lower else word, "")] if i else [
+                self._piece(word.lower() if self.lower else word, space)
+            ]
+            if signs:
+                out.append(self._piece(signs, ""))
+        return b"".join(out)
+
+    def _learn(self, known: dict[str, bytes], new: set[str], lead: str) -> None:
+        others = []
+        for part in new:
+            ids = self._plain(part, self.space if lead else "")
+            if ids is None:
+                others.append(part)
+            else:
+                known[part] = ids
+                self.held += len(part) + len(ids)
+        for part, code in zip(others, self.tokenizer.encode_batch_fast([lead + p for p in others], add_special_tokens=False), strict=True):
+            known[part] = ids = array("I", code.ids).tobytes()
             self.held += len(part) + len(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.held > self.limit:
-            self.first, self.after_space, self.held = {}, {}, 0
+            self._forget()
         cut = [_CUT.split(t) for t in texts]
-        self._learn(self.first, {c[0] for c in cut}, "")
-        self._learn(self.after_space, {p for c in cut for p in c[1:]}, " ")
+        first, after_space = self.first, self.after_space
+        self._learn(first, {c[0] for c in cut if c[0] not in first}, "")
+        self._learn(after_space, {p for c in cut for p in c[1:] if p not in after_space}, " ")
         ids = self.after_space.__getitem__
         return [b"".join([self.first[c[0]], *map(ids, c[1:])]) for c in cut]
 
