@@ -15,6 +15,7 @@ share a bucket that never uses the pair.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +30,8 @@ from ledgerlens.llm.text import id_remainder, map_rows, read, words, written
 
 FREQUENT = 1 << 20
 # Words whose counts are worked out in one group, and words packed at a time.
-GROUP_WORDS = 4_000_000
-BLOCK_WORDS = 1_000_000
+GROUP_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 # The end of a text; white space, so no word equals it. It is also what stands before the first word.
 END = b"\n"
 _RARE = -1
@@ -82,7 +83,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 class Coder:
     """Numbers for words: a frequent word's place among them, any other word's hash."""
 
-    def __init__(self, frequent: np.ndarray, limit: int = 400_000):
+    def __init__(self, frequent: np.ndarray, limit: int = 200_000):
         self.frequent, self.limit = frequent, limit
         self.known: dict[bytes, int] = {}
 
@@ -118,23 +119,25 @@ def count_words(docs: DataFrame, parts: int, held: int) -> DataFrame:
     """``word`` (hash), ``n`` and ``held`` (those in documents held out for the weights)."""
 
     def make():
-        tally: dict[bytes, list[int]] = {}
+        tally, held_tally = Counter(), Counter()
 
         def flush():
             if tally:
-                n = np.array(list(tally.values()), np.int64)
-                yield {"word": np.fromiter(map(_hash, tally), np.uint64, len(tally)).view(np.int64), "n": n[:, 0], "held": n[:, 1]}
+                yield {
+                    "word": np.fromiter(map(_hash, tally), np.uint64, len(tally)).view(np.int64),
+                    "n": list(tally.values()),
+                    "held": [held_tally[w] for w in tally],
+                }
                 tally.clear()
+                held_tally.clear()
 
         def step(rows):
             for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
-                out = id_remainder(doc_id, parts) == held
-                for word in (*words(text.lower()), END):
-                    if (n := tally.get(word)) is None:
-                        n = tally[word] = [0, 0]
-                    n[0] += 1
-                    n[1] += out
-            if len(tally) > 300_000:
+                found = [*words(text.lower()), END]
+                tally.update(found)
+                if id_remainder(doc_id, parts) == held:
+                    held_tally.update(found)
+            if len(tally) > 200_000:
                 yield from flush()
 
         step.finish = flush
