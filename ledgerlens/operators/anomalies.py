@@ -38,10 +38,16 @@ DAILY_MIN_PERIODS = 5
 
 
 def with_group_stats(df: DataFrame, by: Sequence[str], value: str = "amount") -> DataFrame:
-    """Attach the group's mean and sample standard deviation of ``value``."""
+    """Attach the group's mean and sample standard deviation of ``value``.
+
+    The deviation of equal values is exactly 0; merging partial deviations
+    would leave rounding noise.
+    """
+    number = F.col(value).cast("double")
+    equal = (F.count(value) > 1) & (F.min(value) == F.max(value))
     stats = df.groupBy(*by).agg(
-        F.avg(F.col(value).cast("double")).alias("cat_mean"),
-        F.stddev_samp(F.col(value).cast("double")).alias("cat_std"),
+        F.avg(number).alias("cat_mean"),
+        F.when(equal, F.lit(0.0)).otherwise(F.stddev_samp(number)).alias("cat_std"),
     )
     return df.join(stats, on=list(by), how="left")
 

@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ledgers import join_ledgers
 from ledgerlens.functions.money import as_money
 from ledgerlens.operators.smoothing import (
     category_series,
@@ -197,8 +198,8 @@ def total_forecast(forecasts: DataFrame, budgets: DataFrame | None = None, keys:
     )
     if budgets is None:
         return tot
-    b = budgets.select(*keys, F.col("monthly_budget").cast("decimal(18,2)").alias("budget"))
-    return tot.join(b, on=list(keys), how="left").withColumn(
+    b = budgets.groupBy(*keys).agg(F.sum(F.col("monthly_budget").cast("decimal(18,2)")).cast("decimal(18,2)").alias("budget"))
+    return join_ledgers(tot, b, keys).withColumn(
         "over_budget", F.col("point") > F.col("budget").cast("double")
     )
 

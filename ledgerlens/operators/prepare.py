@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.draws import normal, uniform
-from ledgerlens.functions.sizing import broadcast_if_small
 from ledgerlens.sources.ledger import with_clean_ledger
 
 Keys = Sequence[str]
@@ -37,7 +36,7 @@ def apply_seasonal_rules(df: DataFrame, rules: DataFrame, col: str = "amount") -
     """
     r = rules.select("category", F.col("month_no").cast("int").alias("month_no"), F.col("multiplier").cast("double"))
     with_month = df.withColumn("month_no", F.month("date").cast("int"))
-    j = with_month.join(broadcast_if_small(r), on=["category", "month_no"], how="left")
+    j = with_month.join(r, on=["category", "month_no"], how="left")
     return j.withColumn("multiplier", F.coalesce(F.col("multiplier"), F.lit(1.0))).withColumn(
         "adjusted", F.col(col).cast("double") * F.col("multiplier")
     )
@@ -122,7 +121,7 @@ def expand_spend_plan(
         ).alias("month"),
     ).withColumn("month_no", F.month("month").cast("int"))
     r = rules.select("category", F.col("month_no").cast("int").alias("month_no"), F.col("multiplier").cast("double").alias("mult"))
-    months = months.join(broadcast_if_small(r), on=["category", "month_no"], how="left").withColumn(
+    months = months.join(r, on=["category", "month_no"], how="left").withColumn(
         "mult", F.coalesce("mult", F.lit(1.0))
     )
     cell = [*[F.col(k) for k in keys], F.col("category"), F.col("month")]
@@ -140,7 +139,7 @@ def expand_spend_plan(
         "amount", F.round(F.when(F.col("std") == 0, mean).otherwise(drawn), 2).cast("decimal(18,2)")
     ).withColumn("_uv", uniform(seed, *row_key, F.lit("vendor"))).withColumn("_um", uniform(seed, *row_key, F.lit("method")))
     by_cat = vendors.groupBy("category").agg(F.sort_array(F.collect_set("vendor")).alias("_vendors"))
-    rows = rows.join(broadcast_if_small(by_cat), on="category", how="left").withColumn(
+    rows = rows.join(by_cat, on="category", how="left").withColumn(
         "vendor", F.element_at("_vendors", (F.floor(F.col("_uv") * F.size("_vendors")) + 1).cast("int"))
     )
     cum = methods.select(
@@ -150,7 +149,7 @@ def expand_spend_plan(
         F.sum("weight").over(Window.partitionBy()).alias("_tot"),
     ).select("payment_method", (F.coalesce("_lo", F.lit(0.0)) / F.col("_tot")).alias("_lo"), (F.col("_hi") / F.col("_tot")).alias("_hi"))
     picked = rows.join(
-        broadcast_if_small(cum), (F.col("_um") >= F.col("_lo")) & (F.col("_um") < F.col("_hi")), how="left"
+        cum, (F.col("_um") >= F.col("_lo")) & (F.col("_um") < F.col("_hi")), how="left"
     )
     ledger = picked.select(
         *keys, "date", "category", "vendor", "amount", "payment_method", "budget_allocated",

@@ -29,8 +29,8 @@ from ledgerlens.functions.dates import (
     weekday_name,
     weekday_no,
 )
+from ledgerlens.functions.ledgers import join_ledgers
 from ledgerlens.functions.money import as_money, money_sum, ratio
-from ledgerlens.functions.sizing import broadcast_if_small
 from ledgerlens.sources.ledger import FIXED_COSTS, LEDGER_COLUMNS, with_clean_ledger
 
 Keys = Sequence[str]
@@ -266,12 +266,11 @@ def monthly_vs_plan(df: DataFrame, plans: DataFrame, keys: Keys = ACCOUNT, plan_
 
     ``plans`` holds ``keys`` and ``plan_col`` (such as an account's total
     monthly budget); ledgers without a plan get NULL plan and variance.
-    The plan table has one row per ledger, so it is broadcast only when a
-    bounded count shows it small.
+    Several plans of one ledger are added up.
     """
     monthly = df.groupBy(*keys, month_start("date").alias("month")).agg(F.sum("amount").alias("spent"))
-    plan = plans.select(*keys, F.col(plan_col).cast("decimal(18,2)").alias("plan"))
-    j = monthly.join(broadcast_if_small(plan), list(keys), "left") if keys else monthly.crossJoin(plan)
+    plan = plans.groupBy(*keys).agg(F.sum(F.col(plan_col).cast("decimal(18,2)")).cast("decimal(18,2)").alias("plan"))
+    j = join_ledgers(monthly, plan, keys)
     return j.select(
         *keys,
         "month",
@@ -413,12 +412,11 @@ def join_calendar(df: DataFrame, cal: DataFrame | None = None) -> DataFrame:
 
     ``cal`` defaults to ``calendar_days(df)``. The date table has one row
     per day of the years the ledger spans, so its size follows the span,
-    not the row count; it is broadcast behind the size check like any side
-    table. Rows without a date keep NULL calendar columns.
+    not the row count, and Spark broadcasts it. Rows without a date keep NULL calendar columns.
     """
     cal = calendar_days(df) if cal is None else cal
     extra = [c for c in cal.columns if c != "date" and c not in df.columns]
-    return df.join(broadcast_if_small(cal.select("date", *extra)), on="date", how="left")
+    return df.join(cal.select("date", *extra), on="date", how="left")
 
 
 JOIN_CALENDAR_SQL = with_clean_ledger(

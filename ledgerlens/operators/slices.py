@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_key, weekday_no
+from ledgerlens.functions.ledgers import join_ledgers
 from ledgerlens.functions.money import as_money
 from ledgerlens.operators.reports import weekday_frame
 from ledgerlens.sources.ledger import with_clean_ledger
@@ -206,8 +207,8 @@ def dashboard_panel(df: DataFrame, budgets: DataFrame, keys: Keys = ACCOUNT, dim
     sum of its current category budgets (0 when it has none).
     """
     monthly = sliced_monthly(df, keys, dim)
-    totals = budgets.select(*keys, "account_total").distinct()
-    return monthly.join(totals, on=list(keys), how="left").select(
+    totals = budgets.groupBy(*keys).agg(F.sum("budget").alias("account_total"))
+    return join_ledgers(monthly, totals, keys).select(
         *keys, "slice", "month", "total", as_money(F.coalesce("account_total", F.lit(0))).alias("budget")
     )
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ledgers import join_ledgers
 from ledgerlens.operators.reports import period_index
 from ledgerlens.sources.ledger import with_clean_ledger
 
@@ -100,7 +101,7 @@ def burn_rate_trend(df: DataFrame, keys: Keys = ACCOUNT, horizon: int = 2) -> Da
     """
     idx = period_index(df, keys)
     fit = linear_trend(df, keys).select(*keys, "slope", "intercept")
-    actual = idx.join(fit, on=list(keys), how="inner").select(
+    actual = join_ledgers(idx, fit, keys, "inner").select(
         *keys,
         "month",
         "idx",
@@ -108,9 +109,7 @@ def burn_rate_trend(df: DataFrame, keys: Keys = ACCOUNT, horizon: int = 2) -> Da
         (F.col("intercept") + F.col("slope") * F.col("idx")).alias("trend"),
         F.lit("actual").alias("kind"),
     )
-    fc = linear_forecast(df, keys, horizon).join(
-        linear_trend(df, keys).select(*keys, "n"), on=list(keys), how="inner"
-    ).select(
+    fc = join_ledgers(linear_forecast(df, keys, horizon), linear_trend(df, keys).select(*keys, "n"), keys, "inner").select(
         *keys,
         "month",
         (F.col("n") - 1 + F.col("h")).cast("int").alias("idx"),

@@ -81,22 +81,25 @@ def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_txn_changes_to_table(spark: SparkSession, table: str, base: DataFrame, changes: DataFrame) -> tuple[str, int | None]:
     """Merge ``changes`` into the stored ledger at ``table`` as a new snapshot.
 
-    ``base`` seeds the table when it has no snapshot yet. Returns the
-    snapshot folder read from afterwards and the last applied ``change_id``,
-    which is stored beside the snapshot. A feed with no change newer than the
-    recorded one writes nothing.
+    Transactions of ``base`` that the table has never held are added on every
+    run; a stored row or tombstone stands against a later delivery. Returns
+    the snapshot folder read from afterwards and the last applied
+    ``change_id``, which is stored beside the snapshot. Without new
+    transactions and newer changes nothing is written.
     """
     stored = read_latest(spark, f"{table}/ledger")
     applied = read_latest(spark, f"{table}/applied")
     last = applied.agg(F.max("last_change_id")).first()[0] if applied is not None else None
-    if stored is None:
-        stored = as_stored(base)
+    delivered = as_stored(base)
+    fresh = delivered if stored is None else delivered.join(stored.select("transaction_id"), "transaction_id", "left_anti")
     pending = changes if last is None else changes.filter(F.col("change_id") > F.lit(last))
     new_last = pending.agg(F.max("change_id")).first()[0]
-    if new_last is None:
+    if stored is not None and new_last is None and fresh.isEmpty():
         return latest_path(spark, f"{table}/ledger"), last
-    merged = merge_changes(stored, pending)
+    merged = merge_changes(fresh if stored is None else stored.unionByName(fresh), pending)
     path = write_snapshot(merged, f"{table}/ledger")
+    if new_last is None:
+        return path, last
     write_snapshot(spark.createDataFrame([(int(new_last),)], "last_change_id bigint"), f"{table}/applied")
     return path, int(new_last)
 

@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.tables import read_latest, snapshots, write_snapshot
+from ledgerlens.sources.tables import snapshots, write_snapshot
 
 # One field after a leading comma: plain characters or quoted sections.
-_FIELD = r',((?:[^,"]|"[^"]*")*)'
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# It never backtracks, so its depth does not grow with the field.
+_FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 STATEMENT_COLUMNS = [
     "file_id",
@@ -67,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Columns: the statement columns (typed; NULL where invalid), ``line``
     (the raw text), ``ok`` and ``reason`` (NULL when ok).
     """
-    body = lines.filter(F.col("line_no") != 1).withColumn("text", F.regexp_replace("line", "\r$", ""))
+    body = lines.filter(F.col("line_no") != 1).withColumn("text", F.regexp_replace("line", r"\r\z", ""))
     body = body.filter(F.col("text") != "")
     # The split is emitted by a generator, one row per line, so filters on
     # the parsed fields are not rewritten to repeat the split for each use.
@@ -117,31 +118,43 @@ def statement_quarantine(lines: DataFrame) -> DataFrame:
 def ingest_statement_files(spark: SparkSession, lines: DataFrame, table: str) -> str | None:
     """Append the rows of files not yet in the statement ledger at ``table``.
 
-    ``rows`` and ``quarantine`` under ``table`` are append logs: each
-    snapshot holds one run's new rows, and readers take their union.
-    ``files`` records every ingested ``file_id``; files already there are
-    left out, so a rerun over the same files adds nothing. Returns the
-    snapshot written, or None when there was nothing new.
+    A run commits one snapshot, partitioned by ``status``: ``clean`` rows,
+    ``quarantine`` lines, and a ``file`` row for each file taken in. A run
+    that breaks off leaves nothing that readers see; files of committed
+    snapshots are left out, so a rerun adds nothing. Returns the snapshot
+    written, or None when there was nothing new.
     """
-    done = read_latest(spark, f"{table}/files")
-    new_lines = lines if done is None else lines.join(done, on="file_id", how="left_anti")
-    parsed = parse_lines(new_lines)
+    done = _appended(spark, table, "file")
+    new_lines = lines if done is None else lines.join(done.select("file_id"), on="file_id", how="left_anti")
     files = new_lines.select("file_id").distinct()
     if files.isEmpty():
         return None
-    path = write_snapshot(parsed.filter("ok").select(*STATEMENT_COLUMNS), f"{table}/rows")
-    write_snapshot(parsed.filter(~F.col("ok")).select("file_id", "line_no", "account_id", "line", "reason"), f"{table}/quarantine")
-    all_files = files if done is None else done.select("file_id").unionByName(files)
-    write_snapshot(all_files, f"{table}/files")
-    return path
+    status = F.when(F.col("ok"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    parsed = parse_lines(new_lines).withColumn("status", status).drop("ok")
+    taken = files.withColumn("status", F.lit("file"))
+    return write_snapshot(parsed.unionByName(taken, allowMissingColumns=True), f"{table}/lines", ["status"])
+
+
+def _appended(spark: SparkSession, table: str, status: str) -> DataFrame | None:
+    """Rows with ``status`` of all committed snapshots, or None before the first."""
+    paths = [f"{table}/lines/v={n}" for n in snapshots(spark, f"{table}/lines")]
+    if not paths:
+        return None
+    schema = f"{_STATEMENT_SCHEMA}, line string, reason string, status string"
+    return spark.read.schema(schema).option("basePath", f"{table}/lines").parquet(*paths).filter(F.col("status") == status)
 
 
 def read_statement_rows(spark: SparkSession, table: str) -> DataFrame:
     """Every ingested statement row: the union of all appended snapshots."""
-    paths = [f"{table}/rows/v={n}" for n in snapshots(spark, f"{table}/rows")]
-    if not paths:
-        return spark.createDataFrame([], _STATEMENT_SCHEMA)
-    return spark.read.parquet(*paths)
+    rows = _appended(spark, table, "clean")
+    return spark.createDataFrame([], _STATEMENT_SCHEMA) if rows is None else rows.select(*STATEMENT_COLUMNS)
+
+
+def read_statement_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Every line set aside, with its raw text and reason."""
+    columns = ["file_id", "line_no", "account_id", "line", "reason"]
+    rows = _appended(spark, table, "quarantine")
+    return spark.createDataFrame([], "file_id bigint, line_no int, account_id bigint, line string, reason string") if rows is None else rows.select(*columns)
 
 
 _STATEMENT_SCHEMA = (
