@@ -90,7 +90,7 @@ class CrossParser:
             self.roots.append(size)
             self.bits.append(math.log2(len(letters) + 2))
             size += len(table)
-        self.table = np.concatenate(tables).ravel()
+        self.table = np.concatenate([t.ravel() for t in tables] or [np.zeros(0, np.int32)])
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text needs in each language."""

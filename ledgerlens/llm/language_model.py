@@ -99,9 +99,9 @@ class Coder:
         self.known.update(zip(new, np.where(at >= 0, at.astype(np.uint64), hashes).tolist(), strict=True))
         return [np.fromiter(map(self.known.__getitem__, t), np.uint64, len(t)) for t in found]
 
-    def contexts(self, codes: np.ndarray, end: int) -> np.ndarray:
+    def contexts(self, codes: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The number of the word before each word, ``_RARE`` if it is not frequent."""
-        before = np.concatenate([np.array([end], np.uint64), codes[:-1]])
+        before = np.concatenate([end, codes[:-1]])
         return np.where(before >> np.uint64(63), np.uint64(0xFFFFFFFF), before).astype(np.uint32).view(np.int32)
 
 
@@ -180,7 +180,7 @@ def count_pairs(docs: DataFrame, counts: Counts, parts: int, held: int) -> DataF
 
     def make():
         coder = Coder(shared.value.words)
-        end = int(_find(shared.value.words, np.array([_hash(END)], np.uint64))[0])
+        end = coder.code([b""])[0]
         waiting: list[tuple[np.ndarray, bool]] = []
 
         def flush():
@@ -313,7 +313,7 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
         def make():
             known = shared.value
             coder = Coder(known.words)
-            end = int(_find(known.words, np.array([_hash(END)], np.uint64))[0])
+            end = coder.code([b""])[0]
             waiting: list[tuple[int, np.ndarray]] = []
             task = TaskContext.get().partitionId()
 
