@@ -30,7 +30,7 @@ from ledgerlens.llm.text import id_remainder, map_rows, read, words, written
 
 FREQUENT = 1 << 20
 # Words whose counts are worked out in one group, and words packed at a time.
-GROUP_WORDS = 2_000_000
+GROUP_WORDS = 1_000_000
 BLOCK_WORDS = 500_000
 # The end of a text; white space, so no word equals it. It is also what stands before the first word.
 END = b"\n"
