@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -316,6 +317,7 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
             end = coder.code([b""])[0]
             waiting: list[tuple[int, np.ndarray]] = []
             task = TaskContext.get().partitionId()
+            blocks = count(task << 32)
 
             def flush():
                 if not waiting:
@@ -323,6 +325,7 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
                 code = np.concatenate([c for _, c in waiting])
                 doc = np.repeat(np.arange(len(waiting)), [len(c) for _, c in waiting])
                 ids = np.array([i for i, _ in waiting], np.int64)
+                block = next(blocks)
                 waiting.clear()
                 context = coder.contexts(code, end)
                 # The first word of a text follows an end, whatever text came before.
@@ -341,13 +344,14 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
                 order = np.argsort(group, kind="stable")
                 code, context, doc, group = code[order], context[order], doc[order], group[order]
                 bounds = np.searchsorted(group, np.arange(groups + 1))
-                out: dict[str, list] = {k: [] for k in ("part", "word", "context", "n", "docs", "runs", "given_docs", "given")}
+                out: dict[str, list] = {k: [] for k in ("part", "block", "word", "context", "n", "docs", "runs", "given_docs", "given")}
                 for g in range(groups):
                     lo, hi = bounds[g], bounds[g + 1]
                     mine = scored and g == task % groups
                     if lo == hi and not mine:
                         continue
                     out["part"].append(g)
+                    out["block"].append(block)
                     if scored:
                         start = np.flatnonzero(np.diff(doc[lo:hi], prepend=-1))
                         packed = (code[lo:hi], context[lo:hi], np.zeros(0, np.int32))
@@ -376,7 +380,7 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
 
         return make
 
-    schema = "part long, word binary, context binary, n binary, docs binary, runs binary, given_docs binary, given binary"
+    schema = "part long, block long, word binary, context binary, n binary, docs binary, runs binary, given_docs binary, given binary"
     counted = map_rows(_texts(training), packer(False), schema)
     asked = map_rows(_texts(docs), packer(True), schema)
 
@@ -394,24 +398,40 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
         word_n[common] = known.word_counts[word[common].astype(np.int64)]
         asked = n == 0
         base, mixed = _scores(known, word_n[asked], pair_n[asked], context[asked])
-        doc = np.repeat(_joined(rows, "docs", "<i8"), _joined(rows, "runs", "<i4"))
-        ids, which = np.unique(doc, return_inverse=True)
-        given_ids, given = _joined(rows, "given_docs", "<i8"), _joined(rows, "given", "<f8").reshape(-1, 4)
-        sums = [np.bincount(which, v, len(ids)) for v in (word_n[asked] > 0, base, mixed)]
-        columns = [np.zeros(len(ids)), *sums]
-        every = np.concatenate([ids, given_ids])
-        values = [np.concatenate([c, given[:, i]]) for i, c in enumerate(columns)]
+        runs = _joined(rows, "runs", "<i4")
+        sums = np.zeros((len(runs), 4))
+        if len(runs):
+            start = np.cumsum(runs) - runs
+            sums[:, 1:] = np.stack([np.add.reduceat(v.astype(float), start) for v in (word_n[asked] > 0, base, mixed)], 1)
+        # One answer for each block of texts that asked, so that a text costs no row in every group.
+        answers: dict[str, list] = {"block": [], "docs": [], "sums": []}
+        at = 0
+        for row in rows.select(["block", "docs", "given_docs", "given"]).to_pylist():
+            upto = at + len(row["docs"]) // 8
+            if upto > at or row["given_docs"]:
+                answers["block"].append(row["block"])
+                answers["docs"].append(row["docs"] + row["given_docs"])
+                answers["sums"].append(sums[at:upto].tobytes() + row["given"])
+            at = upto
+        return pa.table(answers, pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())]))
+
+    def gather(rows: pa.Table) -> pa.Table:
+        """The sums of each text of a block, whose size its words bound."""
+        ids, which = np.unique(_joined(rows, "docs", "<i8"), return_inverse=True)
+        sums = _joined(rows, "sums", "<f8").reshape(-1, 4)
+        tokens, known, base, mixed = (np.bincount(which, sums[:, i], len(ids)) for i in range(4))
         return pa.table(
             {
-                "doc_id": pa.array(every, mask=every == _NO_ID),
-                "n_tokens": values[0].astype(np.int64),
-                "n_known": values[1].astype(np.int64),
-                "base_score": values[2],
-                "score": values[3],
+                "doc_id": pa.array(ids, mask=ids == _NO_ID),
+                "n_tokens": tokens.astype(np.int64),
+                "n_known": known.astype(np.int64),
+                "base_score": base,
+                "score": mixed,
             }
         )
 
-    parts = counted.union(asked).groupBy("part").applyInArrow(add_up, PART_SCHEMA)
+    answers = counted.union(asked).groupBy("part").applyInArrow(add_up, "block long, docs binary, sums binary")
+    parts = answers.groupBy("block").applyInArrow(gather, PART_SCHEMA)
     sums = parts.groupBy("doc_id").agg(*(F.sum(k).alias(k) for k in ("n_tokens", "n_known", "base_score", "score")))
     divisor, remainder = held_out
     marked = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor)) == remainder
