@@ -34,6 +34,7 @@ from ledgerlens.operators.smoothing import (
     category_series,
     fit_with_state,
     holt_best,
+    once,
     residual_array,
     ses_best,
 )
@@ -147,8 +148,9 @@ def category_forecast(
 ) -> DataFrame:
     """Per ledger, category and future month: ``point``, ``lo``, ``hi``, ``method``.
 
-    ``method="holt"`` estimates additive-trend weights; ``"ses"`` uses the
-    level-only model for every modelled series.
+    ``method="holt"`` estimates additive-trend weights, and falls back to the
+    level-only model (``"ses"``) where none can be fitted; ``"ses"`` uses that
+    for every modelled series. The result names the model of each series.
     """
     # One pass over the series: the route is a column, the fit runs only on
     # modelled rows, and flat rows take their last value at the end.
@@ -159,7 +161,7 @@ def category_forecast(
         best = ses_best(F.col("y"))
     else:
         raise ValueError(f"method must be 'holt' or 'ses', not {method!r}")
-    routed = series.withColumn("_b", F.when(~F.col("flat"), best)).filter(F.col("flat") | F.col("_b").isNotNull())
+    routed = series.select("*", once(F.when(~F.col("flat"), best)).alias("_b"))
     params = routed.select(
         *keys,
         "category",
@@ -169,10 +171,11 @@ def category_forecast(
         "last_month",
         "last_value",
         "flat",
-        *[F.col(f"_b.{c}").alias(c) for c in ("alpha", "beta", "level0", "trend0")],
+        *[F.col(f"_b.{c}").alias(c) for c in ("alpha", "beta", "level0", "trend0", "model")],
     )
-    fitted = fit_with_state(params, None, keys, carry=("flat", "last_value"))
-    bands = bootstrap_intervals(fitted, keys, horizon, n_boot=n_boot, seed=seed, carry=("flat", "last_value"))
+    carry = ("flat", "last_value", "model")
+    fitted = fit_with_state(params, None, keys, carry=carry)
+    bands = bootstrap_intervals(fitted, keys, horizon, n_boot=n_boot, seed=seed, carry=carry)
     flat = F.col("flat")
     last = as_money("last_value").cast("double")
     return bands.select(
@@ -183,7 +186,7 @@ def category_forecast(
         F.when(flat, last).otherwise(F.col("point")).alias("point"),
         F.when(flat, last).otherwise(F.col("lo")).alias("lo"),
         F.when(flat, last).otherwise(F.col("hi")).alias("hi"),
-        F.when(flat, F.lit("flat")).otherwise(F.lit(method)).alias("method"),
+        F.when(flat, F.lit("flat")).otherwise(F.col("model")).alias("method"),
     )
 
 

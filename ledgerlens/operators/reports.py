@@ -37,10 +37,6 @@ Keys = Sequence[str]
 ACCOUNT = ("account_id",)
 
 
-def _k(keys: Keys) -> list[str]:
-    return list(keys)
-
-
 def _by(keys: Keys):
     """Window partition over the ledger keys (one partition when empty)."""
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
@@ -310,17 +306,22 @@ def month_category_matrix(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """Spend per observed month and category in long form, zero-filled.
 
     Observed months are those with any row; categories are the ledger's
-    non-null categories. The product is formed per ledger from the two small
-    distinct lists, so it never touches raw transactions.
-    """
-    totals = df.filter(F.col("category").isNotNull()).groupBy(
-        *keys, month_start("date").alias("month"), "category"
-    ).agg(F.sum("amount").alias("t"))
-    months = df.select(*keys, month_start("date").alias("month")).distinct()
-    cats = df.filter(F.col("category").isNotNull()).select(*keys, "category").distinct()
-    grid = months.join(cats, on=_k(keys), how="inner") if keys else months.crossJoin(cats)
-    return grid.join(totals, on=[*keys, "month", "category"], how="left").select(
-        *keys, "month", "category", F.coalesce(F.col("t"), F.lit(0)).cast("decimal(28,2)").alias("total")
+    non-null categories. Transactions are read once and summed to cells; each
+    category then looks its cells up by the ledger's list of months, which is
+    as short as the time span.
+    """
+    cells = df.groupBy(*keys, month_start("date").alias("month"), "category").agg(F.sum("amount").alias("t"))
+    cells = cells.withColumn("months", F.collect_set("month").over(_by(keys)))
+    by_category = (
+        cells.filter(F.col("category").isNotNull())
+        .groupBy(*keys, "category")
+        .agg(F.first("months").alias("months"), F.map_from_entries(F.collect_list(F.struct("month", "t"))).alias("spent"))
+    )
+    return by_category.select(*keys, F.explode("months").alias("month"), "category", "spent").select(
+        *keys,
+        "month",
+        "category",
+        F.coalesce(F.try_element_at("spent", F.col("month")), F.lit(0)).cast("decimal(28,2)").alias("total"),
     )
 
 
@@ -478,16 +479,9 @@ GROUP BY 1, 2
 )
 
 
-def weekday_frame(df: DataFrame) -> DataFrame:
-    """The seven weekdays as ``weekday_no, weekday``, derived in Spark.
-
-    2024-01-01 was a Monday, so adding ``weekday_no - 1`` days names each one.
-    """
-    spark = df.sparkSession
-    return spark.range(1, 8).select(
-        F.col("id").cast("int").alias("weekday_no"),
-        weekday_name(F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") - 1).cast("int"))).alias("weekday"),
-    )
+def weekday_of(number: str) -> Column:
+    """The name of weekday 1 to 7; 2024-01-01 was a Monday, so adding days to it names each one."""
+    return weekday_name(F.date_add(F.lit("2024-01-01").cast("date"), (F.col(number) - 1).cast("int")))
 
 
 def weekday_heatmap(df: DataFrame, keys: Keys = ACCOUNT, agg: str = "mean") -> DataFrame:
@@ -508,11 +502,16 @@ def weekday_heatmap(df: DataFrame, keys: Keys = ACCOUNT, agg: str = "mean") -> D
         .groupBy(*keys, "category", weekday_no("date").alias("weekday_no"))
         .agg(value.alias("v"))
     )
-    cats = cells.select(*keys, "category").distinct()
-    # The weekday table always has seven rows, so broadcasting it is safe.
-    grid = cats.crossJoin(F.broadcast(weekday_frame(df)))
-    out = grid.join(cells, on=[*keys, "category", "weekday_no"], how="left").select(
-        *keys, "category", "weekday", "weekday_no", F.coalesce(F.col("v"), zero).alias("value")
+    by_category = cells.groupBy(*keys, "category").agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday_no", "v"))).alias("spent")
+    )
+    days = by_category.select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday_no"))
+    out = days.select(
+        *keys,
+        "category",
+        weekday_of("weekday_no").alias("weekday"),
+        "weekday_no",
+        F.coalesce(F.try_element_at("spent", F.col("weekday_no")), zero).alias("value"),
     )
     if agg == "sum":
         out = out.withColumn("value", as_money("value"))
@@ -712,7 +711,7 @@ __all__ = [
     "calendar_days",
     "category_breakdown",
     "budget_vs_actual",
-    "weekday_frame",
+    "weekday_of",
     "weekday_heatmap",
     "pivot_weekdays",
     "payment_method_summary",

@@ -13,15 +13,15 @@ values, never from a product over raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_key, weekday_no
 from ledgerlens.functions.ledgers import join_ledgers
 from ledgerlens.functions.money import as_money
-from ledgerlens.operators.reports import weekday_frame
+from ledgerlens.operators.reports import weekday_of
 from ledgerlens.sources.ledger import with_clean_ledger
 
 Keys = Sequence[str]
@@ -48,52 +48,44 @@ def sliced_totals(df: DataFrame, axes: Sequence[str], keys: Keys = ACCOUNT, dim:
     )
 
 
-def slices_of(df: DataFrame, keys: Keys = ACCOUNT, dim: str = "payment_method") -> DataFrame:
-    """Each ledger's slices: ``All`` and every non-null value of ``dim``."""
-    ks = list(keys)
-    values = df.filter(F.col(dim).isNotNull()).select(*ks, F.col(dim).alias("slice"))
-    alls = df.select(*ks, F.lit(ALL).alias("slice"))
-    return values.unionByName(alls).distinct()
+def _by_slice(totals: DataFrame, axis: str, keys: Keys, extra: Sequence[str] = ()) -> DataFrame:
+    """Per ledger and non-null ``axis`` value: all the ledger's ``slices``, and the ``cells`` that have a total."""
+    known = totals.withColumn("slices", F.collect_set("slice").over(_by(keys)))
+    return (
+        known.filter(F.col(axis).isNotNull())
+        .groupBy(*keys, axis)
+        .agg(F.first("slices").alias("slices"), F.collect_list(F.struct("slice", *extra, "total")).alias("cells"))
+    )
 
 
-def _grid(a: DataFrame, b: DataFrame, keys: Keys) -> DataFrame:
-    return a.join(b, on=list(keys), how="inner") if keys else a.crossJoin(b)
+def _total(wanted: Callable[[Column], Column]) -> Column:
+    """The total of the wanted cell, 0 if there is none."""
+    return as_money(F.coalesce(F.try_element_at(F.filter("cells", wanted), F.lit(1))["total"], F.lit(0)))
 
 
 def sliced_monthly(df: DataFrame, keys: Keys = ACCOUNT, dim: str = "payment_method") -> DataFrame:
     """Monthly total per slice on the ledger's months (``yyyy-MM``), zero-filled."""
-    df = df.withColumn("month", month_key("date"))
-    totals = sliced_totals(df, ["month"], keys, dim)
-    months = df.select(*keys, "month").distinct()
-    grid = _grid(slices_of(df, keys, dim), months, keys)
-    return grid.join(totals, on=[*keys, "slice", "month"], how="left").select(
-        *keys, "slice", "month", as_money(F.coalesce("total", F.lit(0))).alias("total")
-    )
+    totals = sliced_totals(df.withColumn("month", month_key("date")), ["month"], keys, dim)
+    rows = _by_slice(totals, "month", keys).select("*", F.explode("slices").alias("slice"))
+    return rows.select(*keys, "slice", "month", _total(lambda c: c["slice"] == F.col("slice")).alias("total"))
 
 
 def sliced_categories(df: DataFrame, keys: Keys = ACCOUNT, dim: str = "payment_method") -> DataFrame:
     """Category totals per slice, zero-filled, ranked by the ``All`` totals."""
-    cat = df.filter(F.col("category").isNotNull())
-    totals = sliced_totals(cat, ["category"], keys, dim)
-    ranks = totals.filter(F.col("slice") == ALL).select(
-        *keys, "category", F.row_number().over(_by(keys).orderBy(F.desc("total"), "category")).alias("rank")
-    )
-    grid = _grid(slices_of(df, keys, dim), ranks, keys)
-    return grid.join(totals, on=[*keys, "slice", "category"], how="left").select(
-        *keys, "slice", "category", as_money(F.coalesce("total", F.lit(0))).alias("total"), "rank"
-    )
+    categories = _by_slice(sliced_totals(df, ["category"], keys, dim), "category", keys)
+    categories = categories.withColumn("_all", _total(lambda c: c["slice"] == ALL))
+    rank = F.row_number().over(_by(keys).orderBy(F.desc("_all"), "category"))
+    rows = categories.withColumn("rank", rank).select("*", F.explode("slices").alias("slice"))
+    return rows.select(*keys, "slice", "category", _total(lambda c: c["slice"] == F.col("slice")).alias("total"), "rank")
 
 
 def sliced_heatmap(df: DataFrame, keys: Keys = ACCOUNT, dim: str = "payment_method") -> DataFrame:
     """Category by weekday totals per slice, zero-filled on both axes."""
-    cat = df.filter(F.col("category").isNotNull()).withColumn("weekday_no", weekday_no("date"))
-    totals = sliced_totals(cat, ["category", "weekday_no"], keys, dim)
-    cats = cat.select(*keys, "category").distinct()
-    # The weekday table always has seven rows, so broadcasting it is safe.
-    grid = _grid(slices_of(df, keys, dim), cats, keys).crossJoin(F.broadcast(weekday_frame(df)))
-    return grid.join(totals, on=[*keys, "slice", "category", "weekday_no"], how="left").select(
-        *keys, "slice", "category", "weekday_no", "weekday", as_money(F.coalesce("total", F.lit(0))).alias("total")
-    )
+    totals = sliced_totals(df.withColumn("weekday_no", weekday_no("date")), ["category", "weekday_no"], keys, dim)
+    rows = _by_slice(totals, "category", keys, ["weekday_no"]).select("*", F.explode("slices").alias("slice"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday_no"))
+    total = _total(lambda c: (c["slice"] == F.col("slice")) & (c["weekday_no"] == F.col("weekday_no")))
+    return rows.select(*keys, "slice", "category", "weekday_no", weekday_of("weekday_no").alias("weekday"), total.alias("total"))
 
 
 def sliced_top_vendors(df: DataFrame, keys: Keys = ACCOUNT, k: int = 10, dim: str = "payment_method") -> DataFrame:

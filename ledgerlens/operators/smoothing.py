@@ -21,8 +21,8 @@ the one-step fitted values. Weights are estimated by evaluating a grid of
 keeping the least squared error. Everything is built from Spark's
 higher-order ``aggregate`` function, so no Python worker is involved.
 
-Level-only smoothing (the fallback model) is the same with the trend held
-at 0.
+Level-only smoothing is the same with the trend held at 0. It is fitted where
+no trend model can be.
 """
 
 from __future__ import annotations
@@ -53,7 +53,6 @@ def category_series(df: DataFrame, keys: Keys = ACCOUNT, fixed: Sequence[str] =
     m = month_category_matrix(df, keys)
     s = m.groupBy(*keys, "category").agg(
         F.sort_array(F.collect_list(F.struct("month", "total"))).alias("pts"),
-        F.countDistinct("total").alias("distinct_values"),
     )
     return s.select(
         *keys,
@@ -63,7 +62,7 @@ def category_series(df: DataFrame, keys: Keys = ACCOUNT, fixed: Sequence[str] =
         F.size("pts").alias("n"),
         F.element_at("pts", -1)["month"].alias("last_month"),
         F.element_at("pts", -1)["total"].alias("last_value"),
-        (F.col("category").isin(list(fixed)) | (F.col("distinct_values") <= FLAT_MAX_DISTINCT)).alias("flat"),
+        (F.col("category").isin(list(fixed)) | (F.size(F.array_distinct("pts.total")) <= FLAT_MAX_DISTINCT)).alias("flat"),
     )
 
 
@@ -149,14 +148,19 @@ def holt_candidate(y: Column, alpha: Column, beta: Column) -> Column:
 
     At the least-squares solution the error is ``srr - level0 * spr -
     trend0 * sqr``, so no second pass over the series is needed to rank the
-    weights. Fields: ``sse``, ``alpha``, ``beta``, ``level0``, ``trend0``
-    (``sse`` is first so the smallest struct is the best candidate).
+    weights. Fields: ``sse``, ``alpha``, ``beta``, ``level0``, ``trend0``,
+    ``model`` (``sse`` is first so the smallest struct is the best candidate).
     """
     def finish(acc: Column) -> Column:
         level0, trend0 = _solve(acc)
         sse = F.greatest(acc["srr"] - level0 * acc["spr"] - trend0 * acc["sqr"], F.lit(0.0))
         return F.struct(
-            sse.alias("sse"), alpha.alias("alpha"), beta.alias("beta"), level0.alias("level0"), trend0.alias("trend0")
+            sse.alias("sse"),
+            alpha.alias("alpha"),
+            beta.alias("beta"),
+            level0.alias("level0"),
+            trend0.alias("trend0"),
+            F.lit("holt").alias("model"),
         )
 
     return _holt_normal_equations(y, alpha, beta, finish)
@@ -217,11 +221,19 @@ def ses_initial_level(y: Column, alpha: float | Column) -> Column:
 
 
 def ses_candidate(y: Column, alpha: Column) -> Column:
-    """``sse``, ``alpha`` and ``level0`` at the best initial level, from one fold."""
+    """The fields of ``holt_candidate`` at the best initial level, with ``beta`` and ``trend0`` 0."""
     def finish(acc: Column) -> Column:
         level0 = F.try_divide(acc["spr"], F.nullif(acc["spp"], F.lit(0.0)))
         sse = F.greatest(acc["srr"] - level0 * acc["spr"], F.lit(0.0))
-        return F.struct(sse.alias("sse"), alpha.alias("alpha"), level0.alias("level0"))
+        zero = F.lit(0.0)
+        return F.struct(
+            sse.alias("sse"),
+            alpha.alias("alpha"),
+            zero.alias("beta"),
+            level0.alias("level0"),
+            zero.alias("trend0"),
+            F.lit("ses").alias("model"),
+        )
 
     return _ses_normal_equations(y, alpha, finish)
 
@@ -291,20 +303,20 @@ def _usable(c: Column) -> Column:
 
 
 def holt_best(y: Column, steps: int = 10) -> Column:
-    """The least-error grid candidate of a series: ``sse, alpha, beta, level0, trend0``."""
+    """The least-error grid candidate of a series, level-only if no trend model can be fitted."""
     cands = F.transform(holt_grid(steps), lambda g: holt_candidate(y, g["alpha"], g["beta"]))
-    return F.array_min(F.filter(cands, _usable))
+    return F.coalesce(F.array_min(F.filter(cands, _usable)), ses_best(y))
 
 
 def ses_best(y: Column, steps: int = 100) -> Column:
-    """The least-error level-only candidate, with ``beta`` and ``trend0`` 0."""
+    """The least-error level-only candidate."""
     alphas = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
-    b = F.array_min(F.filter(F.transform(alphas, lambda a: ses_candidate(y, a)), _usable))
-    zero = F.lit(0.0)
-    return F.when(
-        b.isNotNull(),
-        F.struct(b["sse"].alias("sse"), b["alpha"].alias("alpha"), zero.alias("beta"), b["level0"].alias("level0"), zero.alias("trend0")),
-    )
+    return F.array_min(F.filter(F.transform(alphas, lambda a: ses_candidate(y, a)), _usable))
+
+
+def once(c: Column) -> Column:
+    """The value of ``c`` from a generator, which keeps the optimizer from repeating it for each field read."""
+    return F.explode(F.array(c))
 
 
 def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10, carry: Sequence[str] = ()) -> DataFrame:
@@ -314,13 +326,12 @@ def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10, carry: Se
     fold per pair, and keeps the least error, ties to the smaller alpha,
     then beta. The work stays in the series' own row, so there is no
     shuffle; series spread over the cluster as they are. The winner's error
-    is then recomputed by running the recurrence. ``carry`` names series
-    columns to keep beside the estimates.
+    is then recomputed by running the recurrence. A series too short for a
+    trend gets the level-only model, with ``beta`` and ``trend0`` 0. ``carry``
+    names series columns to keep beside the estimates.
     """
-    cands = F.transform(holt_grid(steps), lambda g: holt_candidate(F.col("y"), g["alpha"], g["beta"]))
     kept = list(dict.fromkeys(["y", *carry]))
-    best = series.select(*keys, "category", *kept, F.array_min(F.filter(cands, _usable)).alias("b"))
-    best = best.filter(F.col("b").isNotNull())
+    best = series.select(*keys, "category", *kept, once(holt_best(F.col("y"), steps)).alias("b"))
     return best.select(
         *keys,
         "category",
@@ -335,11 +346,8 @@ def holt_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 10, carry: Se
 
 def ses_fit(series: DataFrame, keys: Keys = ACCOUNT, steps: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Estimate level-only smoothing per series: alpha on a grid of ``steps``."""
-    alphas = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
-    cands = F.transform(alphas, lambda a: ses_candidate(F.col("y"), a))
     kept = list(dict.fromkeys(["y", *carry]))
-    best = series.select(*keys, "category", *kept, F.array_min(F.filter(cands, _usable)).alias("b"))
-    best = best.filter(F.col("b").isNotNull())
+    best = series.select(*keys, "category", *kept, once(ses_best(F.col("y"), steps)).alias("b"))
     zero = F.lit(0.0)
     return best.select(
         *keys,

@@ -165,3 +165,30 @@ def test_totals_sum_categories(spark, small_root):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k])
+
+
+def test_series_without_a_trend_get_the_level_model(spark):
+    df = _series_df(spark, [(1, "A", [7.0]), (1, "B", [10, 12, 15, 14])])
+    got = {r.category: r for r in S.holt_fit(df).collect()}
+    assert set(got) == {"A", "B"}
+    assert (got["A"].level0, got["A"].beta, got["A"].trend0, got["A"].sse) == pytest.approx((7.0, 0.0, 0.0, 0.0))
+
+
+def test_residuals_and_composition(spark):
+    fit = S.holt_fixed_fit(_series_df(spark, SERIES))
+    residuals = {(r.account_id, r.category, r.t): r.residual for r in S.forecast_residuals(fit).collect()}
+    assert len(residuals) == sum(len(ys) - 1 for _, _, ys in SERIES)
+    for r in fit.collect():
+        for t in range(1, r.n):
+            assert residuals[r.account_id, r.category, t] == pytest.approx(r.y[t] - r.fitted[t])
+    month = dt.date(2025, 1, 1)
+    rows = [(1, "A", 1, month, 5.0), (1, "B", 1, month, 9.0), (1, "C", 1, month, 5.0)]
+    forecasts = spark.createDataFrame(rows, "account_id long, category string, h int, month date, point double")
+    got = sorted((r["rank"], r.category, r.running_total) for r in FC.forecast_composition(forecasts).collect())
+    assert got == [(1, "B", 9.0), (2, "A", 14.0), (3, "C", 19.0)]
+
+
+@pytest.mark.parametrize("name", ["month_category_matrix", "weekday_heatmap_sum", "sliced_categories", "sliced_heatmap", "holt_fit"])
+def test_ledger_is_read_once(spark, small_root, name):
+    plan = getattr(Q, name)(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
