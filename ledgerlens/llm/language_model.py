@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.deploy import ship_package
@@ -112,8 +112,8 @@ def _groups(word: np.ndarray, pair: np.ndarray, groups: int) -> np.ndarray:
     return ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+def _texts(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), *more)
 
 
 def count_words(docs: DataFrame, parts: int, held: int) -> DataFrame:
@@ -293,9 +293,11 @@ def _scores(counts: Counts, word_n: np.ndarray, pair_n: np.ndarray, context: np.
 PART_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[int, int] = (7, 2)) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame | Column, counts: Counts, held_out: tuple[int, int] = (7, 2)) -> DataFrame:
     """Score every whole text of ``docs`` by a model that ``learn`` made from ``training``.
 
+    ``training`` is a table, or a condition if it is part of ``docs``; each
+    text is then read once, to be counted and scored.
     ``n_tokens`` counts words and the end, ``n_known`` those seen in
     training; ``score`` is the text's probability as a logarithm to base 10,
     ``base_score`` that of single words with one added to every count. A null
@@ -315,16 +317,17 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
             known = shared.value
             coder = Coder(known.words)
             end = coder.code([b""])[0]
-            waiting: list[tuple[int, np.ndarray]] = []
+            waiting: list[tuple[int, np.ndarray, bool]] = []
             task = TaskContext.get().partitionId()
             blocks = count(task << 32)
 
             def flush():
                 if not waiting:
                     return
-                code = np.concatenate([c for _, c in waiting])
-                doc = np.repeat(np.arange(len(waiting)), [len(c) for _, c in waiting])
-                ids = np.array([i for i, _ in waiting], np.int64)
+                code = np.concatenate([c for _, c, _ in waiting])
+                doc = np.repeat(np.arange(len(waiting)), [len(c) for _, c, _ in waiting])
+                ids = np.array([i for i, _, _ in waiting], np.int64)
+                learned = np.array([x for _, _, x in waiting], np.int32)
                 block = next(blocks)
                 waiting.clear()
                 context = coder.contexts(code, end)
@@ -354,7 +357,7 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
                     out["block"].append(block)
                     if scored:
                         start = np.flatnonzero(np.diff(doc[lo:hi], prepend=-1))
-                        packed = (code[lo:hi], context[lo:hi], np.zeros(0, np.int32))
+                        packed = (code[lo:hi], context[lo:hi], learned[doc[lo:hi]])
                         runs = np.diff(start, append=hi - lo).astype(np.int32)
                         out["docs"].append(ids[doc[lo:hi][start]].tobytes())
                         out["runs"].append(runs.tobytes())
@@ -370,9 +373,9 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
                 yield out
 
             def step(rows):
-                for doc_id, code in zip(rows["doc_id"], coder.code(rows["text"]), strict=True):
-                    waiting.append((_NO_ID if doc_id is None else doc_id, code))
-                if sum(len(c) for _, c in waiting) > BLOCK_WORDS:
+                for doc_id, code, learned in zip(rows["doc_id"], coder.code(rows["text"]), rows["learned"], strict=True):
+                    waiting.append((_NO_ID if doc_id is None else doc_id, code, learned))
+                if sum(len(c) for _, c, _ in waiting) > BLOCK_WORDS:
                     yield from flush()
 
             step.finish = flush
@@ -381,22 +384,21 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
         return make
 
     schema = "part long, block long, word binary, context binary, n binary, docs binary, runs binary, given_docs binary, given binary"
-    counted = map_rows(_texts(training), packer(False), schema)
-    asked = map_rows(_texts(docs), packer(True), schema)
+    within = isinstance(training, Column)
+    learned = F.coalesce(training, F.lit(False)) if within else F.lit(False)
+    packed = map_rows(_texts(docs, learned.alias("learned")), packer(True), schema)
+    if not within:
+        packed = packed.union(map_rows(_texts(training, F.lit(True).alias("learned")), packer(False), schema))
 
     def add_up(rows: pa.Table) -> pa.Table:
         known = shared.value
         word, context = _joined(rows, "word", "<u8"), _joined(rows, "context", "<i4")
-        # Counts come from the training rows alone; scored words come without one.
-        n = np.concatenate(
-            [np.frombuffer(c, "<i4") if c else np.zeros(len(w) // 8, np.int32) for w, c in zip(rows["word"].to_pylist(), rows["n"].to_pylist(), strict=True)]
-            or [np.zeros(0, np.int32)]
-        )
+        n = _joined(rows, "n", "<i4")
         _, (pair_n,) = _sums(_pair(word, context), n)
         _, (word_n,) = _sums(word, n)
         common = word >> np.uint64(63) == 0
         word_n[common] = known.word_counts[word[common].astype(np.int64)]
-        asked = n == 0
+        asked = np.repeat([len(d) > 0 for d in rows["docs"].to_pylist()], [len(c) // 4 for c in rows["n"].to_pylist()])
         base, mixed = _scores(known, word_n[asked], pair_n[asked], context[asked])
         runs = _joined(rows, "runs", "<i4")
         sums = np.zeros((len(runs), 4))
@@ -430,7 +432,7 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
             }
         )
 
-    answers = counted.union(asked).groupBy("part").applyInArrow(add_up, "block long, docs binary, sums binary")
+    answers = packed.groupBy("part").applyInArrow(add_up, "block long, docs binary, sums binary")
     parts = answers.groupBy("block").applyInArrow(gather, PART_SCHEMA)
     sums = parts.groupBy("doc_id").agg(*(F.sum(k).alias(k) for k in ("n_tokens", "n_known", "base_score", "score")))
     divisor, remainder = held_out
@@ -449,5 +451,5 @@ def score(docs: DataFrame, training: DataFrame, counts: Counts, held_out: tuple[
 def modelled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Learn from six sevenths of the documents, and score all."""
     docs = read(spark, root, "documents")
-    training = docs.filter("doc_id is null or pmod(crc32(cast(cast(doc_id as string) as binary)), 7) <> 2")
-    return score(docs, training, learn(training))
+    training = F.expr("doc_id is null or pmod(crc32(cast(cast(doc_id as string) as binary)), 7) <> 2")
+    return score(docs, training, learn(docs.filter(training)))

@@ -81,6 +81,8 @@ def test_model_scores_equal_a_plain_count(docs, texts, monkeypatch, frequent):
     monkeypatch.setattr(language_model, "GROUP_WORDS", 2000)
     counts = language_model.learn(docs)
     got = {r.doc_id: r for r in language_model.score(docs, docs, counts).collect()}
+    within = {r.doc_id: r for r in language_model.score(docs, F.lit(True), counts).collect()}
+    assert {k: r.score for k, r in within.items()} == pytest.approx({k: r.score for k, r in got.items()})
     end, words, pairs, each = b"\n", Counter(), Counter(), {}
     for i, t in texts:
         found = [*(t or "").encode().lower().split(), end]
