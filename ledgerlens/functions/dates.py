@@ -38,11 +38,6 @@ def month_label(c: str | Column) -> Column:
     return F.date_format(_col(c), "MMM yyyy")
 
 
-def day_spine(start: str | Column, end: str | Column) -> Column:
-    """Every date from ``start`` to ``end`` inclusive, as an exploded column."""
-    return F.explode(F.sequence(_col(start), _col(end), F.expr("INTERVAL 1 DAY")))
-
-
 def month_spine(start: str | Column, end: str | Column) -> Column:
     """Every month start from ``start`` to ``end`` inclusive, exploded."""
     return F.explode(F.sequence(_col(start), _col(end), F.expr("INTERVAL 1 MONTH")))

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import day_spine, month_spine, month_start
+from ledgerlens.functions.dates import month_start
 from ledgerlens.functions.money import as_money, days_left, money_sum, ratio, safe_div
 from ledgerlens.sources.ledger import with_clean_ledger
 
@@ -43,35 +43,32 @@ def kpis(df: DataFrame, by: Keys = ACCOUNT, require: Sequence[str] = ()) -> Data
     ``days_left``. Columns named in ``require`` must be non-null in a row for
     it to count, which is how a grain such as payment method drops NULLs.
 
-    One aggregation at (by, category, month, date) pre-reduces the ledger;
-    the cell budgets, distinct months and distinct dates are all rolled up
-    from it, so the ledger is shuffled once after de-duplication.
+    One chain of aggregations reads the ledger once: cells of (by, category,
+    month) first, then months, then ``by``. A cell keeps its active days as
+    the bits of a number, so days shared by categories count once.
     """
     by = list(by)
     for c in require:
         df = df.filter(F.col(c).isNotNull())
     if "month" not in df.columns:
         df = df.withColumn("month", month_start("date"))
-    cell_keys = list(dict.fromkeys([*by, "category", "month"]))
-    day_keys = list(dict.fromkeys([*cell_keys, "date"]))
-    fine = df.groupBy(*day_keys).agg(
+    month_keys = list(dict.fromkeys([*by, "month"]))
+    cells = df.groupBy(*dict.fromkeys([*month_keys, "category"])).agg(
         F.sum("amount").alias("s"),
         F.count(F.lit(1)).alias("n"),
-        F.max("budget_allocated").alias("b"),
+        F.when(F.col("category").isNotNull(), F.max("budget_allocated")).alias("b"),
+        F.bit_or(F.expr("shiftleft(1L, day(date))")).alias("d"),
     )
-    cells = fine.groupBy(*cell_keys).agg(
-        F.sum("s").alias("s"),
-        F.sum("n").alias("n"),
-        F.when(F.col("category").isNotNull(), F.max("b")).alias("b"),
+    months = cells.groupBy(*month_keys).agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.sum("b").alias("b"), F.bit_count(F.bit_or("d")).alias("d")
     )
-    main = cells.groupBy(*by).agg(
+    out = months.groupBy(*by).agg(
         as_money(F.sum("s")).alias("total"),
         F.sum("n").alias("txns"),
         F.countDistinct("month").alias("months"),
         money_sum("b").alias("budget"),
+        F.coalesce(F.sum("d"), F.lit(0)).alias("active_days"),
     )
-    days = fine.groupBy(*by).agg(F.countDistinct("date").alias("active_days"))
-    out = main.join(days, on=by, how="inner") if by else main.crossJoin(days)
     return out.select(
         *by,
         "total",
@@ -211,6 +208,22 @@ FROM v GROUP BY 1
 )
 
 
+def _without_gaps(totals: DataFrame, keys: Keys, period: str, step: str) -> DataFrame:
+    """``keys``, ``period`` and ``t`` of ``totals``, with a row of NULL ``t`` for each period missing between two others.
+
+    Each row also makes the rows up to the next one, so nothing is joined and
+    ``totals`` is computed once.
+    """
+    upcoming = F.lead(period).over(_by(keys).orderBy(period))
+    until = F.coalesce(upcoming - F.expr(step), F.col(period)).cast("date")
+    periods = F.sequence(F.col(period), F.col("_until"), F.expr(step))
+    return (
+        totals.withColumn("_until", until)
+        .select(*keys, "t", F.posexplode(periods).alias("_i", period))
+        .select(*keys, period, F.when(F.col("_i") == 0, F.col("t")).alias("t"))
+    )
+
+
 def mom_change(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """Month-over-month change over a gap-free month range per ledger.
 
@@ -218,9 +231,7 @@ def mom_change(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     the previous month is 0, and -1 for an empty month after an active one.
     """
     monthly = df.groupBy(*keys, month_start("date").alias("month")).agg(F.sum("amount").alias("t"))
-    bounds = monthly.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = bounds.select(*keys, month_spine("lo", "hi").alias("month"))
-    filled = spine.join(monthly, on=[*keys, "month"], how="left").select(
+    filled = _without_gaps(monthly, keys, "month", "INTERVAL 1 MONTH").select(
         *keys, "month", F.coalesce("t", F.lit(0)).cast("decimal(28,2)").alias("total")
     )
     prev = F.lag("total").over(_by(keys).orderBy("month"))
@@ -249,13 +260,11 @@ FROM filled WINDOW w AS (PARTITION BY account_id ORDER BY month)
 def running_spending(df: DataFrame, keys: Keys = ACCOUNT, reset_yearly: bool = False) -> DataFrame:
     """Running total at every day from each ledger's first to last date.
 
-    Daily totals come first; the gap-free day spine is joined to them and a
-    running sum is taken per ledger (and per year when ``reset_yearly``).
+    Daily totals come first; days without rows are filled in and a running
+    sum is taken per ledger (and per year when ``reset_yearly``).
     """
     daily = df.groupBy(*keys, "date").agg(F.sum("amount").alias("t"))
-    bounds = daily.groupBy(*keys).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = bounds.select(*keys, day_spine("lo", "hi").alias("date"))
-    filled = spine.join(daily, on=[*keys, "date"], how="left")
+    filled = _without_gaps(daily, keys, "date", "INTERVAL 1 DAY")
     part = [*keys, F.year("date")] if reset_yearly else list(keys)
     w = Window.partitionBy(*part).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     name = "ytd" if reset_yearly else "cumulative"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecasting as FC
+from ledgerlens.operators import measures as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
@@ -78,3 +79,8 @@ def test_batch_plans_stay_in_the_jvm(ledger, build):
     plan = build(ledger)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("build", [M.account_kpis, M.measure_report, M.mom_change, M.cumulative_spending, M.ytd_spending])
+def test_measures_read_the_ledger_once(spark, small_root, build):
+    assert build(load_clean_ledger(spark, small_root))._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
