@@ -1,8 +1,9 @@
 """Approximate summaries for dashboards over very large ledgers.
 
 * ``approx_distinct_vendors`` counts distinct vendors per ledger and month
-  with HyperLogLog++ (``approx_count_distinct``), whose partial sketches merge
-  map-side, so a ledger with many rows never meets in one task.
+  with HyperLogLog sketches that merge map-side, so a ledger with many rows
+  never meets in one task. A sketch starts as a short list of hashes and only
+  grows with the vendors it has seen, so the many small months stay small.
 * ``approx_amount_quantiles`` gives the median and 90th percentile of the
   amount per ledger and category from mergeable quantile summaries
   (``percentile_approx``), with a rank error of ``1 / accuracy``.
@@ -26,10 +27,13 @@ Keys = Sequence[str]
 ACCOUNT = ("account_id",)
 
 
-def approx_distinct_vendors(df: DataFrame, keys: Keys = ACCOUNT, rsd: float = 0.01) -> DataFrame:
-    """``keys, month, vendors``: estimated distinct non-null vendors (exact text)."""
+def approx_distinct_vendors(df: DataFrame, keys: Keys = ACCOUNT, lg_size: int = 14) -> DataFrame:
+    """``keys, month, vendors``: estimated distinct non-null vendors (exact text).
+
+    A full sketch has ``2 ** lg_size`` registers; 14 gives an error of about 1 %.
+    """
     return df.groupBy(*keys, month_start("date").alias("month")).agg(
-        F.approx_count_distinct("vendor", rsd).cast("double").alias("vendors")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("vendor", lg_size)), F.lit(0)).cast("double").alias("vendors")
     )
 
 
