@@ -204,11 +204,12 @@ def daily_anomalies(
     fixed: Sequence[str] = FIXED_COSTS,
 ) -> DataFrame:
     """Days whose variable spend is more than ``threshold`` rolling deviations high."""
-    return (
-        daily_scores(df, keys, window, min_periods, fixed)
-        .filter(F.col("z") > F.lit(threshold))
-        .select(*keys, "date", "total", "roll_mean", "z")
-    )
+    return unusual_days(daily_scores(df, keys, window, min_periods, fixed), keys, threshold)
+
+
+def unusual_days(scores: DataFrame, keys: Keys = ACCOUNT, threshold: float = DAILY_THRESHOLD) -> DataFrame:
+    """The days of ``daily_scores`` that score above ``threshold``."""
+    return scores.filter(F.col("z") > F.lit(threshold)).select(*keys, "date", "total", "roll_mean", "z")
 
 
 DAILY_ANOMALIES_SQL = with_clean_ledger(_DAILY_SQL + "SELECT account_id, date, total, roll_mean, z FROM z WHERE z > 2.0")
@@ -227,7 +228,14 @@ def anomaly_report(
     or the rolling mean; for days ``amount`` is the day's total and
     ``transaction_id`` and ``category`` are NULL.
     """
-    txns = transaction_anomalies(df, keys, txn_threshold, fixed).select(
+    return both_kinds(
+        transaction_anomalies(df, keys, txn_threshold, fixed), daily_anomalies(df, keys, day_threshold, fixed=fixed), keys
+    )
+
+
+def both_kinds(txns: DataFrame, days: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """One table of what ``transaction_anomalies`` and ``daily_anomalies`` returned; see ``anomaly_report``."""
+    txns = txns.select(
         F.lit("transaction").alias("kind"),
         *keys,
         "date",
@@ -237,7 +245,7 @@ def anomaly_report(
         F.col("cat_mean").alias("baseline"),
         "z",
     )
-    days = daily_anomalies(df, keys, day_threshold, fixed=fixed).select(
+    days = days.select(
         F.lit("day").alias("kind"),
         *keys,
         "date",

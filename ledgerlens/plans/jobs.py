@@ -128,9 +128,9 @@ def anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "anomaly_report", root)
     clean = _persisted_clean(spark, root, folder)
     flagged = N.transaction_anomalies(clean, ACCOUNT).orderBy(F.desc("z"), "transaction_id")
-    write_snapshot(flagged, f"{folder}/flagged_transactions")
-    write_snapshot(N.daily_scores(clean, ACCOUNT), f"{folder}/daily_scores")
-    main = write_snapshot(N.anomaly_report(clean, ACCOUNT), f"{folder}/report")
+    txns = spark.read.parquet(write_snapshot(flagged, f"{folder}/flagged_transactions"))
+    days = spark.read.parquet(write_snapshot(N.daily_scores(clean, ACCOUNT), f"{folder}/daily_scores"))
+    main = write_snapshot(N.both_kinds(txns, N.unusual_days(days, ACCOUNT), ACCOUNT), f"{folder}/report")
     return spark.read.parquet(main)
 
 

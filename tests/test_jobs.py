@@ -12,6 +12,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import anomalies as N
+from ledgerlens.operators import reports as R
+from ledgerlens.operators import slices as D
 from ledgerlens.plans import jobs as J
 from ledgerlens.sources import batches, changes, csv_export, statements
 from ledgerlens.sources.ledger import CSV_COLUMNS, LEDGER_COLUMNS, load_clean_ledger, read_table
@@ -32,6 +35,27 @@ def test_job_matches_sql(spark, odd_root, run, sql, key):
     assert assert_same_rows(run(spark, odd_root), odd_root, sql, key, rel=1e-7) > 0
 
 
+COMPANIONS = [
+    (J.spending_report, "category_breakdown", R.CATEGORY_BREAKDOWN_SQL, ["account_id", "category"]),
+    (J.spending_report, "budget_vs_actual", R.BUDGET_VS_ACTUAL_SQL, ["account_id", "category"]),
+    (J.spending_report, "weekday_heatmap", R.WEEKDAY_HEATMAP_MEAN_SQL, ["account_id", "category", "weekday_no"]),
+    (J.spending_report, "payment_methods", R.PAYMENT_METHOD_SUMMARY_SQL, ["account_id", "payment_method"]),
+    (J.spending_report, "top_vendors", R.TOP_VENDORS_SQL, ["account_id", "rank"]),
+    (J.dashboard_build, "categories", D.SLICED_CATEGORIES_SQL, ["account_id", "slice", "category"]),
+    (J.dashboard_build, "heatmap", D.SLICED_HEATMAP_SQL, ["account_id", "slice", "category", "weekday_no"]),
+    (J.dashboard_build, "top_vendors", D.SLICED_TOP_VENDORS_SQL, ["account_id", "slice", "rank"]),
+    (J.anomaly_report, "flagged_transactions", N.TRANSACTION_ANOMALIES_SQL, ["transaction_id"]),
+    (J.anomaly_report, "daily_scores", N.DAILY_SCORES_SQL, ["account_id", "date"]),
+]
+
+
+@pytest.mark.parametrize("job,table,sql,key", COMPANIONS, ids=[f"{c[0].__name__}-{c[1]}" for c in COMPANIONS])
+def test_companion_table_matches_sql(spark, small_root, job, table, sql, key):
+    if J.latest_table(spark, small_root, job.__name__, table) is None:
+        job(spark, small_root)
+    assert_same_rows(J.latest_table(spark, small_root, job.__name__, table), small_root, sql, key)
+
+
 def _fresh() -> str:
     return tempfile.mkdtemp(prefix="run-")
 
