@@ -630,12 +630,9 @@ FROM (SELECT account_id, category, count(*) AS txns, sum(amount) AS total
 
 def slicer_options(df: DataFrame, keys: Keys = ACCOUNT, dim: str = "payment_method") -> DataFrame:
     """``All`` at position 0, then the ledger's distinct values in code-point order."""
-    values = df.filter(F.col(dim).isNotNull()).select(*keys, F.col(dim).alias("option")).distinct()
-    ranked = values.select(
-        *keys, F.row_number().over(_by(keys).orderBy("option")).cast("int").alias("position"), "option"
-    )
-    alls = df.select(*keys).distinct().select(*keys, F.lit(0).cast("int").alias("position"), F.lit("All").alias("option"))
-    return alls.unionByName(ranked)
+    # A slicer's values fit on a menu, so each ledger's make one short list.
+    listed = df.groupBy(*keys).agg(F.sort_array(F.collect_set(dim)).alias("_values"))
+    return listed.select(*keys, F.posexplode(F.concat(F.array(F.lit("All")), "_values")).alias("position", "option"))
 
 
 SLICER_OPTIONS_SQL = with_clean_ledger(
