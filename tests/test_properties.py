@@ -85,5 +85,6 @@ def test_batch_plans_stay_in_the_jvm(ledger, build):
     "build",
     [M.account_kpis, M.measure_report, M.mom_change, M.cumulative_spending, M.ytd_spending, R.slicer_options],
 )
-def test_measures_read_the_ledger_once(spark, small_root, build):
-    assert build(load_clean_ledger(spark, small_root))._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+def test_measures_read_the_ledger_once(ledger, build):
+    # The analyzed plan names its tables whether or not they are cached.
+    assert build(ledger)._jdf.queryExecution().analyzed().collectLeaves().size() == 1
