@@ -9,8 +9,9 @@ Counts cover all training documents and may be far larger than one machine,
 so words meet their counts in shuffled groups of packed arrays. Only what is
 frequent is sent to every task: words and pairs that make up at least one in
 ``FREQUENT`` of all words, of which there can be no more than ``FREQUENT``.
-They need no shuffle, so no group fills with them. Contexts rarer than that
-share a bucket that never uses the pair.
+They need no shuffle, so no group fills with them. A pair with a rare context
+is counted where that context's counts meet; if its word is rare as well, the
+word's own group adds the other half of what the pair's probability needs.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ GROUP_WORDS = 1_000_000
 BLOCK_WORDS = 500_000
 # The end of a text; white space, so no word equals it. It is also what stands before the first word.
 END = b"\n"
-_RARE = -1
 _STEPS = 8  # of a probability's logarithm to base 2 in the statistics for the weights
 _NO_ID = -(1 << 63)
 
@@ -46,15 +46,15 @@ def _hash(word: bytes) -> int:
 
 
 def _pair(word: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """One 64-bit key for a word and the number of its context."""
-    key = word.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + context.astype(np.int64).view(np.uint64)
+    """One 64-bit key for a word and its context."""
+    key = word * np.uint64(0x9E3779B97F4A7C15) + context
     key ^= key >> np.uint64(29)
     key *= np.uint64(0xBF58476D1CE4E5B9)
     return key ^ key >> np.uint64(32)
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
-    """Contexts are alike if their counts have equally many binary digits; 0 is for rare ones."""
+    """Contexts are alike if their counts have equally many binary digits; 0 is for unseen ones."""
     return np.frexp(count.astype(float))[1]
 
 
@@ -100,16 +100,37 @@ class Coder:
         self.known.update(zip(new, np.where(at >= 0, at.astype(np.uint64), hashes).tolist(), strict=True))
         return [np.fromiter(map(self.known.__getitem__, t), np.uint64, len(t)) for t in found]
 
-    def contexts(self, codes: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The number of the word before each word, ``_RARE`` if it is not frequent."""
-        before = np.concatenate([end, codes[:-1]])
-        return np.where(before >> np.uint64(63), np.uint64(0xFFFFFFFF), before).astype(np.uint32).view(np.int32)
 
+def _rare(code: np.ndarray) -> np.ndarray:
+    return code >> np.uint64(63) == 1
 
-def _groups(word: np.ndarray, pair: np.ndarray, groups: int) -> np.ndarray:
-    """The group in which a word's counts are added up: a rare word's own, a frequent word's by pair."""
-    key = np.where(word >> np.uint64(63), word, pair)
-    return ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
+
+@dataclass
+class Groups:
+    """The groups in which counts are added up: the first ``by_word`` of them by word, the others by rare context."""
+
+    by_word: int
+    by_context: int
+
+    @classmethod
+    def of(cls, counts: Counts) -> Groups:
+        rare = counts.total - int(counts.word_counts.sum())
+        return cls(max(1, counts.total // GROUP_WORDS), max(1, rare // GROUP_WORDS))
+
+    def deal(self, word: np.ndarray, context: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the given pairs by ascending group, and these groups.
+
+        A rare word goes to its own group, a pair of frequent words to the
+        pair's, and a rare context to its own; a pair of rare words to two.
+        """
+        spread = lambda key, groups: ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
+        rare, after_rare = _rare(word), _rare(context)
+        first, second = np.flatnonzero(rare | ~after_rare), np.flatnonzero(after_rare)
+        group = np.concatenate(
+            [spread(np.where(rare, word, pair)[first], self.by_word), self.by_word + spread(context[second], self.by_context)]
+        )
+        order = np.argsort(group, kind="stable")
+        return np.concatenate([first, second])[order], group[order]
 
 
 def _texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -164,6 +185,16 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.nd
     return first, [np.bincount(which, v, len(first)).astype(np.int64)[which] for v in values]
 
 
+def _totals(code: np.ndarray, known: tuple[np.ndarray, ...], *values: np.ndarray) -> list[np.ndarray]:
+    """Totals for each word of ``code``: a frequent word's are ``known``, a rare word's the sums of ``values``."""
+    _, sums = _sums(code, *values)
+    common = ~_rare(code)
+    at = code[common].astype(np.int64)
+    for total, table in zip(sums, known, strict=True):
+        total[common] = table[at]
+    return sums
+
+
 def _joined(rows: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
 
@@ -171,13 +202,15 @@ def _joined(rows: pa.Table, column: str, kind: str) -> np.ndarray:
 def count_pairs(docs: DataFrame, counts: Counts, parts: int, held: int) -> DataFrame:
     """Statistics of all pairs in ``docs``.
 
-    ``kind`` 0: frequent pairs, ``a`` their key and ``n`` their count.
-    ``kind`` 1: what the weights are learned from: ``n`` held-out words whose
-    contexts are in bucket ``a`` and whose two probabilities, as steps of
-    their logarithms, make up ``b``.
+    ``kind`` 0: frequent pairs, ``key`` their key and ``n`` their count.
+    The others are what the weights are learned from: ``n`` held-out words of
+    a cell, which is the bucket of their contexts and their two probabilities
+    as steps of their logarithms. ``kind`` 1: ``key`` is the cell. ``kind`` 2:
+    pairs of two rare words by their key; ``cell`` is the sum of what the two
+    groups of a pair know.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    groups = max(1, counts.total // GROUP_WORDS)
+    groups = Groups.of(counts)
 
     def make():
         coder = Coder(shared.value.words)
@@ -190,12 +223,11 @@ def count_pairs(docs: DataFrame, counts: Counts, parts: int, held: int) -> DataF
             code = np.concatenate([c for c, _ in waiting])
             out = np.repeat([h for _, h in waiting], [len(c) for c, _ in waiting])
             waiting.clear()
-            context = coder.contexts(code, end)
+            context = np.concatenate([end, code[:-1]])
             pair = _pair(code, context)
             _, first, which = np.unique(pair, return_index=True, return_inverse=True)
-            group = _groups(code[first], pair[first], groups)
-            order = np.argsort(group, kind="stable")
-            cut = np.flatnonzero(np.diff(group[order])) + 1
+            order, group = groups.deal(code[first], context[first], pair[first])
+            cut = np.flatnonzero(np.diff(group)) + 1
             columns = {
                 "word": code[first],
                 "context": context[first],
@@ -203,7 +235,7 @@ def count_pairs(docs: DataFrame, counts: Counts, parts: int, held: int) -> DataF
                 "held": np.bincount(which, out, len(first)).astype(np.int32),
             }
             yield {
-                "part": group[order][np.concatenate([[0], cut])],
+                "part": group[np.concatenate([[0], cut])],
                 **{k: [x.tobytes() for x in np.split(v[order], cut)] for k, v in columns.items()},
             }
 
@@ -219,41 +251,46 @@ def count_pairs(docs: DataFrame, counts: Counts, parts: int, held: int) -> DataF
 
     packed = map_rows(_texts(docs), make, "part long, word binary, context binary, n binary, held binary")
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        known = shared.value
-        word, context = _joined(rows, "word", "<u8"), _joined(rows, "context", "<i4")
+    def add_up(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        known, by_context = shared.value, key[0].as_py() >= groups.by_word
+        word, context = _joined(rows, "word", "<u8"), _joined(rows, "context", "<u8")
         pair = _pair(word, context)
         first, (n, out) = _sums(pair, _joined(rows, "n", "<i4"), _joined(rows, "held", "<i4"))
         word, context, pair, n, out = word[first], context[first], pair[first], n[first], out[first]
-        _, (word_n, word_out) = _sums(word, n, out)
-        common = word >> np.uint64(63) == 0
-        at = word[common].astype(np.int64)
-        word_n[common], word_out[common] = known.word_counts[at], known.word_held[at]
-        often = (n * FREQUENT >= known.total) & (context != _RARE)
+        totals = known.word_counts, known.word_held
+        word_n, word_out = _totals(word, totals, n, out)
+        context_n, context_out = _totals(context, totals, n, out)
+        often = (n * FREQUENT >= known.total) & ~_rare(word) & ~_rare(context)
         # Held-out words, with estimates from the other documents.
         seen = out > 0
-        before = np.where(context >= 0, (known.word_counts - known.word_held)[context], 0)
-        after = np.where(before > 0, (n - out) / np.maximum(before, 1), 0)[seen]
-        alone = ((word_n - word_out) / max(1, known.total - known.held))[seen]
+        before = context_n - context_out
+        after = np.where(before > 0, (n - out) / np.maximum(before, 1), 0)
+        alone = (word_n - word_out) / max(1, known.total - known.held)
         step = lambda p: np.where(p > 0, np.minimum(-np.log2(np.maximum(p, 1e-300)) * _STEPS, 998).round(), 999).astype(np.int64)
-        bucket = np.where(context >= 0, _bucket(before), 0)[seen]
-        cell, which = np.unique(bucket * 1_000_000 + step(after) * 1000 + step(alone), return_inverse=True)
-        many = np.bincount(which, out[seen], len(cell)).astype(np.int64)
+        # Of two rare words, this group knows the totals of one.
+        split = _rare(word) & _rare(context)
+        of_context = (_bucket(before) * 1000 + step(after)) * 1000 * (~split | by_context)
+        cell = of_context + step(alone) * (~split | (not by_context))
+        whole, which = np.unique(cell[seen & ~split], return_inverse=True)
+        many = np.bincount(which, out[seen & ~split], len(whole)).astype(np.int64)
+        half = seen & split
         return pa.table(
             {
-                "kind": np.repeat([0, 1], [often.sum(), len(cell)]),
-                "a": np.concatenate([pair[often].view(np.int64), cell // 1_000_000]),
-                "b": np.concatenate([np.zeros(often.sum(), np.int64), cell % 1_000_000]),
-                "n": np.concatenate([n[often], many]),
+                "kind": np.repeat([0, 1, 2], [often.sum(), len(whole), half.sum()]),
+                "key": np.concatenate([pair[often].view(np.int64), whole, pair[half].view(np.int64)]),
+                "cell": np.concatenate([np.zeros(often.sum() + len(whole), np.int64), cell[half]]),
+                "n": np.concatenate([n[often], many, out[half] * by_context]),
             }
         )
 
-    found = packed.groupBy("part").applyInArrow(add_up, "kind long, a long, b long, n long")
-    return written(found.groupBy("kind", "a", "b").agg(F.sum("n").alias("n")), "pair-counts")
+    found = packed.groupBy("part").applyInArrow(add_up, "kind long, key long, cell long, n long")
+    sums = found.groupBy("kind", "key").agg(F.sum("cell").alias("cell"), F.sum("n").alias("n"))
+    return written(sums, "pair-counts")
 
 
-def learn_weights(bucket: np.ndarray, cell: np.ndarray, n: np.ndarray, distinct: int, rounds: int = 60) -> np.ndarray:
+def learn_weights(cell: np.ndarray, n: np.ndarray, distinct: int, rounds: int = 60) -> np.ndarray:
     """Weights of pair, word and uniform estimate for each bucket, by expectation maximisation."""
+    bucket, cell = cell // 1_000_000, cell % 1_000_000
     back = lambda s: np.where(s == 999, 0.0, 2.0 ** (-s / _STEPS))
     p = np.stack([back(cell // 1000), back(cell % 1000), np.full(len(cell), 1 / (distinct + 1))], 1)
     weights = np.tile([0.3, 0.6, 0.1], (64, 1))
@@ -272,18 +309,18 @@ def learn(docs: DataFrame, parts: int = 8, held: int = 3) -> Counts:
     counts = frequent_words(count_words(docs, parts, held))
     found = count_pairs(docs, counts, parts, held)
     pairs = found.filter("kind = 0").toArrow()
-    keys = pairs["a"].to_numpy().view(np.uint64)
+    keys = pairs["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     counts.pairs, counts.pair_counts = keys[order], pairs["n"].to_numpy()[order]
     # One row for each pair of steps and bucket: a fixed grid, whatever the number of documents.
-    cells = found.filter("kind = 1").toArrow()
-    counts.weights = learn_weights(*(cells[k].to_numpy() for k in ("a", "b", "n")), counts.distinct)
+    cell = F.when(F.col("kind") == 1, F.col("key")).otherwise(F.col("cell")).alias("cell")
+    cells = found.filter("kind > 0").groupBy(cell).agg(F.sum("n").alias("n")).orderBy("cell").toArrow()
+    counts.weights = learn_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), counts.distinct)
     return counts
 
 
-def _scores(counts: Counts, word_n: np.ndarray, pair_n: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithms of the add-one and of the mixed probability of single words."""
-    before = np.where(context >= 0, counts.word_counts[context] if len(counts.word_counts) else 0, 0)
+def _scores(counts: Counts, word_n: np.ndarray, pair_n: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of the add-one and of the mixed probability of single words, whose contexts occur ``before`` times."""
     weights = counts.weights[_bucket(before)]
     mixed = weights[:, 0] * pair_n / np.maximum(before, 1) + weights[:, 1] * word_n / max(1, counts.total)
     base = np.log10((word_n + 1) / (counts.total + counts.distinct + 1))
@@ -308,7 +345,8 @@ def score(docs: DataFrame, training: DataFrame | Column, counts: Counts, held_ou
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(counts)
-    groups = max(1, counts.total // GROUP_WORDS)
+    groups = Groups.of(counts)
+    parts = groups.by_word + groups.by_context
 
     def packer(scored: bool):
         """Words whose counts lie elsewhere, packed by group; those of ``scored`` documents carry their ids."""
@@ -330,27 +368,27 @@ def score(docs: DataFrame, training: DataFrame | Column, counts: Counts, held_ou
                 learned = np.array([x for _, _, x in waiting], np.int32)
                 block = next(blocks)
                 waiting.clear()
-                context = coder.contexts(code, end)
                 # The first word of a text follows an end, whatever text came before.
+                context = np.concatenate([end, code[:-1]])
                 pair = _pair(code, context)
-                common = code >> np.uint64(63) == 0
                 often = _find(known.pairs, pair)
-                here = common & ((often >= 0) | (context == _RARE))
-                away = ~here
+                here = often >= 0
                 if scored:
-                    pair_n = np.where(often >= 0, known.pair_counts[often] if len(known.pairs) else 0, 0)[here]
-                    base, mixed = _scores(known, known.word_counts[code[here].astype(np.int64)], pair_n, context[here])
+                    word_n, before = (known.word_counts[x[here].astype(np.int64)] for x in (code, context))
+                    base, mixed = _scores(known, word_n, known.pair_counts[often[here]], before)
                     sums = [np.bincount(doc[w], v, len(ids)) for w, v in ((here, None), (here, base), (here, mixed))]
-                    given = np.stack([np.bincount(doc, minlength=len(ids)), *sums], 1)
-                code, context, pair, doc = code[away], context[away], pair[away], doc[away]
-                group = _groups(code, pair, groups)
-                order = np.argsort(group, kind="stable")
-                code, context, doc, group = code[order], context[order], doc[order], group[order]
-                bounds = np.searchsorted(group, np.arange(groups + 1))
-                out: dict[str, list] = {k: [] for k in ("part", "block", "word", "context", "n", "docs", "runs", "given_docs", "given")}
-                for g in range(groups):
+                    given = np.stack([np.bincount(doc, minlength=len(ids)), *sums], 1).astype(float)
+                away = np.flatnonzero(~here)
+                order, group = groups.deal(code[away], context[away], pair[away])
+                place = away[order].astype(np.int32)
+                code, context, doc = code[place], context[place], doc[place]
+                split = _rare(code) & _rare(context)
+                bounds = np.searchsorted(group, np.arange(parts + 1))
+                names = ("part", "block", "word", "context", "n", "docs", "runs", "places", "given_docs", "given")
+                out: dict[str, list] = {k: [] for k in names}
+                for g in range(parts):
                     lo, hi = bounds[g], bounds[g + 1]
-                    mine = scored and g == task % groups
+                    mine = scored and g == task % parts
                     if lo == hi and not mine:
                         continue
                     out["part"].append(g)
@@ -361,11 +399,13 @@ def score(docs: DataFrame, training: DataFrame | Column, counts: Counts, held_ou
                         runs = np.diff(start, append=hi - lo).astype(np.int32)
                         out["docs"].append(ids[doc[lo:hi][start]].tobytes())
                         out["runs"].append(runs.tobytes())
+                        out["places"].append(place[lo:hi][split[lo:hi]].tobytes())
                     else:
                         _, first, n = np.unique(_pair(code[lo:hi], context[lo:hi]), return_index=True, return_counts=True)
                         packed = (code[lo:hi][first], context[lo:hi][first], n.astype(np.int32))
                         out["docs"].append(b"")
                         out["runs"].append(b"")
+                        out["places"].append(b"")
                     for k, v in zip(("word", "context", "n"), packed, strict=True):
                         out[k].append(v.tobytes())
                     out["given_docs"].append(ids.tobytes() if mine else b"")
@@ -383,44 +423,61 @@ def score(docs: DataFrame, training: DataFrame | Column, counts: Counts, held_ou
 
         return make
 
-    schema = "part long, block long, word binary, context binary, n binary, docs binary, runs binary, given_docs binary, given binary"
+    schema = (
+        "part long, block long, word binary, context binary, n binary, docs binary, runs binary, places binary, "
+        "given_docs binary, given binary"
+    )
     within = isinstance(training, Column)
     learned = F.coalesce(training, F.lit(False)) if within else F.lit(False)
     packed = map_rows(_texts(docs, learned.alias("learned")), packer(True), schema)
     if not within:
         packed = packed.union(map_rows(_texts(training, F.lit(True).alias("learned")), packer(False), schema))
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        known = shared.value
-        word, context = _joined(rows, "word", "<u8"), _joined(rows, "context", "<i4")
+    answer = {"block": pa.int64()} | dict.fromkeys(("docs", "sums", "places", "place_docs", "halves"), pa.binary())
+
+    def add_up(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        known, by_context = shared.value, key[0].as_py() >= groups.by_word
+        word, context = _joined(rows, "word", "<u8"), _joined(rows, "context", "<u8")
         n = _joined(rows, "n", "<i4")
         _, (pair_n,) = _sums(_pair(word, context), n)
-        _, (word_n,) = _sums(word, n)
-        common = word >> np.uint64(63) == 0
-        word_n[common] = known.word_counts[word[common].astype(np.int64)]
-        asked = np.repeat([len(d) > 0 for d in rows["docs"].to_pylist()], [len(c) // 4 for c in rows["n"].to_pylist()])
-        base, mixed = _scores(known, word_n[asked], pair_n[asked], context[asked])
-        runs = _joined(rows, "runs", "<i4")
+        (word_n,) = _totals(word, (known.word_counts,), n)
+        (context_n,) = _totals(context, (known.word_counts,), n)
+        asked = np.repeat([len(d) > 0 for d in rows["docs"].to_pylist()], [len(c) // 4 for c in rows["n"].to_pylist()]).astype(bool)
+        split = (_rare(word) & _rare(context))[asked]
+        word_n, pair_n, context_n = word_n[asked], pair_n[asked], context_n[asked]
+        base, mixed = _scores(known, word_n, pair_n, context_n)
+        runs, docs = _joined(rows, "runs", "<i4"), _joined(rows, "docs", "<i8")
         sums = np.zeros((len(runs), 4))
         if len(runs):
             start = np.cumsum(runs) - runs
-            sums[:, 1:] = np.stack([np.add.reduceat(v.astype(float), start) for v in (word_n[asked] > 0, base, mixed)], 1)
+            sums[:, 1:] = np.stack([np.add.reduceat(np.where(split, 0.0, v), start) for v in (word_n > 0, base, mixed)], 1)
+        # Of two rare words, this group knows the total of one; the block adds the other's.
+        halves = np.stack([word_n * (not by_context), pair_n * by_context, context_n * by_context], 1)[split].astype("<i8")
+        split_docs = np.repeat(docs, runs)[split]
         # One answer for each block of texts that asked, so that a text costs no row in every group.
-        answers: dict[str, list] = {"block": [], "docs": [], "sums": []}
-        at = 0
-        for row in rows.select(["block", "docs", "given_docs", "given"]).to_pylist():
-            upto = at + len(row["docs"]) // 8
+        answers: dict[str, list] = {k: [] for k in answer}
+        at = half = 0
+        for row in rows.select(["block", "docs", "places", "given_docs", "given"]).to_pylist():
+            upto, half_upto = at + len(row["docs"]) // 8, half + len(row["places"]) // 4
             if upto > at or row["given_docs"]:
                 answers["block"].append(row["block"])
                 answers["docs"].append(row["docs"] + row["given_docs"])
                 answers["sums"].append(sums[at:upto].tobytes() + row["given"])
-            at = upto
-        return pa.table(answers, pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())]))
+                answers["places"].append(row["places"])
+                answers["place_docs"].append(split_docs[half:half_upto].tobytes())
+                answers["halves"].append(halves[half:half_upto].tobytes())
+            at, half = upto, half_upto
+        return pa.table(answers, pa.schema(list(answer.items())))
 
     def gather(rows: pa.Table) -> pa.Table:
         """The sums of each text of a block, whose size its words bound."""
-        ids, which = np.unique(_joined(rows, "docs", "<i8"), return_inverse=True)
-        sums = _joined(rows, "sums", "<f8").reshape(-1, 4)
+        _, first, which = np.unique(_joined(rows, "places", "<i4"), return_index=True, return_inverse=True)
+        halves = _joined(rows, "halves", "<i8").reshape(-1, 3)
+        word_n, pair_n, context_n = (np.bincount(which, halves[:, i], len(first)) for i in range(3))
+        split = np.stack([np.zeros(len(first)), word_n > 0, *_scores(shared.value, word_n, pair_n, context_n)], 1)
+        docs = np.concatenate([_joined(rows, "docs", "<i8"), _joined(rows, "place_docs", "<i8")[first]])
+        ids, which = np.unique(docs, return_inverse=True)
+        sums = np.concatenate([_joined(rows, "sums", "<f8").reshape(-1, 4), split])
         tokens, known, base, mixed = (np.bincount(which, sums[:, i], len(ids)) for i in range(4))
         return pa.table(
             {
@@ -432,9 +489,11 @@ def score(docs: DataFrame, training: DataFrame | Column, counts: Counts, held_ou
             }
         )
 
-    answers = packed.groupBy("part").applyInArrow(add_up, "block long, docs binary, sums binary")
-    parts = answers.groupBy("block").applyInArrow(gather, PART_SCHEMA)
-    sums = parts.groupBy("doc_id").agg(*(F.sum(k).alias(k) for k in ("n_tokens", "n_known", "base_score", "score")))
+    answers = packed.groupBy("part").applyInArrow(
+        add_up, "block long, docs binary, sums binary, places binary, place_docs binary, halves binary"
+    )
+    texts = answers.groupBy("block").applyInArrow(gather, PART_SCHEMA)
+    sums = texts.groupBy("doc_id").agg(*(F.sum(k).alias(k) for k in ("n_tokens", "n_known", "base_score", "score")))
     divisor, remainder = held_out
     marked = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor)) == remainder
     return sums.select(

@@ -95,7 +95,7 @@ def test_model_scores_equal_a_plain_count(docs, texts, monkeypatch, frequent):
         score = base = 0.0
         for found in parts:
             for before, word in zip([end, *found], found, strict=False):
-                n = words[before] if words[before] * frequent >= total else 0
+                n = words[before]
                 w = counts.weights[math.frexp(n)[1]]
                 score += math.log10((w[0] * pairs[before, word] / n if n else 0) + w[1] * words[word] / total + w[2] / (distinct + 1))
                 base += math.log10((words[word] + 1) / (total + distinct + 1))
@@ -104,6 +104,13 @@ def test_model_scores_equal_a_plain_count(docs, texts, monkeypatch, frequent):
     assert np.allclose(counts.weights.sum(1), 1)
 
 
+def test_weights_do_not_depend_on_what_is_broadcast(docs, monkeypatch):
+    every = language_model.learn(docs).weights
+    monkeypatch.setattr(language_model, "FREQUENT", 50)
+    monkeypatch.setattr(language_model, "GROUP_WORDS", 2000)
+    assert np.allclose(language_model.learn(docs).weights, every)
+
+
 def _plain_print(text: str | None) -> int:
     found = (text or "").encode().lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(found[i : i + 4]), 42) for i in range(max(1, len(found) - 3))] if found else []
