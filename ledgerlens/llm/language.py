@@ -10,7 +10,9 @@ parsed whole.
 from __future__ import annotations
 
 import math
+import re
 import sys
+import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import id_remainder, map_rows, read
 
-# Letters of sample text for each language, and documents that they come from.
+# Letters of sample text for each language, and different texts that they come from.
 SAMPLE_LETTERS = 30_000
 SAMPLE_DOCUMENTS = 60
 # Parsing starts a new phrase after so many letters, so that parts of long texts are parsed side by side.
@@ -129,21 +131,38 @@ class CrossParser:
         return names, scores
 
 
+def join_pieces(texts: list[str], letters: int = SAMPLE_LETTERS) -> str:
+    """A piece of every text, ``letters`` in all; what short texts leave of their equal shares goes to longer ones."""
+    plain = sorted((" ".join(re.findall(r"[^\W\d_]+", t.lower())) for t in texts), key=lambda t: (len(t), t))
+    pieces, left = [], letters
+    for i, text in enumerate(plain):
+        size = max(0, min(len(text), left // (len(plain) - i) - 1))
+        start = zlib.crc32(text.encode("utf-8", "replace")) % (len(text) - size + 1)
+        pieces.append(text[start : start + size])
+        left -= size + 1
+    return "\n".join(pieces)
+
+
 def sample_texts(labelled: DataFrame) -> dict[str, str]:
-    """About ``SAMPLE_DOCUMENTS`` texts of each language, chosen by hash, cut to ``SAMPLE_LETTERS`` letters in all."""
-    usable = labelled.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = {lang: SAMPLE_DOCUMENTS / n for lang, n in usable.groupBy("lang").count().collect()}
+    """Pieces of about ``SAMPLE_DOCUMENTS`` different texts of each language, chosen by hash, ``SAMPLE_LETTERS`` letters in all."""
+    usable = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("print"))
+    # Copies have one hash, so they count and are drawn as one text.
+    different = usable.groupBy("lang").agg(F.approx_count_distinct("print")).collect()
+    share = {lang: SAMPLE_DOCUMENTS / max(1, n) for lang, n in different}
     if not share:
         return {}
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64("print", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for lang, part in share.items():
         chosen = chosen | ((F.col("lang") == lang) & (draw < part))
-    part = F.substring("text", 1, SAMPLE_LETTERS // 10)
+    # Of a long text, a stretch that begins anywhere in it.
+    most = SAMPLE_LETTERS // 10
+    start = F.pmod(F.xxhash64("print", F.lit("start")), F.greatest(F.length("text") - most, F.lit(0)) + 1) + 1
+    part = F.col("text").substr(start.cast("int"), F.lit(most)).alias("part")
     found: dict[str, list[str]] = {}
-    for lang, text in usable.filter(chosen).select("lang", part).limit(4 * SAMPLE_DOCUMENTS * len(share)).collect():
+    for lang, text in usable.filter(chosen).select("lang", part).distinct().limit(4 * SAMPLE_DOCUMENTS * len(share)).collect():
         found.setdefault(lang, []).append(text)
-    return {lang: "\n".join(sorted(texts)) for lang, texts in found.items()}
+    return {lang: join_pieces(texts) for lang, texts in found.items()}
 
 
 def identify(docs: DataFrame, parser: CrossParser, held_out: int = 5) -> DataFrame:

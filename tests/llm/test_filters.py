@@ -63,6 +63,15 @@ def test_language_of_held_out_texts(spark, docs, texts):
     assert [r.lang_pred for r in language.identify(docs, language.CrossParser({})).collect()] == ["und"] * len(texts)
 
 
+def test_language_sample_holds_every_text_once(spark):
+    # Made-up texts: many copies of one that sorts first, and forty others with a word of their own.
+    own = ["".join(chr(97 + i // 10**k % 10) for k in range(2)) * 4 for i in range(40)]
+    rows = [(i, "xx", "aaa copy " * 400) for i in range(300)] + [(300 + i, "xx", f"{w} " * 400) for i, w in enumerate(own)]
+    sample = language.sample_texts(spark.createDataFrame(rows, "doc_id long, lang string, text string"))["xx"]
+    assert len(sample) <= language.SAMPLE_LETTERS and all(w in sample for w in own)
+    assert 0 < sample.count("copy") < 100
+
+
 def test_automaton_knows_exactly_the_substrings():
     letters = np.random.default_rng(6).integers(0, 3, 60).tolist()
     table = language.suffix_automaton(letters, 3)
