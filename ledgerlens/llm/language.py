@@ -3,8 +3,9 @@
 For each language, a suffix automaton of sample text knows every substring of
 it. A text is parsed greedily into the longest phrases that the sample
 contains; the language whose sample needs the fewest phrases, for the
-information that a place in it carries, wins. Samples are bounded, texts are
-parsed whole.
+information that a place in it carries, wins. Letters are parsed as bytes, so
+that scripts of any size have few codes. Samples are bounded, texts are parsed
+whole.
 """
 
 from __future__ import annotations
@@ -23,23 +24,20 @@ from ledgerlens.llm.text import id_remainder, map_rows, read
 # Letters of sample text for each language, and different texts that they come from.
 SAMPLE_LETTERS = 30_000
 SAMPLE_DOCUMENTS = 60
-# Parsing starts a new phrase after so many letters, so that parts of long texts are parsed side by side.
+# Parsing starts a new phrase after so many bytes, so that parts of long texts are parsed side by side.
 RUN = 1024
 _GAP = 0
 
 
-def letter_codes(samples: dict[str, str]) -> np.ndarray:
-    """A number for every code point: 0 for what is no letter, the letters of ``samples`` from 1, then one for all others."""
-    known = sorted({c for text in samples.values() for c in text if c.isalpha()})[:250]
-    codes = np.fromiter((len(known) + 1 if chr(i).isalpha() else _GAP for i in range(sys.maxunicode + 1)), np.uint8)
-    codes[[ord(c) for c in known]] = np.arange(1, len(known) + 1)
-    return codes
+def letter_bytes(text: str, letters: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of the lower-cased letters of ``text``, one gap for any run of other characters.
 
-
-def encode(text: str, codes: np.ndarray) -> np.ndarray:
-    """Codes of the lower-cased letters of ``text``, one gap for any run of other characters."""
-    found = codes[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
-    return found[(found != _GAP) | (np.concatenate([[1], found[:-1]]) != _GAP)]
+    ``letters`` tells for every code point whether it is a letter.
+    """
+    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
+    kept = letters[points]
+    points = np.where(kept, points, _GAP)[kept | np.concatenate([[True], kept[:-1]])[: len(kept)]]
+    return np.frombuffer(points.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
 def suffix_automaton(letters: list[int], alphabet: int) -> np.ndarray:
@@ -81,12 +79,18 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        self.codes = letter_codes(samples)
-        self.alphabet = int(self.codes.max(initial=0)) + 1
+        self.letters = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool)
+        found = {name: letter_bytes(samples[name], self.letters) for name in self.languages}
+        # Bytes of the samples are numbered from 1, all others share the last code.
+        known = np.setdiff1d(np.concatenate([*found.values(), np.zeros(0, np.uint8)]), [_GAP]).astype(int)
+        self.codes = np.full(256, len(known) + 1, np.uint8)
+        self.codes[_GAP] = _GAP
+        self.codes[known] = np.arange(1, len(known) + 1)
+        self.alphabet = len(known) + 2
         tables, self.roots, size = [], [], 0
         self.bits = []
         for name in self.languages:
-            letters = encode(samples[name], self.codes)[:SAMPLE_LETTERS]
+            letters = self.codes[found[name]]
             table = suffix_automaton(letters.tolist(), self.alphabet)
             tables.append(np.where(table >= 0, table + size, -1).astype(np.int32))
             self.roots.append(size)
@@ -120,7 +124,7 @@ class CrossParser:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and confidence (0.5 to 1: the runner-up's share of its and the winner's cost) of each text."""
-        coded = [encode(t or "", self.codes) for t in texts]
+        coded = [self.codes[letter_bytes(t or "", self.letters)] for t in texts]
         known = [bool(len(c) and c.any()) and bool(self.languages) for c in coded]
         cost = self.phrases(coded) * np.array(self.bits)
         names, scores = [], []

@@ -63,6 +63,15 @@ def test_language_of_held_out_texts(spark, docs, texts):
     assert [r.lang_pred for r in language.identify(docs, language.CrossParser({})).collect()] == ["und"] * len(texts)
 
 
+def test_languages_of_a_script_with_many_letters():
+    # Made-up words: three languages, each with 300 Chinese characters of its own.
+    draw = random.Random(8)
+    word = lambda k: "".join(chr(0x4E00 + 300 * k + draw.randrange(300)) for _ in range(2))
+    parser = language.CrossParser({str(k): " ".join(word(k) for _ in range(2000)) for k in range(3)})
+    tests = [(str(k), " ".join(word(k) for _ in range(20))) for k in range(3) for _ in range(20)]
+    assert parser.predict([t for _, t in tests])[0] == [k for k, _ in tests]
+
+
 def test_language_sample_holds_every_text_once(spark):
     # Made-up texts: many copies of one that sorts first, and forty others with a word of their own.
     own = ["".join(chr(97 + i // 10**k % 10) for k in range(2)) * 4 for i in range(40)]
