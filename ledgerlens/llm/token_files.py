@@ -23,10 +23,9 @@ from ledgerlens.llm.vocabulary import file_encoder, vocabulary_file
 
 # Ids of one shard before compression; bounds the memory of a writing or reading task.
 SHARD_IDS = 4_000_000
-PASSES = 5
 # A pair becomes a rule when it occurs this often in its shard.
 LEAST_COUNT = 64
-_BUCKETS = 1 << 18
+_BUCKETS = 1 << 19
 
 SHARD_SCHEMA = (
     "part int, shard int, start_in_part long, n_tokens long, first_rule long, doc_ids array<long>, "
@@ -37,30 +36,38 @@ SHARD_SCHEMA = (
 def compress(ids: np.ndarray, first_rule: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules (pairs of symbols) that expand to ``ids``; rule ``i`` is symbol ``first_rule + i``.
 
-    Each pass counts neighbouring pairs, replaces every pair that is frequent
-    in the shard, from left to right, and leaves the rest to the next pass.
+    Each pass counts neighbouring pairs and replaces every pair that is
+    frequent in the shard, from left to right, until none is. No occurrence of
+    a replaced pair outlives its pass, so after the first pass only pairs with
+    a symbol of the pass before can be frequent.
     """
-    seq, rules = ids.astype(np.int64), []
-    for _ in range(PASSES):
-        pairs = seq[:-1] << 32 | seq[1:]
-        pairs[(seq[:-1] == end_id) | (seq[1:] == end_id)] = -1
+    seq, rules, newest = ids.astype(np.int64), [], 0
+    while True:
+        new, inside = seq >= newest, seq != end_id
+        at = np.flatnonzero((new[:-1] | new[1:]) & inside[:-1] & inside[1:])
+        pairs = seq[at] << 32 | seq[at + 1]
+        # No pair is more frequent than its bucket, which leaves few to be told apart.
         bucket = pairs * -7046029254386353131 >> 44 & (_BUCKETS - 1)
-        # One pair of each bucket is counted; others that fall there wait for a later pass.
-        counted = np.full(_BUCKETS, -1)
-        counted[bucket] = pairs
-        same = (counted[bucket] == pairs) & (pairs >= 0)
-        frequent = np.bincount(bucket[same], minlength=_BUCKETS) >= LEAST_COUNT
-        if not frequent.any():
+        likely = np.bincount(bucket, minlength=_BUCKETS)[bucket] >= LEAST_COUNT
+        at, pairs = at[likely], pairs[likely]
+        # Most pairs are numbered by their bucket, only those that share it with the pair kept there by sorting.
+        which, found = bucket[likely], np.zeros(_BUCKETS, np.int64)
+        found[which] = pairs
+        others = np.flatnonzero(found[which] != pairs)
+        more, number = np.unique(pairs[others], return_inverse=True)
+        which[others], found = _BUCKETS + number, np.concatenate([found, more])
+        frequent = np.bincount(which, minlength=len(found))[which] >= LEAST_COUNT
+        at, which = at[frequent], which[frequent]
+        if not len(at):
             break
-        rule_of = np.cumsum(frequent) - 1 + first_rule + len(rules)
-        at = np.flatnonzero(same & frequent[bucket])
-        symbol = rule_of[bucket[at]]
         # Of overlapping pairs, every second one is replaced.
         run_start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         in_run = np.arange(len(at)) - np.repeat(run_start, np.diff(run_start, append=len(at)))
-        at, symbol = at[in_run % 2 == 0], symbol[in_run % 2 == 0]
-        rules += counted[frequent].tolist()
-        seq[at] = symbol
+        at, which = at[in_run % 2 == 0], which[in_run % 2 == 0]
+        used = np.bincount(which, minlength=len(found)) > 0
+        newest = first_rule + len(rules)
+        rules += found[used].tolist()
+        seq[at] = (np.cumsum(used) - 1 + newest)[which]
         stays = np.ones(len(seq), bool)
         stays[at + 1] = False
         seq = seq[stays]

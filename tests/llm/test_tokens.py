@@ -52,6 +52,18 @@ def test_grammar_expands_and_reads_spans():
         assert (grammar.span(symbols, start, stop) == ids[start:stop]).all()
 
 
+def test_no_frequent_pair_is_left():
+    draw = np.random.default_rng(9)
+    phrases = draw.integers(1, 5000, (400, 100))
+    ids = np.concatenate([np.append(phrases[i], 0) for i in np.repeat(np.arange(400), 80)]).astype("<u4")
+    symbols, rules = token_files.compress(ids, 5000, 0)
+    inside = (symbols[:-1] != 0) & (symbols[1:] != 0)
+    pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+    assert np.unique(pairs[inside], return_counts=True)[1].max(initial=0) < token_files.LEAST_COUNT
+    grammar = token_files.Grammar(5000, rules, token_files.rule_lengths(5000, rules))
+    assert np.array_equal(grammar.expand(symbols), ids)
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs, texts):
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     direct = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
