@@ -27,7 +27,7 @@ no trend model can be.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,25 +80,19 @@ def _lit(x: float | Column) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
 
 
-def _holt_normal_equations(y: Column, alpha: float | Column, beta: float | Column, finish) -> Column:
-    """One fold over ``y`` gathering the least-squares sums for fixed weights.
-
-    Carries the recurrence on the data from (0, 0) (``cl``, ``ct``) and on
-    zeros from (1, 0) and (0, 1) (``pl``, ``pt``, ``ql``, ``qt``), and sums
-    the products of the one-step terms: ``spp``, ``spq``, ``sqq``, ``spr``,
-    ``sqr`` and ``srr``, where ``r`` is the data residual from (0, 0).
-    ``finish`` maps the final accumulator to the result; it runs on the
-    accumulator once, so the fold is never repeated for each field read.
-    """
-    a, b = _lit(alpha), _lit(beta)
-    ab = a * b
-    z = F.lit(0.0)
-    one = F.lit(1.0)
-    init = F.struct(
+def holt_start() -> Column:
+    """The least-squares sums of an empty series, see ``_holt_normal_equations``."""
+    z, one = F.lit(0.0), F.lit(1.0)
+    return F.struct(
         z.alias("cl"), z.alias("ct"), one.alias("pl"), z.alias("pt"), z.alias("ql"), one.alias("qt"),
         z.alias("spp"), z.alias("spq"), z.alias("sqq"), z.alias("spr"), z.alias("sqr"), z.alias("srr"),
     )
 
+
+def holt_step(a: Column, b: Column) -> Callable[[Column, Column], Column]:
+    """Adds one value to the sums, for the weights ``a`` and ``b``."""
+    ab, one = a * b, F.lit(1.0)
+
     def step(acc: Column, v: Column) -> Column:
         fc = acc["cl"] + acc["ct"]
         fp = acc["pl"] + acc["pt"]
@@ -119,10 +113,24 @@ def _holt_normal_equations(y: Column, alpha: float | Column, beta: float | Colum
             (acc["srr"] + r * r).alias("srr"),
         )
 
-    return F.aggregate(y, init, step, finish)
+    return step
+
+
+def _holt_normal_equations(y: Column, alpha: float | Column, beta: float | Column, finish) -> Column:
+    """One fold over ``y`` gathering the least-squares sums for fixed weights.
+
+    Carries the recurrence on the data from (0, 0) (``cl``, ``ct``) and on
+    zeros from (1, 0) and (0, 1) (``pl``, ``pt``, ``ql``, ``qt``), and sums
+    the products of the one-step terms: ``spp``, ``spq``, ``sqq``, ``spr``,
+    ``sqr`` and ``srr``, where ``r`` is the data residual from (0, 0).
+    ``finish`` maps the final accumulator to the result; it runs on the
+    accumulator once, so the fold is never repeated for each field read.
+    """
+    return F.aggregate(y, holt_start(), holt_step(_lit(alpha), _lit(beta)), finish)
 
 
-def _solve(acc: Column) -> tuple[Column, Column]:
+def solve_trend(acc: Column) -> tuple[Column, Column]:
+    """The initial level and trend with the least squared error; NULL if the sums leave them open."""
     det = acc["spp"] * acc["sqq"] - acc["spq"] * acc["spq"]
     det = F.when(F.abs(det) > F.lit(1e-12) * (acc["spp"] * acc["sqq"]), det)
     level0 = F.try_divide(acc["sqq"] * acc["spr"] - acc["spq"] * acc["sqr"], det)
@@ -137,7 +145,7 @@ def holt_initial_state(y: Column, alpha: float | Column, beta: float | Column) -
     singular.
     """
     def finish(acc: Column) -> Column:
-        level0, trend0 = _solve(acc)
+        level0, trend0 = solve_trend(acc)
         return F.struct(level0.alias("level0"), trend0.alias("trend0"))
 
     return _holt_normal_equations(y, alpha, beta, finish)
@@ -152,7 +160,7 @@ def holt_candidate(y: Column, alpha: Column, beta: Column) -> Column:
     ``model`` (``sse`` is first so the smallest struct is the best candidate).
     """
     def finish(acc: Column) -> Column:
-        level0, trend0 = _solve(acc)
+        level0, trend0 = solve_trend(acc)
         sse = F.greatest(acc["srr"] - level0 * acc["spr"] - trend0 * acc["sqr"], F.lit(0.0))
         return F.struct(
             sse.alias("sse"),
@@ -197,10 +205,14 @@ def holt_run(y: Column, alpha: float | Column, beta: float | Column, level0: Col
     return F.aggregate(y, init, step, finish)
 
 
-def _ses_normal_equations(y: Column, alpha: float | Column, finish) -> Column:
-    a = _lit(alpha)
+def ses_start() -> Column:
+    """The sums of an empty series for level-only smoothing."""
     z = F.lit(0.0)
-    init = F.struct(z.alias("cl"), F.lit(1.0).alias("pl"), z.alias("spp"), z.alias("spr"), z.alias("srr"))
+    return F.struct(z.alias("cl"), F.lit(1.0).alias("pl"), z.alias("spp"), z.alias("spr"), z.alias("srr"))
+
+
+def ses_step(a: Column) -> Callable[[Column, Column], Column]:
+    """Adds one value to the sums of level-only smoothing with the weight ``a``."""
 
     def step(acc: Column, v: Column) -> Column:
         r = v - acc["cl"]
@@ -212,7 +224,11 @@ def _ses_normal_equations(y: Column, alpha: float | Column, finish) -> Column:
             (acc["srr"] + r * r).alias("srr"),
         )
 
-    return F.aggregate(y, init, step, finish)
+    return step
+
+
+def _ses_normal_equations(y: Column, alpha: float | Column, finish) -> Column:
+    return F.aggregate(y, ses_start(), ses_step(_lit(alpha)), finish)
 
 
 def ses_initial_level(y: Column, alpha: float | Column) -> Column:

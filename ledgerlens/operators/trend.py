@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledgers import join_ledgers
+from ledgerlens.functions.money import as_money
 from ledgerlens.operators.reports import period_index
 from ledgerlens.sources.ledger import with_clean_ledger
 
@@ -118,3 +119,45 @@ def burn_rate_trend(df: DataFrame, keys: Keys = ACCOUNT, horizon: int = 2) -> Da
         F.lit("forecast").alias("kind"),
     )
     return actual.unionByName(fc)
+
+
+def plan_and_trend(df: DataFrame, plans: DataFrame, keys: Keys = (), horizon: int = 2) -> DataFrame:
+    """Each month's spend beside the total plan and the trend line, and ``horizon`` months more.
+
+    ``plans`` holds ``keys`` and ``monthly_budget``, whose sum stands on every
+    row (NULL if all are). ``spent`` is NULL in the future months, ``trend``
+    with a single month. The ledger is read once: line and future months
+    come from its monthly totals.
+    """
+    ledger = Window.partitionBy(*keys)
+    n = F.count(F.lit(1)).over(ledger)
+    y, x = F.col("total").cast("double"), F.col("idx").cast("double")
+    months = period_index(df, keys).withColumns(
+        {"n": n, "slope": F.regr_slope(y, x).over(ledger), "intercept": F.regr_intercept(y, x).over(ledger)}
+    )
+    later = F.sequence(F.lit(0), F.when(F.col("idx") == F.col("n") - 1, horizon).otherwise(0))
+    rows = months.withColumn("later", F.explode(later))
+    plan = plans.groupBy(*keys).agg(as_money(F.sum("monthly_budget")).alias("plan"))
+    return join_ledgers(rows, plan, keys).select(
+        *keys,
+        F.add_months("month", F.col("later")).alias("month"),
+        F.when(F.col("later") == 0, as_money("total")).alias("spent"),
+        "plan",
+        F.when(F.col("n") > 1, F.col("intercept") + F.col("slope") * (F.col("idx") + F.col("later"))).alias("trend"),
+    )
+
+
+# The whole table as one ledger.
+PLAN_AND_TREND_SQL = with_clean_ledger(
+    """
+, m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(amount) AS spent FROM v GROUP BY 1),
+i AS (SELECT *, row_number() OVER (ORDER BY month) - 1 AS x FROM m),
+f AS (SELECT regr_slope(CAST(spent AS DOUBLE), x) AS slope, regr_intercept(CAST(spent AS DOUBLE), x) AS intercept,
+             count(*) AS n, max(month) AS last FROM i),
+r AS (SELECT month, spent, x FROM i
+      UNION ALL SELECT CAST(last + INTERVAL (h) MONTH AS DATE), NULL, n - 1 + h FROM f, range(1, 3) t(h))
+SELECT month, spent, (SELECT sum(monthly_budget) FROM accounts) AS plan,
+       CASE WHEN n > 1 THEN intercept + slope * x END AS trend
+FROM r, f
+"""
+)

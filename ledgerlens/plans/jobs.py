@@ -20,7 +20,7 @@ from ledgerlens.operators import forecasting as FC
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import trend as T
-from ledgerlens.sources import batches, changes, csv_export, statements
+from ledgerlens.sources import batches, changes, csv_export, statements, unified
 from ledgerlens.sources.budgets import upsert_current_budgets
 from ledgerlens.sources.ledger import LEDGER_COLUMNS, clean_ledger, load_clean_ledger, read_table
 from ledgerlens.sources.tables import job_folder, latest_path, write_snapshot
@@ -57,6 +57,13 @@ def ingest_statement_files(spark: SparkSession, root: str) -> DataFrame:
     return statements.read_statement_rows(spark, folder)
 
 
+def unify_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Write delivered ledger and statement files as one table, each transaction once; return the table."""
+    folder = job_folder(spark, "unify_ledger", root)
+    sources = read_table(spark, root, "spend_txns"), read_table(spark, root, "export_lines")
+    return spark.read.parquet(unified.write_unified_ledger(spark, *sources, f"{folder}/ledger"))
+
+
 def export_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write one headed CSV folder per account; return each row's CSV line."""
     folder = job_folder(spark, "export_ledger_csv", root)
@@ -145,6 +152,24 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(main)
 
 
+def single_ledger_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole table as one ledger: monthly spend, total plan, trend line and two months more.
+
+    Companions: category forecasts with bands and their totals for three
+    months, and the dashboard's four panels.
+    """
+    folder = job_folder(spark, "single_ledger_report", root)
+    clean, accounts = _persisted_clean(spark, root, folder), read_table(spark, root, "accounts")
+    cats = spark.read.parquet(write_snapshot(FC.category_forecast(clean, ()), f"{folder}/category_forecast"))
+    write_snapshot(FC.total_forecast(cats, accounts, ()), f"{folder}/forecast_totals")
+    budgets = D.current_budgets(read_table(spark, root, "category_budgets"))
+    write_snapshot(D.sliced_categories(clean, ()), f"{folder}/categories")
+    write_snapshot(D.sliced_heatmap(clean, ()), f"{folder}/heatmap")
+    write_snapshot(D.sliced_top_vendors(clean, (), k=10), f"{folder}/top_vendors")
+    write_snapshot(D.dashboard_panel(clean, budgets, ()), f"{folder}/monthly")
+    return spark.read.parquet(write_snapshot(T.plan_and_trend(clean, accounts, ()), f"{folder}/report"))
+
+
 # The main table of each report job equals the operator it writes.
 SPENDING_REPORT_SQL = R.MONTHLY_VS_BUDGET_SQL
 DASHBOARD_BUILD_SQL = D.DASHBOARD_BUILD_SQL
@@ -166,11 +191,13 @@ __all__ = [
     "load_ledger_batch",
     "apply_txn_changes",
     "ingest_statement_files",
+    "unify_ledger",
     "export_ledger_csv",
     "current_category_budgets",
     "spending_report",
     "dashboard_build",
     "anomaly_report",
     "forecast_report",
+    "single_ledger_report",
     "latest_table",
 ]

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomalies as N
+from ledgerlens.operators import backtest as B
+from ledgerlens.operators import budget_history as H
 from ledgerlens.operators import forecasting as FC
 from ledgerlens.operators import measures as M
+from ledgerlens.operators import merchants as V
 from ledgerlens.operators import prepare as P
 from ledgerlens.operators import reports as R
+from ledgerlens.operators import restatement as C
 from ledgerlens.operators import sketches as K
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
@@ -319,3 +323,26 @@ def join_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_by_vendor_month(spark: SparkSession, root: str) -> DataFrame:
     return R.kpi_by_vendor_month(load_clean_ledger(spark, root), ACCOUNT)
+
+
+# Budgets over time, merchants and corrections
+
+
+def budget_history_report(spark: SparkSession, root: str) -> DataFrame:
+    return H.budget_history(load_clean_ledger(spark, root), read_table(spark, root, "category_budgets"), ACCOUNT)
+
+
+def budget_rise_months(spark: SparkSession, root: str) -> DataFrame:
+    return H.budget_rises(load_clean_ledger(spark, root), ACCOUNT)
+
+
+def merchant_spend(spark: SparkSession, root: str) -> DataFrame:
+    return V.merchant_spend(load_clean_ledger(spark, root), read_table(spark, root, "category_vendors"), ACCOUNT)
+
+
+def restatement_report(spark: SparkSession, root: str) -> DataFrame:
+    return C.restatement(load_clean_ledger(spark, root), read_table(spark, root, "txn_changes"), ACCOUNT)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return B.forecast_backtest(S.modelled_series(load_clean_ledger(spark, root), ACCOUNT), ACCOUNT)

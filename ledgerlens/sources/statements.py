@@ -18,6 +18,8 @@ casts), so each line is handled in place without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +64,12 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Parse statement lines; returns every data line with ``ok`` and ``reason``.
 
     Columns: the statement columns (typed; NULL where invalid), ``line``
-    (the raw text), ``ok`` and ``reason`` (NULL when ok).
+    (the raw text), ``ok`` and ``reason`` (NULL when ok), and the columns of
+    ``lines`` named in ``carry``.
     """
     body = lines.filter(F.col("line_no") != 1).withColumn("text", F.regexp_replace("line", r"\r\z", ""))
     body = body.filter(F.col("text") != "")
@@ -101,6 +104,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         budget_val.alias("budget_allocated"),
         "line",
         reason.alias("reason"),
+        *carry,
     )
     return typed.withColumn("ok", F.col("reason").isNull())
 
