@@ -8,10 +8,9 @@
   rows, drawing counts, days, vendors, methods and amounts from hashes of a
   seed and the row's keys, so the result does not depend on partitioning.
 
-Numbering avoids one window over an account's raw rows, which would put a
-large account in one task: rows are counted per account and day, a running
-sum over those day counts (one row per account and day) gives each day's
-offset, and only the rows of one account-day are ordered together.
+Numbering puts no ledger in one task, however large: rows are sorted across
+the cluster by range, each task numbers what it holds, and a small table of
+counts, one row per ledger and task, tells how many rows come before.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.draws import normal, uniform
 from ledgerlens.sources.ledger import with_clean_ledger
+from ledgerlens.sources.tables import written_once
 
 Keys = Sequence[str]
 ACCOUNT = ("account_id",)
@@ -53,21 +53,21 @@ FROM v LEFT JOIN seasonal_rules r ON r.category = v.category AND r.month_no = mo
 
 
 def sequence_numbers(df: DataFrame, keys: Keys = ACCOUNT, order: Sequence[str] = ("date", "transaction_id")) -> DataFrame:
-    """Add ``seq``, 1, 2, ... per ``keys`` in ``order`` (first column a date).
+    """Add ``seq``, 1, 2, ... per ``keys`` in ``order``.
 
-    The first ordering column is the coarse level: rows are counted per
-    (keys, day), the day offsets come from a running sum over that small
-    table, and ``row_number`` runs only within one key and day.
+    Ranges are cut at any row, also within one ledger and day. The sorted rows
+    are written before they are counted, as another run could cut them
+    elsewhere.
     """
-    day, rest = order[0], list(order[1:])
-    per_day = df.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(day)
-    offsets = per_day.select(*keys, day, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    inner = Window.partitionBy(*keys, day).orderBy(*rest) if rest else Window.partitionBy(*keys, day).orderBy(day)
-    numbered = df.withColumn("_rn", F.row_number().over(inner))
-    return numbered.join(offsets, on=[*keys, day], how="inner").withColumn(
-        "seq", (F.col("_offset") + F.col("_rn")).cast("bigint")
-    ).drop("_rn", "_offset")
+    place = [*keys, *order]
+    # The id holds the number of the task above 33 bits for the row's place in it.
+    sorted_rows = df.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("_place", F.monotonically_increasing_id())
+    placed = written_once(sorted_rows, "numbered").withColumn("_range", F.shiftright("_place", 33))
+    counts = placed.groupBy(*keys, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_n")
+    shifts = counts.select(*keys, "_range", (before + 1 - F.col("_first")).alias("_shift"))
+    numbered = placed.join(shifts, [*keys, "_range"]).withColumn("seq", F.col("_place") + F.col("_shift"))
+    return numbered.drop("_place", "_range", "_shift")
 
 
 def transaction_id_text(seq: str | Column) -> Column:
@@ -77,7 +77,7 @@ def transaction_id_text(seq: str | Column) -> Column:
 
 def assign_transaction_ids(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """The old id, keys, ``seq`` and ``new_id`` per row, gap-free per ledger."""
-    numbered = sequence_numbers(df, keys, ("date", "transaction_id"))
+    numbered = sequence_numbers(df.select("transaction_id", *keys, "date"), keys)
     return numbered.select("transaction_id", *keys, "seq", transaction_id_text("seq").alias("new_id"))
 
 

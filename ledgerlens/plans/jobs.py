@@ -44,10 +44,10 @@ def load_ledger_batch(spark: SparkSession, root: str) -> DataFrame:
 def apply_txn_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the corrections feed into the clean ledger table; return the visible ledger."""
     folder = job_folder(spark, "apply_txn_changes", root)
-    path, _ = changes.apply_txn_changes_to_table(
+    changes.apply_txn_changes_to_table(
         spark, folder, load_clean_ledger(spark, root), read_table(spark, root, "txn_changes")
     )
-    return changes.visible(spark.read.parquet(path))
+    return changes.read_ledger(spark, folder)
 
 
 def ingest_statement_files(spark: SparkSession, root: str) -> DataFrame:

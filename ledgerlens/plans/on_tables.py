@@ -269,10 +269,6 @@ def forecast_composition(spark: SparkSession, root: str) -> DataFrame:
 
 # Table preparation
 
-# Plans are expanded over the span the ledgers cover.
-PLAN_START = "2023-01-01"
-PLAN_END = "2025-12-31"
-
 
 def apply_seasonal_rules(spark: SparkSession, root: str) -> DataFrame:
     return P.apply_seasonal_rules(load_clean_ledger(spark, root), read_table(spark, root, "seasonal_rules")).select(
@@ -284,14 +280,15 @@ def assign_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
     return P.assign_transaction_ids(load_clean_ledger(spark, root), ACCOUNT)
 
 
-def expand_spend_plan(spark: SparkSession, root: str) -> DataFrame:
+def expand_spend_plan(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Ledger rows for every month from ``start`` to ``end``."""
     return P.expand_spend_plan(
         read_table(spark, root, "spend_plans"),
         read_table(spark, root, "category_vendors"),
         read_table(spark, root, "method_weights"),
         read_table(spark, root, "seasonal_rules"),
-        PLAN_START,
-        PLAN_END,
+        start,
+        end,
         seed=42,
     )
 

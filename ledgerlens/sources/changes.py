@@ -5,12 +5,19 @@ the larger ``change_id``; arrival order does not matter. A winning delete
 removes the transaction; any other winner replaces (or inserts) the row with
 its image, ``loaded_at`` set to its ``changed_at``.
 
-The stored ledger keeps, per row, the time and id of the change that last
-wrote it, and deletes leave a tombstone row. A later feed therefore only
-replaces a row with a newer change, so feeds may be applied again, in pieces
-or out of order, and the result is the same. Changes are de-duplicated by
-``change_id`` and reduced per transaction before they meet the ledger, so
-the merge shuffles on ``transaction_id``, which spreads evenly.
+A stored ledger is made of parts that are never rewritten: rows as delivered,
+and changes. Applying a feed only adds a part with its winners, so a small feed
+costs little however large the ledger is. Readers merge the parts. Once the
+changes have grown to a fair share of the ledger, both are written as one new
+part. A small ``state`` table names the parts that count; it is written last, so
+a run that breaks off leaves nothing that readers see.
+
+Merged rows keep the time and id of the change that last wrote them, and
+deletes leave a tombstone row. A change therefore only replaces a row with a
+newer one, so feeds may be applied again, in pieces or out of order, and the
+result is the same. Changes are de-duplicated by ``change_id`` and reduced per
+transaction before they meet the ledger, so the merge shuffles on
+``transaction_id``, which spreads evenly.
 """
 
 from __future__ import annotations
@@ -19,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.ledger import LEDGER_COLUMNS
-from ledgerlens.sources.tables import latest_path, read_latest, write_snapshot
+from ledgerlens.sources.tables import read_latest, write_snapshot
 
 IMAGE_COLUMNS = ["account_id", "date", "category", "vendor", "amount", "payment_method", "budget_allocated"]
 MARK_COLUMNS = ["_changed_at", "_change_id", "_deleted"]
 
+# The parts of a stored ledger, by snapshot folder, and the last change taken in.
+STATE_SCHEMA = "last_change_id bigint, ledger array<string>, changes array<string>"
+
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The latest change per transaction (copies by ``change_id`` count once)."""
@@ -78,30 +88,47 @@ def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     return visible(merge_changes(as_stored(ledger), changes))
 
 
-def apply_txn_changes_to_table(spark: SparkSession, table: str, base: DataFrame, changes: DataFrame) -> tuple[str, int | None]:
-    """Merge ``changes`` into the stored ledger at ``table`` as a new snapshot.
+def _merged(spark: SparkSession, ledger: list[str], changes: list[str]) -> DataFrame:
+    stored = spark.read.parquet(*ledger)
+    return merge_changes(stored, spark.read.parquet(*changes)) if changes else stored
+
+
+def read_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """The ledger stored at ``table`` with all its changes, as readers see it."""
+    state = read_latest(spark, f"{table}/state").first()
+    return visible(_merged(spark, state.ledger, state.changes))
+
+
+def apply_txn_changes_to_table(
+    spark: SparkSession, table: str, base: DataFrame, changes: DataFrame, rewrite_share: float = 0.2
+) -> int | None:
+    """Take new transactions of ``base`` and new ``changes`` into the ledger at ``table``.
 
-    Transactions of ``base`` that the table has never held are added on every
-    run; a stored row or tombstone stands against a later delivery. Returns
-    the snapshot folder read from afterwards and the last applied
-    ``change_id``, which is stored beside the snapshot. Without new
-    transactions and newer changes nothing is written.
+    Transactions that the table has never held are added on every run; a
+    stored row or tombstone stands against a later delivery. Once there are
+    more than ``rewrite_share`` as many stored changes as ledger rows, the
+    parts are written as one. Returns the last applied ``change_id``. Without
+    new transactions and newer changes nothing is written.
     """
-    stored = read_latest(spark, f"{table}/ledger")
-    applied = read_latest(spark, f"{table}/applied")
-    last = applied.agg(F.max("last_change_id")).first()[0] if applied is not None else None
-    delivered = as_stored(base)
-    fresh = delivered if stored is None else delivered.join(stored.select("transaction_id"), "transaction_id", "left_anti")
+    stored = read_latest(spark, f"{table}/state")
+    last, ledger, changed = (None, [], []) if stored is None else stored.first()
+    fresh = as_stored(base)
+    if ledger:
+        fresh = fresh.join(spark.read.parquet(*ledger).select("transaction_id"), "transaction_id", "left_anti")
     pending = changes if last is None else changes.filter(F.col("change_id") > F.lit(last))
     new_last = pending.agg(F.max("change_id")).first()[0]
-    if stored is not None and new_last is None and fresh.isEmpty():
-        return latest_path(spark, f"{table}/ledger"), last
-    merged = merge_changes(fresh if stored is None else stored.unionByName(fresh), pending)
-    path = write_snapshot(merged, f"{table}/ledger")
-    if new_last is None:
-        return path, last
-    write_snapshot(spark.createDataFrame([(int(new_last),)], "last_change_id bigint"), f"{table}/applied")
-    return path, int(new_last)
+    grown = not ledger or not fresh.isEmpty()
+    if not grown and new_last is None:
+        return last
+    if grown:
+        ledger = [*ledger, write_snapshot(fresh, f"{table}/ledger")]
+    if new_last is not None:
+        changed = [*changed, write_snapshot(winning_changes(pending), f"{table}/changes")]
+    if changed and spark.read.parquet(*changed).count() > rewrite_share * spark.read.parquet(*ledger).count():
+        ledger, changed = [write_snapshot(_merged(spark, ledger, changed), f"{table}/ledger")], []
+    last = last if new_last is None else new_last
+    write_snapshot(spark.createDataFrame([(last, ledger, changed)], STATE_SCHEMA).coalesce(1), f"{table}/state")
+    return last
 
 
 # DuckDB statement of the merged ledger after one application of the feed.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,18 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return target
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table of its own in the shared work folder, read back.
+
+    For results that are read more than once or must not be worked out again
+    in another order after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/ledgerlens/{purpose}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (none if it is missing)."""
     fs, p, _ = _fs(spark, path)

@@ -5,11 +5,12 @@ source takes files in modification order, which is arrival order for a
 landing zone; ``max_files`` bounds each micro-batch, so a large backlog is
 worked off in steps of known size instead of one huge batch.
 
-A delivered row may repeat earlier rows with the same ``transaction_id``;
-copies are identical, so they share their arrival time. ``first_arrivals``
-keeps the first copy with Spark's de-duplication within a watermark on the
-arrival time: the state holds only ids seen within ``delay`` of the newest
-arrival, so it stays bounded however long the stream runs.
+A delivered row may repeat earlier rows with the same ``transaction_id``.
+``first_arrivals`` keeps the first copy and remembers its id for a time that
+counts from when the row was worked off, not from when it arrived. No row is
+late by that clock, so a backlog may be worked off in any order and in any
+number of micro-batches without losing rows, and the state still holds only the
+ids of the last ``delay``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 # Column holding the arrival time as a zoned timestamp, which watermarks require.
 ARRIVED = "arrived"
+# Column holding the start time of the micro-batch that a row is worked off in.
+_WORKED_OFF = "worked_off"
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType, max_files: int | None = 1) -> DataFrame:
@@ -36,9 +39,14 @@ def with_arrival(stream: DataFrame, time_col: str = "loaded_at") -> DataFrame:
     return stream.withColumn(ARRIVED, F.col(time_col).cast("timestamp"))
 
 
-def first_arrivals(stream: DataFrame, key: str = "transaction_id", delay: str = "1 day", time_col: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: later copies within ``delay`` of arrival are dropped."""
-    return with_arrival(stream, time_col).withWatermark(ARRIVED, delay).dropDuplicatesWithinWatermark([key])
+def first_arrivals(stream: DataFrame, key: str = "transaction_id", delay: str = "30 days") -> DataFrame:
+    """One row per ``key``: copies worked off within ``delay`` after the first are dropped.
+
+    The clock is the start time of the micro-batch, which a replayed batch
+    keeps.
+    """
+    stamped = stream.withColumn(_WORKED_OFF, F.current_timestamp())
+    return stamped.withWatermark(_WORKED_OFF, delay).dropDuplicatesWithinWatermark([key]).drop(_WORKED_OFF)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, every: str = "1 minute") -> StreamingQuery:

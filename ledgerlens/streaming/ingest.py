@@ -24,7 +24,7 @@ def _status(reason: str) -> F.Column:
 
 
 def ingest_ledger_stream(
-    arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True, delay: str = "1 day"
+    arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True, delay: str = "30 days"
 ) -> StreamingQuery:
     """Append each arriving transaction once to the ledger table at ``table``.
 

@@ -18,6 +18,7 @@ from ledgerlens.operators import slices as D
 from ledgerlens.plans import jobs as J
 from ledgerlens.sources import batches, changes, csv_export, statements
 from ledgerlens.sources.ledger import CSV_COLUMNS, LEDGER_COLUMNS, load_clean_ledger, read_table
+from ledgerlens.sources.tables import read_latest, snapshots
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -81,19 +82,32 @@ def test_changes_reapplied_change_nothing(spark, odd_root):
     table = _fresh()
     base = load_clean_ledger(spark, odd_root)
     feed = read_table(spark, odd_root, "txn_changes")
-    p1, last1 = changes.apply_txn_changes_to_table(spark, table, base, feed)
-    p2, last2 = changes.apply_txn_changes_to_table(spark, table, base, feed)
-    assert p1 == p2 and last1 == last2
+    last1 = changes.apply_txn_changes_to_table(spark, table, base, feed)
+    written = snapshots(spark, f"{table}/state")
+    last2 = changes.apply_txn_changes_to_table(spark, table, base, feed)
+    assert last1 == last2 and snapshots(spark, f"{table}/state") == written
     # Applying in two pieces, out of order, gives the same ledger as one pass.
     split = _fresh()
     mid = feed.agg(F.percentile_approx("change_id", 0.5)).first()[0]
     changes.apply_txn_changes_to_table(spark, split, base, feed.filter(F.col("change_id") <= mid))
-    p3, _ = changes.apply_txn_changes_to_table(spark, split, base, feed)
-    one = changes.visible(spark.read.parquet(p1))
-    two = changes.visible(spark.read.parquet(p3))
+    changes.apply_txn_changes_to_table(spark, split, base, feed)
+    one, two = changes.read_ledger(spark, table), changes.read_ledger(spark, split)
     assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
 
 
+def test_a_small_feed_adds_a_small_part(spark, small_root):
+    table, base = _fresh(), load_clean_ledger(spark, small_root)
+    feed = read_table(spark, small_root, "txn_changes")
+    cuts = feed.agg(F.percentile_approx("change_id", [0.3, 0.6])).first()[0]
+    for upto, share, parts in ((cuts[0], 0.2, (1, 1)), (cuts[1], 0.2, (1, 2)), (None, 0.0, (2, 3))):
+        part = feed if upto is None else feed.filter(F.col("change_id") <= upto)
+        changes.apply_txn_changes_to_table(spark, table, base, part, rewrite_share=share)
+        assert (len(snapshots(spark, f"{table}/ledger")), len(snapshots(spark, f"{table}/changes"))) == parts
+        got, expected = changes.read_ledger(spark, table), changes.apply_changes(base, part)
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert read_latest(spark, f"{table}/state").first().changes == []
+
+
 def _python_parse(lines):
     """Brute-force reading of statement lines with the csv module."""
     out = []

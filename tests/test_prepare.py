@@ -39,6 +39,28 @@ def test_numbering_without_keys_matches_single_ledger(spark):
     assert got == {"c": 1, "a": 2, "b": 3}
 
 
+def test_a_hot_day_is_numbered_by_many_tasks(spark):
+    rows = spark.range(40_000).select(
+        F.md5(F.col("id").cast("string")).alias("transaction_id"),
+        F.when(F.col("id") % 10 < 9, 1).otherwise(F.col("id") % 3).alias("account_id"),
+        F.when(F.col("id") % 5 < 4, F.lit("2024-03-01")).otherwise("2024-02-01").cast("date").alias("date"),
+    )
+    numbered = P.sequence_numbers(rows)
+    places = numbered.join(rows.select("transaction_id"), "transaction_id").collect()
+    places.sort(key=lambda r: (r.account_id, r.date, r.transaction_id))
+    seen: dict[int, int] = {}
+    for r in places:
+        seen[r.account_id] = seen.get(r.account_id, 0) + 1
+        assert r.seq == seen[r.account_id]
+    assert len(places) == 40_000
+
+
+def test_plan_covers_the_span_asked_for(spark, small_root):
+    out = Q.expand_spend_plan(spark, small_root, "2024-02-01", "2024-03-31")
+    first, last, months = out.agg(F.min("date"), F.max("date"), F.countDistinct(F.month("date"))).first()
+    assert dt.date(2024, 2, 1) <= first and last <= dt.date(2024, 3, 31) and months == 2
+
+
 def test_expand_plan_properties(spark, small_root):
     out = Q.expand_spend_plan(spark, small_root).cache()
     plan = read_table(spark, small_root, "spend_plans")

@@ -23,8 +23,8 @@ def test_changes_take_in_transactions_delivered_later(spark, small_root):
     feed = read_table(spark, small_root, "txn_changes")
     half = base.filter(F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == 0)
     changes.apply_txn_changes_to_table(spark, table, half, feed)
-    path, _ = changes.apply_txn_changes_to_table(spark, table, base, feed)
-    assert _same(changes.visible(spark.read.parquet(path)), changes.apply_changes(base, feed))
+    changes.apply_txn_changes_to_table(spark, table, base, feed)
+    assert _same(changes.read_ledger(spark, table), changes.apply_changes(base, feed))
 
 
 def test_broken_off_ingest_leaves_nothing_and_grows_once(spark, small_root, monkeypatch):

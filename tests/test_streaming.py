@@ -12,8 +12,9 @@ import statistics
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.sources.ledger import LEDGER_SCHEMA
+from ledgerlens.sources.ledger import LEDGER_SCHEMA, clean_ledger, read_table
 from ledgerlens.streaming import alerts, ingest, totals
 from ledgerlens.streaming.arrivals import read_landing
 
@@ -192,3 +193,19 @@ def test_watermark_closes_days_and_sets_late_rows_aside(spark, deliveries):
         D(2024, 1, 2): (Decimal("1.00"), 1, 0, Decimal("0.00")),
         D(2024, 1, 6): (Decimal("3.00"), 1, 0, Decimal("0.00")),
     }
+
+
+def test_a_mixed_delivery_in_many_micro_batches_loses_nothing(spark, small_root, tmp_path):
+    table = read_table(spark, small_root, "spend_txns")
+    # Every file holds rows of all months, so most rows are months behind the newest of the batch before.
+    table.repartition(8, "amount").write.parquet(f"{tmp_path}/landing")
+    stream = lambda: read_landing(spark, f"{tmp_path}/landing", table.schema, max_files=1)
+    run(ingest.ingest_ledger_stream(stream(), f"{tmp_path}/ledger", f"{tmp_path}/ck1"))
+    run(totals.daily_totals_stream(stream(), f"{tmp_path}/days", f"{tmp_path}/ck2"))
+    clean = clean_ledger(table)
+    stored = ingest.read_ingested(spark, f"{tmp_path}/ledger")
+    assert stored.count() == clean.count() and stored.exceptAll(clean).isEmpty()
+    set_aside = ingest.read_ingest_quarantine(spark, f"{tmp_path}/ledger")
+    assert stored.count() + set_aside.count() == table.select("transaction_id").distinct().count()
+    days = clean.groupBy("account_id", "date").agg(F.sum("amount").alias("total"), F.count("*").alias("txns"))
+    assert set(map(tuple, days.collect())) == set(map(tuple, totals.read_daily_totals(spark, f"{tmp_path}/days").collect()))
