@@ -108,13 +108,14 @@ class CrossParser:
             letters[: len(run), i] = run
         root = np.array(self.roots, np.int64)[:, None]
         state = np.repeat(root, len(runs), axis=1)
-        count = np.ones_like(state)
+        count = np.zeros_like(state)
         for at in range(int(sizes.max(initial=0))):
             live = int(np.searchsorted(-sizes, -at, "left"))
             c = letters[at, :live].astype(np.int64)
             to = self.table[state[:, :live] * self.alphabet + c]
             ended = to < 0
-            count[:, :live] += ended
+            # At the root no phrase is open: one begins here, also behind a letter that the sample lacks.
+            count[:, :live] += ended | (state[:, :live] == root)
             # The letter that ended a phrase begins the next; one that the sample lacks is a phrase by itself.
             again = self.table[root * self.alphabet + c]
             state[:, :live] = np.where(ended, np.where(again < 0, root, again), to)

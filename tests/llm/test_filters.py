@@ -63,6 +63,23 @@ def test_language_of_held_out_texts(spark, docs, texts):
     assert [r.lang_pred for r in language.identify(docs, language.CrossParser({})).collect()] == ["und"] * len(texts)
 
 
+def test_phrases_equal_a_plain_greedy_parser():
+    draw = random.Random(12)
+    samples = {"x": "".join(draw.choices("abc", k=60)), "y": "".join(draw.choices("bcd", k=60)), "z": "d"}
+    parser = language.CrossParser(samples)
+
+    def phrases(text: str, sample: str) -> int:
+        count = 0
+        while text:
+            size = next((n for n in range(len(text), 1, -1) if text[:n] in sample), 1)
+            count, text = count + 1, text[size:]
+        return count
+
+    texts = ["".join(draw.choices("abcde", k=draw.randint(1, 50))) for _ in range(300)]
+    got = parser.phrases([parser.codes[language.letter_bytes(t, parser.letters)] for t in texts])
+    assert got.tolist() == [[phrases(t, samples[k]) for k in parser.languages] for t in texts]
+
+
 def test_languages_of_a_script_with_many_letters():
     # Made-up words: three languages, each with 300 Chinese characters of its own.
     draw = random.Random(8)
