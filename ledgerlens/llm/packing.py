@@ -25,6 +25,7 @@ SEQUENCE = 2048
 GROUP_DOCUMENTS = 8192
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+IDS = ", ids binary"
 
 
 class RoomTree:
@@ -59,31 +60,34 @@ def first_fit_decreasing(sizes: Iterable[int], capacity: int) -> tuple[list[int]
     return bins, offsets
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = SEQUENCE) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``sequence`` ids of every text, the last with ``end_id`` behind it.
 
-    A null text counts as empty: one piece that holds the end id alone. A
+    ``with_ids`` adds the ids themselves (unsigned 32-bit). A null text counts as empty: one piece that holds the end id alone. A
     null ``doc_id`` is kept; columns other than ``doc_id`` and ``text`` are
     ignored.
     """
 
+    schema = PIECE_SCHEMA + IDS * with_ids
+
     def make():
         encoder = file_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
 
         def step(rows):
-            out: dict[str, list] = {k.split()[0]: [] for k in PIECE_SCHEMA.split(", ")}
+            out: dict[str, list] = {k.split()[0]: [] for k in schema.split(", ")}
             for doc_id, ids in zip(rows["doc_id"], encoder.encode([t or "" for t in rows["text"]]), strict=True):
                 ids += end
                 for at in range(0, len(ids), 4 * sequence):
                     piece = ids[at : at + 4 * sequence]
-                    for name, value in zip(out, (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4), strict=True):
+                    fields = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *[piece] * with_ids)
+                    for name, value in zip(out, fields, strict=True):
                         out[name].append(value)
             yield out
 
         return step
 
-    return map_rows(docs.select("doc_id", "text"), make, PIECE_SCHEMA)
+    return map_rows(docs.select("doc_id", "text"), make, schema)
 
 
 def pack(pieces: DataFrame, documents: int, sequence: int = SEQUENCE, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
@@ -93,6 +97,7 @@ def pack(pieces: DataFrame, documents: int, sequence: int = SEQUENCE, group_docu
     pieces fall into them by hash, so no key can fill one group.
     """
     ship_package(pieces.sparkSession)
+    schema = PIECE_SCHEMA + IDS * ("ids" in pieces.columns)
     groups = max(1, -(-documents // group_documents))
 
     def in_group(rows: pa.Table) -> pa.Table:
@@ -109,13 +114,13 @@ def pack(pieces: DataFrame, documents: int, sequence: int = SEQUENCE, group_docu
     return (
         pieces.withColumn("pack_group", spread)
         .groupBy("pack_group")
-        .applyInArrow(in_group, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+        .applyInArrow(in_group, f"{schema}, sequence_id long, offset long")
     )
 
 
-def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every document of ``docs`` cut and packed."""
-    return pack(cut_pieces(docs, tokenizer), docs.count())
+def packed(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
+    """Every document of ``docs`` cut and packed, null texts as empty ones."""
+    return pack(cut_pieces(docs, tokenizer, with_ids=with_ids), docs.count())
 
 
 def packed_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
