@@ -16,7 +16,7 @@ from ledgerlens.llm.vocabulary import vocabulary_file
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null texts don't."""
     return quality.keep_good(docs)
 
 
@@ -31,8 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of every document lies in sequences of 2,048 ids."""
-    return packing.packed(docs, vocabulary_file("word_bpe_49k.json"))
+    """The ids of each piece of every document, and where it lies in sequences of 2,048 ids.
+
+    The pieces of one ``sequence_id`` in order of ``offset`` are a sequence to train on.
+    """
+    return packing.packed(docs, vocabulary_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
