@@ -3,7 +3,9 @@
 Byte-pair tokenizers cut a text into short pieces first and merge bytes only
 inside a piece. A space before a visible character always starts a new
 piece, so a text can be cut there and every part encoded by itself. Words
-repeat, so remembering their ids saves most of the merging.
+repeat, so remembering their ids saves most of the merging. Texts in plain
+Western letters are cut into the tokenizer's own pieces by a pattern, if the
+tokenizer cuts as the pattern does.
 """
 
 from __future__ import annotations
@@ -20,6 +22,13 @@ _CUT = re.compile(r" (?=[!-~À-ɏ])")
 # Letters, then signs other than apostrophes: two pieces for every tokenizer here.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
+# The pieces of byte-level tokenizers in texts without other characters than those of _OTHER.
+_BYTE_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|[ \n]+(?![^ \n])|[ \n]+"
+)
+_OTHER = re.compile(r"[^\n -~À-ÖØ-öø-ÿ]")
+_PROBE = "I'll say: it's 20 or 3a's\n\n  (x).  'D'd Ünï--co_de {12}  \n (b) "
+
 
 def byte_characters() -> list[str]:
     """One printable character per byte: itself where printable, else the next unused one from U+0100."""
@@ -28,6 +37,28 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class Pieces(dict):
+    """Ids of the pieces of plain texts, each with its own space; a new piece is merged when first asked for."""
+
+    def __init__(self, model, letters: dict[int, str]):
+        super().__init__()
+        self.merge, self.letters, self.held = model.tokenize, letters, 0
+        self.space, self.line_break = letters[ord(" ")], letters[ord("\n")]
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isascii():
+            spelled = piece.replace(" ", self.space).replace("\n", self.line_break)
+        else:
+            spelled = piece.encode().decode("latin-1").translate(self.letters)
+        self[piece] = ids = array("I", [t.id for t in self.merge(spelled)]).tobytes()
+        self.held += len(piece) + len(ids)
+        return ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        ids = self.__getitem__
+        return [b"".join(map(ids, _BYTE_PIECES.findall(t))) for t in texts]
+
+
 class WordEncoder:
     """Ids of whole texts, as little-endian unsigned 32-bit integers.
 
@@ -42,12 +73,16 @@ class WordEncoder:
         self.space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
         self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         self.line_break = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
+        cuts = [spelled for spelled, _ in tokenizer.pre_tokenizer.pre_tokenize_str(_PROBE)]
+        plain = [p.encode().decode("latin-1").translate(self.letters) for p in _BYTE_PIECES.findall(_PROBE)]
+        self.cuts_bytes = tokenizer.normalizer is None and cuts == plain
         self._forget()
 
     def _forget(self) -> None:
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.whole = Pieces(self.model, self.letters)
         self.held = 0
 
     def _piece(self, piece: str, lead: str) -> bytes:
@@ -87,8 +122,18 @@ class WordEncoder:
             self.held += len(part) + len(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if self.held > self.limit:
+        if self.held + self.whole.held > self.limit:
             self._forget()
+        if self.cuts_bytes:
+            other = [_OTHER.search(t) is not None for t in texts]
+            coded = {
+                flag: iter(how([t for t, o in zip(texts, other, strict=True) if o is flag]))
+                for flag, how in ((False, self.whole.encode), (True, self._by_words))
+            }
+            return [next(coded[o]) for o in other]
+        return self._by_words(texts)
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         cut = [_CUT.split(t) for t in texts]
         first, after_space = self.first, self.after_space
         self._learn(first, {c[0] for c in cut if c[0] not in first}, "")

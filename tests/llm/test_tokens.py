@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import byte_bpe, packing, token_files
-from ledgerlens.llm.vocabulary import vocabulary_file
+from ledgerlens.llm.vocabulary import file_encoder, vocabulary_file
 from ledgerlens.sources.tables import work_root
 
 
@@ -20,6 +20,16 @@ def _ids(name, texts):
     return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch([t or "" for _, t in texts], add_special_tokens=False)]
 
 
+def test_plain_texts_of_any_shape_have_the_library_ids():
+    draw = np.random.default_rng(21)
+    parts = ["word", "Été", "IT'S", "don't", "'s", "'", " ", "  ", "\n", "\n\n", "42", "7", ".", "--", "({", "x1y2", "<|endoftext|>", "ß", "\t", "…"]
+    texts = [(0, "".join(draw.choice(parts[: len(parts) - 2 * (i % 2)], draw.integers(0, 25)))) for i in range(1500)]
+    want = [ids.tobytes() for ids in _ids("byte_bpe_50k.json", texts)]
+    assert file_encoder(vocabulary_file("byte_bpe_50k.json")).encode([t for _, t in texts]) == want
+    assert byte_bpe.codec(vocabulary_file("byte_bpe_50k.tiktoken")).encoder.encode([t for _, t in texts]) == want
+    want = [ids.tobytes() for ids in _ids("word_bpe_49k.json", texts)]
+    assert file_encoder(vocabulary_file("word_bpe_49k.json")).encode([t for _, t in texts]) == want
+
 
 def test_token_file_returns_all_ids_in_order(spark, docs, texts):
     path = f"{work_root(spark)}/{uuid.uuid4().hex}"
