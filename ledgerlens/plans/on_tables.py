@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and ``root``, the folder holding the
 Parquet tables (``spend_txns.parquet`` and the side tables), and returns a
-lazy DataFrame with the query's columns. They are the entry points a
+DataFrame with the query's columns, lazy but for rows that are stored first. They are the entry points a
 scheduler calls; the operators they compose live in ``ledgerlens.operators``.
 """
 
@@ -25,6 +25,7 @@ from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
 from ledgerlens.operators import trend as T
 from ledgerlens.sources.ledger import LEDGER_COLUMNS, load_clean_ledger, read_table
+from ledgerlens.sources.tables import written_once
 
 ACCOUNT = ("account_id",)
 
@@ -169,16 +170,25 @@ def days_until_budget_exceeded(spark: SparkSession, root: str) -> DataFrame:
 # Anomalies
 
 
+# What a transaction's score is worked out from and shown with.
+SCORED = ("category", "vendor", "amount")
+
+
+def _stored_ledger(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The clean ledger for queries that use its rows twice: read and de-duplicated once, then stored."""
+    return written_once(load_clean_ledger(spark, root).select("transaction_id", "account_id", "date", *columns), "clean")
+
+
 def transaction_scores(spark: SparkSession, root: str) -> DataFrame:
-    return N.transaction_scores(load_clean_ledger(spark, root), ACCOUNT)
+    return N.transaction_scores(_stored_ledger(spark, root, *SCORED), ACCOUNT)
 
 
 def transaction_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return N.transaction_anomalies(load_clean_ledger(spark, root), ACCOUNT, threshold=2.5)
+    return N.transaction_anomalies(_stored_ledger(spark, root, *SCORED), ACCOUNT, threshold=2.5)
 
 
 def top_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return N.top_anomalies(load_clean_ledger(spark, root), ACCOUNT, k=10)
+    return N.top_anomalies(_stored_ledger(spark, root, *SCORED), ACCOUNT, k=10)
 
 
 def daily_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +323,7 @@ def monthly_vs_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return R.join_calendar(load_clean_ledger(spark, root)).select(
+    return R.join_calendar(_stored_ledger(spark, root)).select(
         "transaction_id", "account_id", "date", "year", "month_no", "month"
     )
 

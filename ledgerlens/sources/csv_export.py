@@ -47,15 +47,13 @@ def write_account_csv(ledger: DataFrame, path: str, partitions: int | None = Non
     Rows are range-partitioned on (account, date, id) and sorted inside each
     task, so a large account spreads over several files whose names follow
     the row order, each with its own header; no account is forced into one
-    task. ``path`` must not exist yet.
+    task. Without ``partitions`` Spark sizes the ranges by their bytes.
+    ``path`` must not exist yet.
     """
     cols = ["account_id", *CSV_COLUMNS]
-    n = partitions or ledger.sparkSession.sparkContext.defaultParallelism
-    ordered = (
-        ledger.select(*cols)
-        .repartitionByRange(n, "account_id", "date", "transaction_id")
-        .sortWithinPartitions("account_id", "date", "transaction_id")
-    )
+    order = ["account_id", "date", "transaction_id"]
+    ranges = [partitions, *order] if partitions else order
+    ordered = ledger.select(*cols).repartitionByRange(*ranges).sortWithinPartitions(*order)
     (
         ordered.write.mode("errorifexists")
         .partitionBy("account_id")
@@ -83,8 +81,8 @@ def read_ledger_csv(spark, path: str) -> DataFrame:
     """Read CSV folders written by ``write_account_csv`` with declared types.
 
     ``account_id`` comes from the folder names. An empty field reads as
-    NULL. Quoted fields may hold line breaks, so each file is parsed whole;
-    files stay small because every write task produces its own.
+    NULL. Quoted fields may hold line breaks, so each file is parsed whole by
+    one task; a file holds at most one range of the writer.
     """
     return (
         spark.read.schema(CSV_SCHEMA)

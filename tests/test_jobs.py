@@ -211,3 +211,28 @@ def test_csv_roundtrip_job_gives_back_the_ledger(spark, odd_root):
     got = sorted((tuple(r) for r in J.csv_roundtrip(spark, odd_root).collect()), key=key)
     want = sorted((tuple(r) for r in load_clean_ledger(spark, odd_root).select("account_id", *CSV_COLUMNS).collect()), key=key)
     assert got == want and got
+
+
+def test_export_writes_every_account_in_order(spark, small_root):
+    lines = J.export_ledger_csv(spark, small_root)
+    clean = load_clean_ledger(spark, small_root)
+    assert lines.count() == clean.count()
+    newest = sorted(J._list(spark, f"{(folder := J.job_folder(spark, 'export_ledger_csv', small_root))}/csv"), key=lambda v: int(v[2:]))[-1]
+    found = spark.read.text(f"{folder}/csv/{newest}").select("value", "account_id", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"))
+    files: dict[tuple, list[str]] = {}
+    for r in found.orderBy("account_id", "file", "at").collect():
+        files.setdefault((r.account_id, r.file), []).append(r.value)
+    assert all(text[0] == csv_export.HEADER for text in files.values())
+    written = [(account, *line.split(",")[1::-1]) for (account, _), text in files.items() for line in text[1:]]
+    expected = [(r.account_id, str(r.date), r.transaction_id) for r in clean.orderBy("account_id", "date", "transaction_id").collect()]
+    assert written == expected
+
+
+def test_forecast_report_totals_its_categories(spark, small_root):
+    totals = J.forecast_report(spark, small_root)
+    parts = J.latest_table(spark, small_root, "forecast_report", "category_forecast")
+    sums = parts.groupBy("account_id", "h").agg(F.sum("point").alias("sum"))
+    both = totals.join(sums, ["account_id", "h"])
+    assert both.count() == totals.count() == sums.count() > 0
+    assert both.filter(F.abs(F.col("point") - F.col("sum")) > 1e-6).isEmpty()
+    assert J.latest_table(spark, small_root, "forecast_report", "composition").count() == parts.count()
