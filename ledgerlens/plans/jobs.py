@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomalies as N
 from ledgerlens.operators import forecasting as FC
+from ledgerlens.operators import habits as H
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import trend as T
-from ledgerlens.sources import batches, changes, csv_export, statements, unified
+from ledgerlens.sources import batches, changes, csv_export, history, statements, unified
 from ledgerlens.sources.budgets import upsert_current_budgets
 from ledgerlens.sources.ledger import LEDGER_COLUMNS, clean_ledger, load_clean_ledger, read_table
 from ledgerlens.sources.tables import job_folder, latest_path, write_snapshot
@@ -64,6 +65,30 @@ def unify_ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(unified.write_unified_ledger(spark, *sources, f"{folder}/ledger"))
 
 
+def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each transaction with its time; return the table."""
+    folder = job_folder(spark, "transaction_history", root)
+    versions = history.transaction_history(read_table(spark, root, "spend_txns"), read_table(spark, root, "txn_changes"))
+    return spark.read.parquet(write_snapshot(versions, f"{folder}/history"))
+
+
+def repair_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean ledger with standard categories; return what became of each one."""
+    folder = job_folder(spark, "repair_categories", root)
+    repaired = H.repair_categories(_persisted_clean(spark, root, folder), read_table(spark, root, "category_vendors"))
+    table = spark.read.parquet(write_snapshot(repaired, f"{folder}/ledger"))
+    return table.select("transaction_id", "account_id", "stored", "category", "source")
+
+
+def learn_seasonal_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Write the learned multipliers as a table of rules; return them beside those in use."""
+    folder = job_folder(spark, "learn_seasonal_rules", root)
+    learned = H.learn_seasonal_rules(load_clean_ledger(spark, root), read_table(spark, root, "seasonal_rules"))
+    table = spark.read.parquet(write_snapshot(learned, f"{folder}/learned"))
+    write_snapshot(table.select("category", "month_no", "multiplier"), f"{folder}/seasonal_rules")
+    return table
+
+
 def export_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write one headed CSV folder per account; return each row's CSV line."""
     folder = job_folder(spark, "export_ledger_csv", root)
@@ -192,6 +217,9 @@ __all__ = [
     "apply_txn_changes",
     "ingest_statement_files",
     "unify_ledger",
+    "transaction_history",
+    "repair_categories",
+    "learn_seasonal_rules",
     "export_ledger_csv",
     "current_category_budgets",
     "spending_report",

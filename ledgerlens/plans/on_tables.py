@@ -15,6 +15,7 @@ from ledgerlens.operators import anomalies as N
 from ledgerlens.operators import backtest as B
 from ledgerlens.operators import budget_history as H
 from ledgerlens.operators import forecasting as FC
+from ledgerlens.operators import habits as A
 from ledgerlens.operators import measures as M
 from ledgerlens.operators import merchants as V
 from ledgerlens.operators import prepare as P
@@ -353,3 +354,7 @@ def restatement_report(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return B.forecast_backtest(S.modelled_series(load_clean_ledger(spark, root), ACCOUNT), ACCOUNT)
+
+
+def recurring_charges(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
+    return A.recurring_charges(_stored_ledger(spark, root, "vendor", "amount"), ACCOUNT, min_months)

@@ -1,4 +1,4 @@
-"""Budget history, merchants, restatements, the unified ledger, the single-ledger report and the backtest."""
+"""Budget history, merchants, corrections, habits, the unified ledger, the single-ledger report and the backtest."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import backtest, budget_history, merchants, restatement, smoothing, trend
+from ledgerlens.operators import backtest, budget_history, habits, merchants, restatement, smoothing, trend
 from ledgerlens.plans import jobs, on_tables
-from ledgerlens.sources import unified
+from ledgerlens.sources import history, unified
 from ledgerlens.sources.changes import apply_changes
 from ledgerlens.sources.ledger import load_clean_ledger, read_table
 from tests.compare import assert_same_rows
@@ -22,6 +22,10 @@ CASES = [
     (on_tables.merchant_spend, merchants.MERCHANT_SPEND_SQL, ["account_id", "merchant"]),
     (on_tables.restatement_report, restatement.RESTATEMENT_SQL, ["account_id", "month", "category"]),
     (jobs.unify_ledger, unified.UNIFY_LEDGER_SQL, ["transaction_id"]),
+    (jobs.transaction_history, history.TRANSACTION_HISTORY_SQL, ["transaction_id", "valid_from"]),
+    (jobs.repair_categories, habits.REPAIR_CATEGORIES_SQL, ["transaction_id"]),
+    (jobs.learn_seasonal_rules, habits.LEARN_SEASONAL_RULES_SQL, ["category", "month_no"]),
+    (on_tables.recurring_charges, habits.RECURRING_CHARGES_SQL, ["account_id", "vendor", "amount", "first_month"]),
     (jobs.single_ledger_report, trend.PLAN_AND_TREND_SQL, ["month"]),
 ]
 
@@ -87,6 +91,13 @@ def test_deltas_add_up_to_the_change_in_spend(spark, odd_root):
     assert delta == total(apply_changes(before, feed).filter("date is not null")) - total(before) != 0
 
 
+def test_open_versions_are_the_ledger_after_all_changes(spark, odd_root):
+    feed = read_table(spark, odd_root, "txn_changes")
+    now = jobs.transaction_history(spark, odd_root).filter("valid_to is null").drop("valid_to").withColumnRenamed("valid_from", "loaded_at")
+    after = apply_changes(load_clean_ledger(spark, odd_root), feed).select(*now.columns)
+    assert now.count() == after.count() and now.exceptAll(after).count() == 0
+
+
 def test_unified_ledger_is_the_same_after_a_rerun(spark, small_root):
     first, second = jobs.unify_ledger(spark, small_root), jobs.unify_ledger(spark, small_root)
     assert first.inputFiles() != second.inputFiles()
