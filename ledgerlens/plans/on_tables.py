@@ -18,6 +18,7 @@ from ledgerlens.operators import forecasting as FC
 from ledgerlens.operators import habits as A
 from ledgerlens.operators import measures as M
 from ledgerlens.operators import merchants as V
+from ledgerlens.operators import peers as W
 from ledgerlens.operators import prepare as P
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import restatement as C
@@ -358,3 +359,7 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def recurring_charges(spark: SparkSession, root: str, min_months: int = 3) -> DataFrame:
     return A.recurring_charges(_stored_ledger(spark, root, "vendor", "amount"), ACCOUNT, min_months)
+
+
+def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return W.peer_comparison(load_clean_ledger(spark, root), read_table(spark, root, "accounts"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import backtest, budget_history, habits, merchants, restatement, smoothing, trend
+from ledgerlens.operators import backtest, budget_history, habits, merchants, peers, restatement, smoothing, trend
 from ledgerlens.plans import jobs, on_tables
 from ledgerlens.sources import history, unified
 from ledgerlens.sources.changes import apply_changes
@@ -26,6 +26,7 @@ CASES = [
     (jobs.repair_categories, habits.REPAIR_CATEGORIES_SQL, ["transaction_id"]),
     (jobs.learn_seasonal_rules, habits.LEARN_SEASONAL_RULES_SQL, ["category", "month_no"]),
     (on_tables.recurring_charges, habits.RECURRING_CHARGES_SQL, ["account_id", "vendor", "amount", "first_month"]),
+    (on_tables.peer_comparison, peers.PEER_COMPARISON_SQL, ["account_id", "category", "month"]),
     (jobs.single_ledger_report, trend.PLAN_AND_TREND_SQL, ["month"]),
 ]
 
@@ -91,6 +92,14 @@ def test_deltas_add_up_to_the_change_in_spend(spark, odd_root):
     assert delta == total(apply_changes(before, feed).filter("date is not null")) - total(before) != 0
 
 
+def test_peers_without_spend_count_as_zero(spark):
+    spent = {1: "-5", 2: "10", 3: "10", 4: "30", 5: None, 6: None}
+    rows = [(i, "2024-01-03", "Dining" if a else "Books", "x", a or "1") for i, a in spent.items()]
+    accounts = spark.createDataFrame([(i, "student") for i in spent], "account_id long, segment string")
+    got = {r.account_id: (r.peers, r.peer_median, r.below) for r in peers.peer_comparison(ledger(spark, rows), accounts).filter("category = 'Dining'").collect()}
+    assert got == {1: (6, 5.0, 0), 2: (6, 5.0, 3), 3: (6, 5.0, 3), 4: (6, 5.0, 5)}
+
+
 def test_open_versions_are_the_ledger_after_all_changes(spark, odd_root):
     feed = read_table(spark, odd_root, "txn_changes")
     now = jobs.transaction_history(spark, odd_root).filter("valid_to is null").drop("valid_to").withColumnRenamed("valid_from", "loaded_at")
