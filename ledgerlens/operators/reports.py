@@ -21,10 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import (
-    WEEKDAYS,
     month_key,
     month_label,
-    month_spine,
     month_start,
     weekday_name,
     weekday_no,
@@ -518,11 +516,6 @@ def weekday_heatmap(df: DataFrame, keys: Keys = ACCOUNT, agg: str = "mean") -> D
     return out
 
 
-def pivot_weekdays(heatmap: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
-    """Wide view of a heatmap: one row per category, one column per weekday."""
-    return heatmap.groupBy(*keys, "category").pivot("weekday", WEEKDAYS).agg(F.first("value"))
-
-
 _WEEKDAY_HEATMAP_SQL = """
 , cells AS (
   SELECT account_id, category, CAST(isodow(date) AS INTEGER) AS weekday_no, {agg} AS v
@@ -686,12 +679,6 @@ WHERE rank <= 10
 )
 
 
-def month_spine_per_ledger(df: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
-    """Every month start from each ledger's first to last month with rows."""
-    b = df.groupBy(*keys).agg(month_start(F.min("date")).alias("lo"), month_start(F.max("date")).alias("hi"))
-    return b.select(*keys, month_spine("lo", "hi").alias("month"))
-
-
 __all__ = [
     "LEDGER_COLUMNS",
     "with_calendar",
@@ -710,12 +697,10 @@ __all__ = [
     "budget_vs_actual",
     "weekday_of",
     "weekday_heatmap",
-    "pivot_weekdays",
     "payment_method_summary",
     "daily_totals",
     "ledger_summary",
     "category_summary",
     "slicer_options",
     "top_vendors",
-    "month_spine_per_ledger",
 ]

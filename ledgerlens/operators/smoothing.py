@@ -231,11 +231,6 @@ def _ses_normal_equations(y: Column, alpha: float | Column, finish) -> Column:
     return F.aggregate(y, ses_start(), ses_step(_lit(alpha)), finish)
 
 
-def ses_initial_level(y: Column, alpha: float | Column) -> Column:
-    """Least-squares initial level of level-only smoothing for a fixed weight."""
-    return _ses_normal_equations(y, alpha, lambda acc: F.try_divide(acc["spr"], F.nullif(acc["spp"], F.lit(0.0))))
-
-
 def ses_candidate(y: Column, alpha: Column) -> Column:
     """The fields of ``holt_candidate`` at the best initial level, with ``beta`` and ``trend0`` 0."""
     def finish(acc: Column) -> Column:
@@ -254,11 +249,6 @@ def ses_candidate(y: Column, alpha: Column) -> Column:
     return _ses_normal_equations(y, alpha, finish)
 
 
-def ses_run(y: Column, alpha: float | Column, level0: Column) -> Column:
-    """Level-only recurrence from ``level0``: final ``level``, ``sse``, ``fitted``."""
-    return holt_run(y, alpha, F.lit(0.0), level0, F.lit(0.0))
-
-
 # ---------------------------------------------------------------------------
 # Fits
 # ---------------------------------------------------------------------------

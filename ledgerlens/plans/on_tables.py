@@ -9,7 +9,6 @@ scheduler calls; the operators they compose live in ``ledgerlens.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomalies as N
 from ledgerlens.operators import backtest as B
