@@ -8,6 +8,7 @@ table with an answer worked out directly from the rows.
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.ledger import LEDGER_SCHEMA, clean_ledger, read_table
-from ledgerlens.streaming import alerts, ingest, totals
+from ledgerlens.streaming import alerts, ingest, sinks, totals
 from ledgerlens.streaming.arrivals import read_landing
 
 D = dt.date
@@ -127,6 +128,38 @@ def test_budget_alert_fires_once_across_deliveries(spark, deliveries):
     }
 
 
+def _brute_force_budget_alerts(rows):
+    spent, budget, out = {}, {}, {}
+    for tid, acct, date, cat, _, amount, _, allocated, loaded in sorted(rows, key=lambda r: (r[8], r[0])):
+        cell = (acct, cat, date.replace(day=1))
+        spent[cell] = spent.get(cell, 0) + amount
+        if allocated is not None:
+            budget[cell] = max(budget.get(cell, allocated), allocated)
+        if cell not in out and cell in budget and spent[cell] > budget[cell]:
+            out[cell] = (tid, loaded, spent[cell], budget[cell])
+    return out
+
+
+def test_budget_alerts_match_brute_force_with_refunds_and_raised_budgets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ALL_ROWS_EVERY", 2)
+    # Made-up amounts: refunds take spend back under a budget that itself moves or is missing.
+    draw = random.Random(5)
+    rows = [
+        row(f"t{i:03d}", draw.choice([1, 1, 1, 2]), D(2024, draw.choice([1, 2]), 3), draw.choice(["Dining", "Books"]),
+            draw.choice([-60, -5, 0, 10, 30, 45]), draw.choice([None, None, 60, 90, 140]), T(2024, 3, 1 + i // 12, i % 3))
+        for i in range(240)
+    ]
+    for number, first in enumerate(range(0, 240, 60)):
+        batch = (
+            spark.createDataFrame(rows[first : first + 60], LEDGER_SCHEMA).withColumn("month", F.trunc("date", "month"))
+        )
+        alerts.store_budget_alerts(batch, str(tmp_path), number)
+        alerts.store_budget_alerts(batch, str(tmp_path), number)  # replayed after a failure
+    got = {(r.account_id, r.category, r.month): tuple(r)[3:] for r in alerts.read_budget_alerts(spark, str(tmp_path)).collect()}
+    want = _brute_force_budget_alerts(rows)
+    assert got == want and len(want) > 3
+
+
 def _brute_force_scores(rows, fixed=("Rent", "Utilities", "Subscriptions"), threshold=2.5):
     seen, out = {}, {}
     for r in sorted(rows, key=lambda r: (r[8], r[0])):
