@@ -2,32 +2,52 @@
 
 A vector is cut into segments. From their means and deviations alone follows
 a bound on the inner product of two vectors, which is the lower bound on
-their distance in another form. Bounds from a few long segments rule out most
-candidates, bounds from shorter ones most of the rest; only survivors are
+their distance in another form. All vectors are first turned alike, which
+leaves inner products as they are, so that the leading components tell most.
+Coarse segments rule out some candidates; each finer resolution splits the
+leading part into single components and rules out more. Only survivors are
 multiplied out. No candidate that could be among the best is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import map_rows, read
+from ledgerlens.sources.tables import work_root
 
-# Segments of each resolution, coarse to fine.
-RESOLUTIONS = (2, 8, 16)
+# Share of leading components that are segments of their own at each resolution, coarse to fine.
+RESOLUTIONS = (0.0, 0.5, 0.75)
+# Segments that the other components are cut into.
+SEGMENTS = 4
 SCALE = 256
 # Queries that are sent to all tasks at once.
 BLOCK = 8192
 _TILE = 512
 
 
-def statistics(x: np.ndarray, segments: int) -> np.ndarray:
-    """Means and deviations of each row's segments, weighted so that their products add up to the bound."""
-    parts = x.reshape(len(x), segments, -1)
-    size = np.sqrt(parts.shape[2])
-    return np.concatenate([parts.mean(2) * size, parts.std(2) * size], 1)
+def leading_axes(x: np.ndarray) -> np.ndarray:
+    """A rotation that puts the directions in which the rows of ``x`` reach furthest first."""
+    x = x / np.maximum(1.0, np.abs(x).max(1, initial=0))[:, None]
+    return np.linalg.eigh(x.T @ x)[1][:, ::-1]
+
+
+def statistics(x: np.ndarray, alone: float) -> np.ndarray:
+    """Means and deviations of each row's segments, weighted so that their products add up to the bound.
+
+    The leading share ``alone`` of the components are segments of one, whose mean is all there is to know.
+    """
+    lead = int(alone * x.shape[1])
+    parts = [x[:, :lead]]
+    for segment in np.array_split(x[:, lead:], SEGMENTS, axis=1):
+        if segment.shape[1]:
+            size = np.sqrt(segment.shape[1])
+            parts += [segment.mean(1, keepdims=True) * size, segment.std(1, keepdims=True) * size]
+    return np.concatenate(parts, 1)
 
 
 def _matrix(vectors: list[list[float]], width: int) -> np.ndarray:
@@ -41,15 +61,17 @@ def _matrix(vectors: list[list[float]], width: int) -> np.ndarray:
 class Best:
     """The best ``k`` candidates so far of each query: highest score first, ties to the smaller id."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.ids, self.vectors, self.k = ids, vectors, k
-        self.levels = [statistics(vectors, s) for s in RESOLUTIONS]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int):
+        self.ids, self.vectors, self.axes, self.k = ids, vectors, axes, k
+        self.levels = [statistics(vectors @ axes, share) for share in RESOLUTIONS]
+        self.multiplied = 0
         self.norms = np.sqrt((vectors**2).sum(1))
         self.scores = np.full((len(ids), k), -np.inf)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def _take(self, query: np.ndarray, vec: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
         """Multiply out the pairs (query, vec) and keep the best."""
+        self.multiplied += len(query)
         scores = np.concatenate(
             [np.einsum("ij,ij->i", self.vectors[query[i : i + 50_000]], x[vec[i : i + 50_000]]) for i in range(0, len(query), 50_000)]
             or [np.zeros(0)]
@@ -65,7 +87,7 @@ class Best:
 
     def offer(self, ids: np.ndarray, x: np.ndarray) -> None:
         """Compare all queries with the candidates ``x``."""
-        levels = [statistics(x, s) for s in RESOLUTIONS]
+        levels = [statistics(x @ self.axes, share) for share in RESOLUTIONS]
         norms = np.sqrt((x**2).sum(1))
         for lo in range(0, len(self.ids), _TILE):
             tile = slice(lo, lo + _TILE)
@@ -81,16 +103,14 @@ class Best:
                 self._take(query[usable] + lo, near.ravel()[usable], ids, x)
                 own[query, near.ravel()] = True
             least = self.scores[tile, -1]
-            query, vec = np.nonzero((self.levels[0][tile] @ levels[0].T + slack >= least[:, None]) & ~own)
-            for mine, theirs in zip(self.levels[1:], levels[1:], strict=True):
-                keep = [
-                    np.einsum("ij,ij->i", mine[lo + query[i : i + 100_000]], theirs[vec[i : i + 100_000]])
-                    + slack[query[i : i + 100_000], vec[i : i + 100_000]]
-                    >= least[query[i : i + 100_000]]
-                    for i in range(0, len(query), 100_000)
-                ]
-                kept = np.concatenate(keep or [np.zeros(0, bool)])
-                query, vec = query[kept], vec[kept]
+            left = np.arange(len(ids))
+            for mine, theirs in zip(self.levels, levels, strict=True):
+                # Candidates that no query of the tile can want any more are left out of finer bounds.
+                possible = (mine[tile] @ theirs[left].T + slack[:, left] >= least[:, None]) & ~own[:, left]
+                wanted = possible.any(0)
+                left, possible = left[wanted], possible[:, wanted]
+            query, vec = np.nonzero(possible)
+            vec = left[vec]
             if len(query):
                 self._take(query + lo, vec, ids, x)
 
@@ -110,14 +130,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = asked.dropDuplicates(["vec_id"])
     number, widest = asked.agg(F.count("*"), F.max(F.size("embedding"))).first()
     widest = max(widest or 0, rows.agg(F.max(F.size("embedding"))).first()[0] or 0)
-    width = max(1, -(-widest // max(RESOLUTIONS))) * max(RESOLUTIONS)
+    width = max(1, widest)
     blocks = max(1, -(-number // BLOCK))
-    schema, found = "query_id long, vec_id long, score long", None
+    schema = "query_id long, vec_id long, score long"
+    path = f"{work_root(vectors.sparkSession)}/ledgerlens/nearest/{uuid.uuid4().hex}"
     for block in range(blocks):
         # About BLOCK queries, however many there are in all.
         part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
         ids = np.array([r[0] for r in part], np.int64)
-        shared = vectors.sparkSession.sparkContext.broadcast((ids, _matrix([r[1] for r in part], width).astype(np.float64)))
+        matrix = _matrix([r[1] for r in part], width)
+        shared = vectors.sparkSession.sparkContext.broadcast((ids, matrix, leading_axes(matrix)))
 
         def make(shared=shared):
             best = Best(*shared.value, k)
@@ -133,8 +155,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             step.finish = finish
             return step
 
-        here = map_rows(rows, make, schema, rows=4096)
-        found = here if found is None else found.union(here)
+        # One block after the other, so that neither the plan nor what is sent to the tasks grows with the queries.
+        map_rows(rows, make, schema, rows=4096).write.mode("append").parquet(path)
+        shared.unpersist()
+    found = vectors.sparkSession.read.schema(schema).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -39,7 +39,8 @@ def test_every_member_stands_alone():
     assert [gzip.decompress(out.getvalue()[at : at + n]) for at, n, _ in index] == raw
 
 
-def test_search_equals_all_products(spark):
+def test_search_equals_all_products(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 4)  # several blocks of queries
     draw = np.random.default_rng(8)
     x = np.round(draw.normal(0, 0.2, (400, 20)), 1)
     rows = [(int(i), v.tolist()) for i, v in enumerate(x)]
@@ -53,3 +54,16 @@ def test_search_equals_all_products(spark):
         want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
     assert {tuple(r) for r in got} == want and len(got) == len(want)
     assert search.nearest(vectors.limit(0), vectors.limit(0)).isEmpty()
+
+
+def test_bounds_reject_most_pairs_and_never_a_best_one():
+    draw = np.random.default_rng(3)
+    x = np.floor(256 * draw.normal(0, 0.125, (6000, 64)))
+    ids = np.arange(len(x))
+    best = search.Best(ids[:100], x[:100], search.leading_axes(x[:100]), 5)
+    for lo in range(0, len(x), 2000):
+        best.offer(ids[lo : lo + 2000], x[lo : lo + 2000])
+    scores = x[:100] @ x.T
+    scores[ids[:100], ids[:100]] = -np.inf
+    assert (np.sort(best.scores) == np.sort(scores)[:, -5:]).all()
+    assert best.multiplied < 0.1 * scores.size
