@@ -26,6 +26,9 @@ FACTORS = 4
 # A term takes part if this many labelled texts hold it and the labels differ by this much (likelihood ratio).
 LEAST_TEXTS = 3
 LEAST_RATIO = 8.0
+# A term that tells less by itself, but this much, takes part if a pair tells this much more than either of its terms.
+LEANING_RATIO = 0.5
+PAIR_RATIO = 20.0
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -53,20 +56,40 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(z, -40, 40))))
 
 
+def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return 2 * seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+
+
 def _telling(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms whose share differs between toxic and other texts beyond chance."""
+    """Terms whose share differs between toxic and other texts beyond chance, alone or beside another term."""
     found, which = np.unique(np.concatenate(texts), return_inverse=True)
     toxic = np.bincount(which, np.repeat(labels, [len(t) for t in texts]), len(found))
     total = np.bincount(which, minlength=len(found)).astype(float)
     rate, n = labels.mean(), len(labels)
-
-    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
-
     cells = ((toxic, total * rate), (total - toxic, total * (1 - rate)))
-    ratio = 2 * sum(part(s, e) for s, e in cells)
     absent = ((labels.sum() - toxic, (n - total) * rate), (n - labels.sum() - total + toxic, (n - total) * (1 - rate)))
-    return found[(total >= LEAST_TEXTS) & (ratio + 2 * sum(part(s, e) for s, e in absent) >= LEAST_RATIO)]
+    ratio = sum(_surprise(s, e) for s, e in (*cells, *absent))
+    alone = (total >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)
+    leaning = np.flatnonzero((toxic >= LEAST_TEXTS) & (ratio >= LEANING_RATIO) & (toxic > total * rate))
+    alone[leaning[_in_telling_pairs(texts, labels, found[leaning], toxic[leaning] / total[leaning])]] = True
+    return found[alone]
+
+
+def _in_telling_pairs(texts: list[np.ndarray], labels: np.ndarray, known: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Which of the ``known`` terms belong to a pair whose texts are toxic far more often than those of either term."""
+    both = np.zeros((2, len(known), len(known)), np.float32)
+    for label in (0, 1):
+        chosen = np.flatnonzero(labels == label)
+        for lo in range(0, len(chosen), 1024):
+            held = np.stack([np.isin(known, texts[i], assume_unique=True) for i in chosen[lo : lo + 1024]]).astype(np.float32)
+            both[label] += held.T @ held
+    telling = np.zeros(len(known), bool)
+    for i, rate in enumerate(rates):
+        clean, toxic = both[:, i].astype(float)
+        either = np.maximum(rate, rates)
+        more = _surprise(toxic, (clean + toxic) * either) + _surprise(clean, (clean + toxic) * (1 - either))
+        telling[i] = ((toxic > (clean + toxic) * either) & (more >= PAIR_RATIO)).any()
+    return telling
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 40, rate: float = 0.3, decay: float = 1e-5) -> Machine:
