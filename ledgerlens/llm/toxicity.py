@@ -28,7 +28,7 @@ LEAST_TEXTS = 3
 LEAST_RATIO = 8.0
 # A term that tells less by itself, but this much, takes part if a pair tells this much more than either of its terms.
 LEANING_RATIO = 0.5
-PAIR_RATIO = 20.0
+PAIR_RATIO = 30.0
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -77,18 +77,22 @@ def _telling(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 def _in_telling_pairs(texts: list[np.ndarray], labels: np.ndarray, known: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """Which of the ``known`` terms belong to a pair whose texts are toxic far more often than those of either term."""
-    both = np.zeros((2, len(known), len(known)), np.float32)
-    for label in (0, 1):
-        chosen = np.flatnonzero(labels == label)
-        for lo in range(0, len(chosen), 1024):
-            held = np.stack([np.isin(known, texts[i], assume_unique=True) for i in chosen[lo : lo + 1024]]).astype(np.float32)
-            both[label] += held.T @ held
     telling = np.zeros(len(known), bool)
-    for i, rate in enumerate(rates):
-        clean, toxic = both[:, i].astype(float)
-        either = np.maximum(rate, rates)
-        more = _surprise(toxic, (clean + toxic) * either) + _surprise(clean, (clean + toxic) * (1 - either))
-        telling[i] = ((toxic > (clean + toxic) * either) & (more >= PAIR_RATIO)).any()
+    if not len(known):
+        return telling
+    places = [np.searchsorted(known, t).clip(max=len(known) - 1) for t in texts]
+    held = [at[known[at] == t].astype(np.int32) for at, t in zip(places, texts, strict=True)]
+    size = np.array([len(at) for at in held])
+    term, text = np.concatenate(held), np.repeat(np.arange(len(held), dtype=np.int32), size)
+    ends = np.cumsum(np.bincount(term, minlength=len(known)))
+    for i, with_term in enumerate(np.split(text[np.argsort(term, kind="stable")], ends[:-1])):
+        # All terms beside this one, text by text, so that no table of all pairs is held.
+        beside = np.concatenate([held[j] for j in with_term])
+        both = np.bincount(beside, minlength=len(known)).astype(float)
+        toxic = np.bincount(beside, np.repeat(labels[with_term], size[with_term]), len(known))
+        either = np.maximum(rates[i], rates)
+        more = _surprise(toxic, both * either) + _surprise(both - toxic, both * (1 - either))
+        telling[i] = ((toxic > both * either) & (more >= PAIR_RATIO)).any()
     return telling
 
 
