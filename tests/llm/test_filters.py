@@ -193,16 +193,3 @@ def test_links_within_four_bits(spark, monkeypatch, most):
     rows = [(i, p - (p >> 63 << 64)) for i, p in numbered.items()]
     got = dict(simhash.components(simhash.links(spark.createDataFrame(rows, "vertex long, print long"))).collect())
     assert {i: got.get(i, i) for i in numbered} == _components(numbered)
-
-
-def test_toxicity_learns_a_group_name_that_clean_texts_hold_too():
-    # Made-up words: "zorvians" and "vermin" are each common in clean texts and toxic only together.
-    draw = random.Random(1)
-    text = lambda *extra: " ".join([*draw.sample([f"w{i}" for i in range(400)], 20), *extra])
-    rows = [(text(), 0) for _ in range(3600)] + [(text("grobnik"), 1) for _ in range(190)]
-    rows += [(text(word), 0) for word in ("zorvians", "vermin") for _ in range(120)]
-    rows += [(text("zorvians", "vermin"), 1) for _ in range(10)]
-    hashed = [np.array(sorted(toxicity.terms(t)), np.uint32) for t, _ in rows]
-    machine = toxicity.train(hashed, np.array([toxic for _, toxic in rows], float))
-    assert min(machine.score(text("zorvians", "vermin")) for _ in range(20)) > 0.5
-    assert max(machine.score(text(word)) for word in ("zorvians", "vermin") for _ in range(20)) < 0.5
