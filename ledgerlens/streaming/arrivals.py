@@ -11,6 +11,9 @@ counts from when the row was worked off, not from when it arrived. No row is
 late by that clock, so a backlog may be worked off in any order and in any
 number of micro-batches without losing rows, and the state still holds only the
 ids of the last ``delay``.
+
+What a stream remembers is kept in RocksDB on the executors' disks, so it may
+outgrow their memory. A checkpoint begun with another store keeps that one.
 """
 
 from __future__ import annotations
@@ -22,6 +25,13 @@ from pyspark.sql.types import StructType
 
 # Column holding the arrival time as a zoned timestamp, which watermarks require.
 ARRIVED = "arrived"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One bound for all stores of an executor, not one for each.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting keys would look up each one again.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Column holding the start time of the micro-batch that a row is worked off in.
 _WORKED_OFF = "worked_off"
 
@@ -58,4 +68,16 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    try:
+        # A query takes its settings over when it starts; the session gets its own back.
+        for name, value in STATE_STORE.items():
+            conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
