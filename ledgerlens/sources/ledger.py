@@ -85,9 +85,11 @@ def clean_ledger(txns: DataFrame) -> DataFrame:
     Copies of a transaction are identical rows, so which copy survives does
     not matter. The validity filter runs first so it is pushed into the scan;
     the de-duplication shuffles on ``transaction_id``, which spreads evenly
-    even when one account holds a large share of the rows.
+    even when one account holds a large share of the rows. Rows are dealt out
+    first: copies are few, and looking for them in each input file would sort
+    all of it in memory.
     """
-    return txns.filter(is_valid()).dropDuplicates(["transaction_id"]).select(*LEDGER_COLUMNS)
+    return txns.filter(is_valid()).repartition("transaction_id").dropDuplicates(["transaction_id"]).select(*LEDGER_COLUMNS)
 
 
 def load_clean_ledger(spark: SparkSession, root: str) -> DataFrame:

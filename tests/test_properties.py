@@ -10,7 +10,7 @@ from ledgerlens.operators import measures as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
-from ledgerlens.sources.ledger import load_clean_ledger
+from ledgerlens.sources.ledger import LEDGER_SCHEMA, clean_ledger, load_clean_ledger
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +88,13 @@ def test_batch_plans_stay_in_the_jvm(ledger, build):
 def test_measures_read_the_ledger_once(ledger, build):
     # The analyzed plan names its tables whether or not they are cached.
     assert build(ledger)._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+
+
+def _plan(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_input_files_are_not_sorted_to_find_copies(spark):
+    plan = _plan(clean_ledger(spark.createDataFrame([], LEDGER_SCHEMA)))
+    dealt = max(at for at, line in enumerate(plan) if "Exchange" in line)
+    assert not [line for line in plan[dealt:] if "Sort" in line]
