@@ -30,10 +30,13 @@ def recurring_charges(df: DataFrame, keys: Keys = ACCOUNT, min_months: int = 3)
         .groupBy(*keys, comparable("vendor").alias("vendor"), "amount", month_start("date").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Most charges come in too few months; they leave before runs are gathered in memory.
+    own = Window.partitionBy(*charge)
+    may_run = months.withColumns({"place": F.row_number().over(own.orderBy("month")), "in_all": F.count(F.lit(1)).over(own)})
+    may_run = may_run.filter(F.col("in_all") >= min_months)
     # Months in a row have the same distance to their position.
-    number = F.year("month") * 12 + F.month("month")
-    run = number - F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
-    runs = months.withColumn("run", run).groupBy(*charge, "run").agg(
+    run = F.year("month") * 12 + F.month("month") - F.col("place")
+    runs = may_run.withColumn("run", run).groupBy(*charge, "run").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.sum("n").alias("charges"), F.count(F.lit(1)).alias("months")
     )
     kept = runs.filter((F.col("months") >= min_months) & (F.col("charges") < 2 * F.col("months")))

@@ -10,6 +10,7 @@ from ledgerlens.operators import measures as M
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import slices as D
 from ledgerlens.operators import smoothing as S
+from ledgerlens.operators.habits import recurring_charges
 from ledgerlens.sources.ledger import LEDGER_SCHEMA, clean_ledger, load_clean_ledger
 
 
@@ -98,3 +99,10 @@ def test_input_files_are_not_sorted_to_find_copies(spark):
     plan = _plan(clean_ledger(spark.createDataFrame([], LEDGER_SCHEMA)))
     dealt = max(at for at, line in enumerate(plan) if "Exchange" in line)
     assert not [line for line in plan[dealt:] if "Sort" in line]
+
+
+def test_charges_of_few_months_leave_before_runs_are_gathered(spark):
+    plan = _plan(recurring_charges(spark.createDataFrame([], LEDGER_SCHEMA)))
+    window = next(at for at, line in enumerate(plan) if "Window" in line)
+    gathered = max(at for at, line in enumerate(plan[:window]) if "Aggregate" in line)
+    assert [line for line in plan[gathered:window] if "Filter" in line]
