@@ -123,7 +123,8 @@ def bootstrap_intervals(
 
         draws = F.transform(F.sequence(F.lit(1), F.lit(n_boot)), pick)
         quant = _quantile_sorted
-    sorted_draws = F.array_sort(draws)
+    # sort_array compares numbers directly, array_sort through a function for every pair.
+    sorted_draws = F.sort_array(draws)
     with_draws = base.withColumn("_d", F.when(m > 0, sorted_draws))
     return with_draws.select(
         *keys,

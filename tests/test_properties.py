@@ -106,3 +106,9 @@ def test_charges_of_few_months_leave_before_runs_are_gathered(spark):
     window = next(at for at, line in enumerate(plan) if "Window" in line)
     gathered = max(at for at, line in enumerate(plan[:window]) if "Aggregate" in line)
     assert [line for line in plan[gathered:window] if "Filter" in line]
+
+
+def test_draws_are_sorted_as_numbers_not_by_a_function(spark):
+    fit = S.holt_fixed_fit(S.modelled_series(spark.createDataFrame([], LEDGER_SCHEMA)))
+    plan = "".join(_plan(FC.bootstrap_intervals(fit)))
+    assert "sort_array(transform" in plan and "array_sort(" not in plan
