@@ -148,7 +148,7 @@ def _stream(rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint
         finally:
             batch.unpersist()
 
-    return start(rows.writeStream.outputMode("append").foreachBatch(kept), checkpoint, available_now)
+    return start(rows.sparkSession, rows.writeStream.outputMode("append").foreachBatch(kept), checkpoint, available_now)
 
 
 def budget_alert_stream(arrivals: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

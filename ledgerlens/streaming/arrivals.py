@@ -59,8 +59,10 @@ def first_arrivals(stream: DataFrame, key: str = "transaction_id", delay: str =
     return stamped.withWatermark(_WORKED_OFF, delay).dropDuplicatesWithinWatermark([key]).drop(_WORKED_OFF)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, every: str = "1 minute") -> StreamingQuery:
-    """Start ``writer`` with its checkpoint.
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool = True, every: str = "1 minute"
+) -> StreamingQuery:
+    """Start ``writer``, whose stream was read in ``spark``, with its checkpoint.
 
     ``available_now`` works off everything that has landed and stops, which
     suits scheduled runs; otherwise the query keeps running, one micro-batch
@@ -68,7 +70,7 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    conf = SparkSession.active().conf
+    conf = spark.conf
     before = {name: conf.get(name, None) for name in STATE_STORE}
     try:
         # A query takes its settings over when it starts; the session gets its own back.

@@ -35,7 +35,7 @@ def ingest_ledger_stream(
     rows = first_arrivals(arrivals, delay=delay).withColumn("reason", invalid_reason())
     out = rows.select(*LEDGER_COLUMNS, "reason", _status("reason").alias("status"))
     writer = out.writeStream.format("parquet").outputMode("append").partitionBy("status").option("path", table)
-    return start(writer, checkpoint, available_now)
+    return start(arrivals.sparkSession, writer, checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -57,7 +57,7 @@ def ingest_statement_stream(lines: DataFrame, table: str, checkpoint: str, avail
     parsed = parse_lines(lines)
     out = parsed.select(*STATEMENT_COLUMNS, "line", "reason", _status("reason").alias("status"))
     writer = out.writeStream.format("parquet").outputMode("append").partitionBy("status").option("path", table)
-    return start(writer, checkpoint, available_now)
+    return start(lines.sparkSession, writer, checkpoint, available_now)
 
 
 def read_statement_stream(spark: SparkSession, table: str) -> DataFrame:

@@ -41,7 +41,7 @@ def daily_totals_stream(arrivals: DataFrame, table: str, checkpoint: str, availa
         write_batch_once(batch, table, batch_id)
 
     writer = daily.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, checkpoint, available_now)
+    return start(arrivals.sparkSession, writer, checkpoint, available_now)
 
 
 def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -79,6 +79,7 @@ def finalized_daily_totals_stream(
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("txns")
     ).select("account_id", F.to_date("event_time").alias("date"), "total", "txns")
     days = start(
+        arrivals.sparkSession,
         closed.writeStream.format("parquet").outputMode("append").option("path", table),
         f"{checkpoint}/days",
         available_now,
@@ -90,6 +91,7 @@ def finalized_daily_totals_stream(
         .select("transaction_id", "account_id", "date", "amount", "loaded_at")
     )
     late = start(
+        arrivals.sparkSession,
         late_rows.writeStream.format("parquet").outputMode("append").option("path", late_table),
         f"{checkpoint}/late",
         available_now,

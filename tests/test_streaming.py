@@ -106,10 +106,12 @@ def test_what_streams_remember_is_kept_on_disk_not_in_the_heap(spark, deliveries
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
     deliveries.land([row("a", 1, D(2024, 1, 5), "Dining", 10, None, T(2024, 1, 5, 20))])
-    query = totals.daily_totals_stream(deliveries.stream(), f"{deliveries.folder}/daily", f"{deliveries.folder}/ck")
-    run(query)
-    stores = [operator["customMetrics"] for progress in query.recentProgress for operator in progress["stateOperators"]]
-    assert stores and all("rocksdbPutCount" in metrics for metrics in stores)
+    jobs = totals.daily_totals_stream, alerts.budget_alert_stream, alerts.transaction_alert_stream, ingest.ingest_ledger_stream
+    for number, job in enumerate(jobs * 2):
+        query = job(deliveries.stream(), f"{deliveries.folder}/table{number}", f"{deliveries.folder}/ck{number}")
+        run(query)
+        stores = [operator["customMetrics"] for progress in query.recentProgress for operator in progress["stateOperators"]]
+        assert stores and all("rocksdbPutCount" in metrics for metrics in stores)
     assert spark.conf.get(provider) == before
 
 
