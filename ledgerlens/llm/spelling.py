@@ -11,6 +11,9 @@ Two things keep the frontier small. Each word also walks a trie of reversed
 words, so it starts halfway: any edit lies in the second half of one of the
 two. And edges span all letters up to the next node where paths part, so long
 words need few levels.
+
+All joins are merge joins. These tables take many times their stored size in
+memory, and Spark, which goes by the stored size, would broadcast some of them.
 """
 
 from __future__ import annotations
@@ -80,7 +83,7 @@ def _paths(words: DataFrame) -> DataFrame:
     steps = steps.withColumn("node", F.xxhash64("way", _from("letters", F.lit(0), F.col("at"))))
     following = _from("letters", F.col("at"), 1)
     parting = steps.groupBy("node").agg(F.min(following).alias("a"), F.max(following).alias("b")).filter("a < b").select("node")
-    return steps.join(parting, "node").groupBy("word", "way", "letters").agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("path"))
+    return steps.join(parting.hint("merge"), "node").groupBy("word", "way", "letters").agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("path"))
 
 
 def _edges(paths: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def neighbours(words: DataFrame) -> DataFrame:
     states = paths.select("word", "letters", first.at.alias("at"), first.node.alias("node"), F.lit(0).alias("edits"))
     found = []
     while True:
-        moved = states.join(edges, "node").select("word", "letters", "at", "child", "ends", F.inline(_moves()))
+        moved = states.join(edges.hint("merge"), "node").select("word", "letters", "at", "child", "ends", F.inline(_moves()))
         # A word that comes to its own end unchanged has met nobody.
         moved = moved.filter("ends is null or made = 1")
         level = written(
@@ -147,7 +150,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     now = written(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         on = now.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        further = written(now.join(on, "root", "left").select("word", "root", "further"), "roots")
+        further = written(now.join(on.hint("merge"), "root", "left").select("word", "root", "further"), "roots")
         if further.filter("further is not null").isEmpty():
             return now
         now = further.select("word", F.coalesce("further", "root").alias("root"))
@@ -165,14 +168,15 @@ def spelling_variants(docs: DataFrame, least_letters: int = 6, least: int = 5, t
     is empty.
     """
     words = written(word_counts(docs).filter((F.length("word") >= least_letters) & (F.col("n") >= least)), "words")
-    near = neighbours(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near_n = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
+    near = neighbours(words).join(near_n.hint("merge"), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     common = -F.col("best.less") >= times * F.col("n")
     known = written(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(common, F.col("best.near")).alias("form"), F.when(common, -F.col("best.less")).alias("form_n")
         ),
         "spellings",
     )
     roots = _roots(known.filter("form is not null"))
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from ledgerlens.llm import spelling
+from ledgerlens.llm.text import written
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -55,3 +56,14 @@ def test_forms_and_roots(spark):
 def test_odd_and_empty_tables(spark, docs):
     assert spelling.spelling_variants(docs.limit(0)).isEmpty()
     assert all(r.n >= 5 and len(r.word) >= 6 for r in spelling.spelling_variants(docs).collect())
+
+
+def test_no_step_broadcasts_a_table_of_words(spark, docs, monkeypatch, capsys):
+    def explained(df, purpose):
+        df.explain()
+        return written(df, purpose)
+
+    monkeypatch.setattr(spelling, "written", explained)
+    spelling.spelling_variants(docs, least_letters=3, least=2, times=2).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
