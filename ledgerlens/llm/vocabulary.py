@@ -4,8 +4,8 @@ Byte-pair tokenizers cut a text into short pieces first and merge bytes only
 inside a piece. A space before a visible character always starts a new
 piece, so a text can be cut there and every part encoded by itself. Words
 repeat, so remembering their ids saves most of the merging. Texts in plain
-Western letters are cut into the tokenizer's own pieces by a pattern, if the
-tokenizer cuts as the pattern does.
+Western letters are cut into the tokenizer's own pieces by a pattern, if one
+here cuts as the tokenizer does.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ _CUT = re.compile(r" (?=[!-~À-ɏ])")
 # Letters, then signs other than apostrophes: two pieces for every tokenizer here.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
-# The pieces of byte-level tokenizers in texts without other characters than those of _OTHER.
-_BYTE_PIECES = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|[ \n]+(?![^ \n])|[ \n]+"
+# The pieces of two kinds of tokenizers in texts without other characters than those of _OTHER:
+# with the space before each, and without white space and with single digits.
+_PIECES = (
+    re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[!-/:-@\[-`{-~]+|[ \n]+(?![^ \n])|[ \n]+"),
+    re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[!-/:-@\[-`{-~]+"),
 )
 _OTHER = re.compile(r"[^\n -~À-ÖØ-öø-ÿ]")
 _PROBE = "I'll say: it's 20 or 3a's\n\n  (x).  'D'd Ünï--co_de {12}  \n (b) "
@@ -38,11 +40,11 @@ def byte_characters() -> list[str]:
 
 
 class Pieces(dict):
-    """Ids of the pieces of plain texts, each with its own space; a new piece is merged when first asked for."""
+    """Ids of the pieces that ``cut`` finds in plain texts; a new piece is merged when first asked for."""
 
-    def __init__(self, model, letters: dict[int, str]):
+    def __init__(self, model, letters: dict[int, str], cut: re.Pattern, lower: bool):
         super().__init__()
-        self.merge, self.letters, self.held = model.tokenize, letters, 0
+        self.merge, self.letters, self.cut, self.lower, self.held = model.tokenize, letters, cut.findall, lower, 0
         self.space, self.line_break = letters[ord(" ")], letters[ord("\n")]
 
     def __missing__(self, piece: str) -> bytes:
@@ -55,8 +57,8 @@ class Pieces(dict):
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        ids = self.__getitem__
-        return [b"".join(map(ids, _BYTE_PIECES.findall(t))) for t in texts]
+        ids, cut = self.__getitem__, self.cut
+        return [b"".join(map(ids, cut(t.lower() if self.lower else t))) for t in texts]
 
 
 class WordEncoder:
@@ -73,23 +75,28 @@ class WordEncoder:
         self.space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
         self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         self.line_break = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
-        cuts = [spelled for spelled, _ in tokenizer.pre_tokenizer.pre_tokenize_str(_PROBE)]
-        plain = [p.encode().decode("latin-1").translate(self.letters) for p in _BYTE_PIECES.findall(_PROBE)]
-        self.cuts_bytes = tokenizer.normalizer is None and cuts == plain
+        normal = tokenizer.normalizer.normalize_str(_PROBE) if tokenizer.normalizer else _PROBE
+        cuts = [spelled for spelled, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        probe = _PROBE.lower() if self.lower else _PROBE
+        # The pattern that cuts as the tokenizer does, if one of them does.
+        self.cut = next((p for p in _PIECES if cuts == [self._spelled(x) for x in p.findall(probe)]), None)
         self._forget()
 
+    def _spelled(self, piece: str) -> str:
+        return piece.encode().decode("latin-1").translate(self.letters)
+
     def _forget(self) -> None:
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.whole = Pieces(self.model, self.letters)
+        self.whole = Pieces(self.model, self.letters, self.cut, self.lower) if self.cut else None
         self.held = 0
 
     def _piece(self, piece: str, lead: str) -> bytes:
         """Ids of one piece, merged without the steps before."""
         known = self.pieces.get(lead + piece)
         if known is None:
-            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            spelled = piece if piece.isascii() else self._spelled(piece)
             known = self.pieces[lead + piece] = array("I", [t.id for t in self.model.tokenize(lead + spelled)]).tobytes()
             self.held += len(piece) + len(known)
         return known
@@ -122,9 +129,9 @@ class WordEncoder:
             self.held += len(part) + len(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if self.held + self.whole.held > self.limit:
+        if self.held + getattr(self.whole, "held", 0) > self.limit:
             self._forget()
-        if self.cuts_bytes:
+        if self.whole is not None:
             other = [_OTHER.search(t) is not None for t in texts]
             coded = {
                 flag: iter(how([t for t, o in zip(texts, other, strict=True) if o is flag]))

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import byte_bpe, packing, token_files
-from ledgerlens.llm.vocabulary import file_encoder, vocabulary_file
+from ledgerlens.llm.vocabulary import WordEncoder, file_encoder, vocabulary_file
 from ledgerlens.sources.tables import work_root
 
 
@@ -31,6 +31,14 @@ def test_plain_texts_of_any_shape_have_the_library_ids():
     assert file_encoder(vocabulary_file("word_bpe_49k.json")).encode([t for _, t in texts]) == want
 
 
+def test_plain_texts_are_cut_by_a_pattern_for_both_tokenizers():
+    texts = ["It's 2024, said Élodie:\n\n  \"don't!\" (x1)", "ÇA va"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = WordEncoder(file_encoder(vocabulary_file(name)).tokenizer)
+        assert encoder.encode(texts) == [ids.tobytes() for ids in _ids(name, list(enumerate(texts)))]
+        assert not encoder.first and not encoder.after_space
+
+
 def test_token_file_returns_all_ids_in_order(spark, docs, texts):
     path = f"{work_root(spark)}/{uuid.uuid4().hex}"
     token_files.write_token_file(docs, path, vocabulary_file("byte_bpe_50k.json"))
