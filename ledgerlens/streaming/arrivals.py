@@ -14,6 +14,8 @@ ids of the last ``delay``.
 
 What a stream remembers is kept in RocksDB on the executors' disks, so it may
 outgrow their memory. A checkpoint begun with another store keeps that one.
+Every micro-batch looks through all remembered ids for old ones, so these
+streams run none without new rows: old ids wait for the next delivery.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ STATE_STORE = {
     # Counting keys would look up each one again.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Micro-batches without rows, which Spark runs after others to let go of old state and write what a watermark closes.
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Column holding the start time of the micro-batch that a row is worked off in.
 _WORKED_OFF = "worked_off"
 
@@ -60,21 +64,28 @@ def first_arrivals(stream: DataFrame, key: str = "transaction_id", delay: str =
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool = True, every: str = "1 minute"
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    available_now: bool = True,
+    every: str = "1 minute",
+    idle_batches: bool = False,
 ) -> StreamingQuery:
     """Start ``writer``, whose stream was read in ``spark``, with its checkpoint.
 
     ``available_now`` works off everything that has landed and stops, which
     suits scheduled runs; otherwise the query keeps running, one micro-batch
-    every ``every``.
+    every ``every``. Streams that write what a watermark closes need
+    ``idle_batches``, so that it is written before more rows arrive.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     conf = spark.conf
-    before = {name: conf.get(name, None) for name in STATE_STORE}
+    settings = STATE_STORE | {_IDLE_BATCHES: str(idle_batches).lower()}
+    before = {name: conf.get(name, None) for name in settings}
     try:
         # A query takes its settings over when it starts; the session gets its own back.
-        for name, value in STATE_STORE.items():
+        for name, value in settings.items():
             conf.set(name, value)
         return writer.start()
     finally:

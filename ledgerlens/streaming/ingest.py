@@ -18,6 +18,9 @@ from ledgerlens.sources.ledger import LEDGER_COLUMNS, invalid_reason
 from ledgerlens.sources.statements import STATEMENT_COLUMNS, parse_lines
 from ledgerlens.streaming.arrivals import first_arrivals, start
 
+# Nearly every row has its own value in these columns, so a dictionary would be built and then given up.
+_WITHOUT_DICTIONARY = {f"parquet.enable.dictionary#{c}": "false" for c in ("transaction_id", "loaded_at")}
+
 
 def _status(reason: str) -> F.Column:
     return F.when(F.col(reason).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -34,7 +37,7 @@ def ingest_ledger_stream(
     """
     rows = first_arrivals(arrivals, delay=delay).withColumn("reason", invalid_reason())
     out = rows.select(*LEDGER_COLUMNS, "reason", _status("reason").alias("status"))
-    writer = out.writeStream.format("parquet").outputMode("append").partitionBy("status").option("path", table)
+    writer = out.writeStream.format("parquet").options(**_WITHOUT_DICTIONARY).outputMode("append").partitionBy("status").option("path", table)
     return start(arrivals.sparkSession, writer, checkpoint, available_now)
 
 

@@ -83,6 +83,7 @@ def finalized_daily_totals_stream(
         closed.writeStream.format("parquet").outputMode("append").option("path", table),
         f"{checkpoint}/days",
         available_now,
+        idle_batches=True,
     )
     late_rows = (
         valid.filter(too_late)

@@ -115,6 +115,18 @@ def test_what_streams_remember_is_kept_on_disk_not_in_the_heap(spark, deliveries
     assert spark.conf.get(provider) == before
 
 
+def test_streams_that_remember_ids_run_no_micro_batches_without_rows(spark, deliveries):
+    idle = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(idle)
+    deliveries.land([row("a", 1, D(2024, 1, 5), "Dining", 10, None, T(2024, 1, 5, 20))])
+    jobs = totals.daily_totals_stream, alerts.budget_alert_stream, alerts.transaction_alert_stream, ingest.ingest_ledger_stream
+    for number, job in enumerate(jobs):
+        query = job(deliveries.stream(), f"{deliveries.folder}/table{number}", f"{deliveries.folder}/ck{number}")
+        run(query)
+        assert [progress["numInputRows"] for progress in query.recentProgress] == [1]
+    assert spark.conf.get(idle) == before
+
+
 def test_budget_alert_fires_once_across_deliveries(spark, deliveries):
     jan = D(2024, 1, 1)
     first = [
