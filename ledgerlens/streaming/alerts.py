@@ -19,7 +19,8 @@ must follow arrival order, as the landing files do.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,16 @@ def _so_far(cell: Sequence[str]) -> Window:
     return Window.partitionBy(*cell, "day").orderBy(*_ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
 
 
+@contextmanager
+def _held(days: DataFrame, cell: Sequence[str]) -> Iterator[DataFrame]:
+    """``days`` worked out, dealt by cell and sorted once, for all that is read from them within the block."""
+    held = days.repartition(*cell).sortWithinPartitions(*cell, F.asc_nulls_first("day")).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def budget_days(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Spend and budgets per cell and day of arrival, below what ``cells`` hold from earlier batches.
 
@@ -119,23 +130,26 @@ def new_budget_alerts(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 def budget_cells(days: DataFrame, alerts: DataFrame, all_cells: bool) -> DataFrame:
     """Where each cell stands after the batch; only cells that it touched, unless ``all_cells``."""
-    told = alerts.select(*BUDGET_CELL, F.lit(True).alias("alerted"))
-    after = days.unionByName(told, allowMissingColumns=True).groupBy(*BUDGET_CELL).agg(
+    after = days.groupBy(*BUDGET_CELL).agg(
         as_money(F.sum("spent")).alias("spent"),
         F.max("budget").alias("budget"),
-        F.max("alerted").alias("alerted"),
+        F.max("alerted").alias("before"),
         F.max("day").alias("day"),
     )
-    return (after if all_cells else after.filter(F.col("day").isNotNull())).drop("day")
+    touched = after if all_cells else after.filter(F.col("day").isNotNull())
+    told = alerts.select(*BUDGET_CELL, F.lit(True).alias("now"))
+    alerted = F.coalesce("now", "before").alias("alerted")
+    return touched.join(told, [*BUDGET_CELL], "left").select(*BUDGET_CELL, "spent", "budget", alerted)
 
 
 def store_budget_alerts(batch: DataFrame, table: str, batch_id: int) -> None:
     """Store the alerts of one micro-batch of valid rows, and where it leaves the cells."""
     spark = batch.sparkSession
-    days = budget_days(batch, read_newest(spark, f"{table}/cells", BUDGET_CELL_SCHEMA, BUDGET_CELL, batch_id))
-    write_batch_once(new_budget_alerts(batch, days), f"{table}/alerts", batch_id)
-    told = read_batches(spark, f"{table}/alerts", BUDGET_ALERT_SCHEMA, batch_id, batch_id + 1)
-    write_batch_once(budget_cells(days, told, writes_all(batch_id)), f"{table}/cells", batch_id)
+    cells = read_newest(spark, f"{table}/cells", BUDGET_CELL_SCHEMA, BUDGET_CELL, batch_id)
+    with _held(budget_days(batch, cells), BUDGET_CELL) as days:
+        write_batch_once(new_budget_alerts(batch, days), f"{table}/alerts", batch_id)
+        told = read_batches(spark, f"{table}/alerts", BUDGET_ALERT_SCHEMA, batch_id, batch_id + 1)
+        write_batch_once(budget_cells(days, told, writes_all(batch_id)), f"{table}/cells", batch_id)
 
 
 def _stream(rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -263,9 +277,9 @@ def transaction_alert_stream(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         cells = read_newest(batch.sparkSession, f"{table}/cells", SCORE_CELL_SCHEMA, SCORE_CELL, batch_id)
-        days = score_days(batch, cells)
-        write_batch_once(new_transaction_alerts(batch, days, threshold), f"{table}/alerts", batch_id)
-        write_batch_once(score_cells(days, writes_all(batch_id)), f"{table}/cells", batch_id)
+        with _held(score_days(batch, cells), SCORE_CELL) as days:
+            write_batch_once(new_transaction_alerts(batch, days, threshold), f"{table}/alerts", batch_id)
+            write_batch_once(score_cells(days, writes_all(batch_id)), f"{table}/cells", batch_id)
 
     return _stream(rows, store, checkpoint, available_now)
 

@@ -127,6 +127,23 @@ def test_streams_that_remember_ids_run_no_micro_batches_without_rows(spark, deli
     assert spark.conf.get(idle) == before
 
 
+def test_budget_alerts_sum_a_micro_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    rows = [row(f"t{i}", 1, D(2024, 1, 2), "Dining", 60, 100, T(2024, 1, 2 + i)) for i in range(10)]
+    batch = spark.createDataFrame(rows, LEDGER_SCHEMA).withColumns(
+        {"month": F.trunc("date", "month"), "amount": F.udf(counted, "decimal(18,2)")("amount")}
+    )
+    alerts.store_budget_alerts(batch, str(tmp_path), 0)
+    assert [r.transaction_id for r in alerts.read_budget_alerts(spark, str(tmp_path)).collect()] == ["t1"]
+    # Once for the sums by day, once for the search within days.
+    assert read.value <= 2 * len(rows)
+
+
 def test_budget_alert_fires_once_across_deliveries(spark, deliveries):
     jan = D(2024, 1, 1)
     first = [
